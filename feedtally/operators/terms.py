@@ -35,8 +35,12 @@ def term_occurrences(
     if len(kinds) == 1:
         found = posts.select("*", F.lit(kinds[0]).alias("kind"), F.explode(_NAMES[kinds[0]]()).alias("name"))
     else:
-        lists = [F.struct(F.lit(kind).alias("kind"), _NAMES[kind]().alias("names")) for kind in kinds]
-        found = posts.select("*", F.inline(F.array(*lists))).withColumn("name", F.explode("names"))
+        lists = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("names")) for kind in kinds]
+        found = (
+            posts.withColumns({kind: _NAMES[kind]() for kind in kinds})
+            .select("*", F.inline(F.array(*lists)))
+            .withColumn("name", F.explode("names"))
+        )
     if "word" in kinds:
         found = found.where((F.col("kind") != "word") | terms.is_word(F.col("name")))
         if stop_words is not None:

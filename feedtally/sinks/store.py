@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass
 from enum import StrEnum
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,8 @@ from feedtally.plans.ranking import top_rows
 # The step that loads a table's history. Changes are the steps after it.
 INITIAL_LOAD = 0
 
-PeriodFilter = Callable[[Column], Column]
+# Gives a condition on a period. Both are SQL text, which takes thousands of periods to the JVM in one call.
+PeriodFilter = Callable[[str], str]
 
 
 class Mode(StrEnum):
@@ -56,10 +57,11 @@ class Table:
     period_seconds: int = 1
     partition_by: Sequence[str] = ()
 
-    def period(self) -> Column:
-        """The start of a row's period."""
-        seconds = F.col(self.time_column)
-        return seconds if self.period_seconds == 1 else seconds - F.pmod(seconds, self.period_seconds)
+    @property
+    def period(self) -> str:
+        """SQL for the start of a row's period."""
+        seconds = self.time_column
+        return seconds if self.period_seconds == 1 else f"{seconds} - pmod({seconds}, {self.period_seconds})"
 
 
 class Commit(NamedTuple):
@@ -149,11 +151,11 @@ class TableStore:
         else:
             owners = self._periods(commits).groupBy("period").agg(F.max("commit").alias("commit"))
             if when:
-                owners = owners.where(when(F.col("period")))
+                owners = owners.where(when("period"))
             owning = set(owners.agg(F.collect_set("commit")).first()[0])
             rows = self.scan(name, schema, [c for c in commits if c.id in owning] or commits[-1:])
-            rows = rows.withColumn("period", table.period()).join(owners, ["period", "commit"], "left_semi")
-        return (rows.where(when(table.period())) if when else rows).select(schema.names)
+            rows = rows.withColumn("period", F.expr(table.period)).join(owners, ["period", "commit"], "left_semi")
+        return (rows.where(when(table.period)) if when else rows).select(schema.names)
 
     def compact(self) -> None:
         """Rewrite the steps since the last compaction as one commit, so that readers open fewer files.
@@ -231,12 +233,12 @@ class Transaction:
         """Its rows in some periods, read from the commits that span them; ``None`` if none does."""
         periods = sorted(periods)
         commits = [commit for commit in self._earlier if commit.spans_any(periods)]
-        return self._read(table, commits, lambda period: period.isin(periods))
+        return self._read(table, commits, lambda period: f"{period} IN ({', '.join(map(str, periods))})")
 
     def earlier_since(self, table: Table, first_period: int) -> DataFrame | None:
         """Its rows from a period on, read from the commits that reach it; ``None`` if none does."""
         commits = [commit for commit in self._earlier if commit.reaches(first_period)]
-        return self._read(table, commits, lambda period: period >= first_period)
+        return self._read(table, commits, lambda period: f"{period} >= {first_period}")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the step's rows of a table, and return them as stored."""

@@ -34,12 +34,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``record_value`` is kept for malformed records only, which makes the result cheap to cache.
     """
     value, message = F.col("record_value"), F.col("message")
-    long_enough = value.isNotNull() & (F.length(value) >= MIN_MESSAGE_LENGTH)
-    parsed = F.when(long_enough, F.from_json(value, f"{schemas.MESSAGE}, {_UNPARSED} STRING", _STRICT_JSON))
+    # Unlike counting the characters, asking for the last required one does not walk the whole value.
+    short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
+    parsed = F.from_json(F.when(~F.col("short"), value), f"{schemas.MESSAGE}, {_UNPARSED} STRING", _STRICT_JSON)
     # Filters are not pushed through a generator. Without one, each later filter would parse the JSON again.
-    messages = records.select(*_RECORD_COLUMNS, value, F.explode(F.array(parsed)).alias("message"))
+    messages = records.select(*_RECORD_COLUMNS, value, short.alias("short")).withColumn(
+        "message", F.explode(F.array(parsed))
+    )
     outcome = (
-        F.when(~long_enough, "short")
+        F.when(F.col("short"), "short")
         .when(message.isNull() | message[_UNPARSED].isNotNull(), "malformed")
         .when(F.col("data").isNull(), "no_data")
         .when(first_rule_id().isNull(), "no_rule")
@@ -49,7 +52,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         messages.select("*", "message.data", "message.matching_rules")
         .withColumn("outcome", outcome)
         .withColumn("record_value", F.when(F.col("outcome") == "malformed", value))
-        .drop("message")
+        .drop("short", "message")
     )
 
 
