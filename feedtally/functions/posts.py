@@ -23,9 +23,9 @@ def _category(value: Column, categories: Mapping[str, str], default: str) -> Col
     return case.otherwise(default)
 
 
-def first_rule_id() -> Column:
+def first_rule_id(rules: str = "matching_rules") -> Column:
     """The rule that gets the credit for a post. A later rule never stands in for the first."""
-    return F.get("matching_rules", 0)["id"]
+    return F.get(rules, 0)["id"]
 
 
 def all_rule_ids() -> Column:

@@ -10,9 +10,9 @@ _DAILY_SKETCHES = Table("daily_author_sketches", Mode.UPSERT, key=("rule_id", "d
 
 def store_days(store: TableStore, posts: DataFrame) -> None:
     """Sketch the posts of some whole days. A rule's day that is stored again replaces its earlier sketch."""
-    transaction = store.begin()
-    transaction.write(_DAILY_SKETCHES, sketches.daily_author_sketches(posts))
-    transaction.commit()
+    step = store.begin()
+    step.write(_DAILY_SKETCHES, sketches.daily_author_sketches(posts))
+    step.commit()
 
 
 def read_reach(store: TableStore) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.times import DAY, utc_day
-from feedtally.operators.geo import ARCHIVE_ORDER
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
+from feedtally.plans.scratch import materialize
+from feedtally.schemas import ARCHIVE_ORDER
 from feedtally.sinks.database import Database
-from feedtally.sinks.store import Mode, Table, TableStore
+from feedtally.sinks.store import Mode, Step, Table, TableStore
 
 EPOCH = date(1970, 1, 1)
 
@@ -28,32 +29,37 @@ def backfill(
     """Write the batches of the UTC days from ``first_day`` to ``last_day`` to the store at ``output``.
 
     The tables have the streaming job's columns and are partitioned by ``day``. A run replaces exactly its
-    own days, in all tables at once, also where a day now has no rows. With ``database`` it does the same there.
+    own days, in all tables at once, also where a day now has no rows. With ``database`` it then replaces
+    the same days there.
     """
     if first_day > last_day:
         raise ValueError(f"the first day {first_day} is after the last day {last_day}")
-    start, end = (first_day - EPOCH).days * DAY, ((last_day - EPOCH).days + 1) * DAY
-    days = range(start, end, DAY)
-    arrival = F.col("arrived_at")
-    posts = posts.where((arrival >= F.timestamp_seconds(F.lit(start))) & (arrival < F.timestamp_seconds(F.lit(end))))
+    days = range((first_day - EPOCH).days * DAY, ((last_day - EPOCH).days + 1) * DAY, DAY)
+    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (days.start, days.stop))
+    posts = posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
 
     store = TableStore(posts.sparkSession, output)
-    transaction = store.begin()
-
-    # Each table reads only its own few columns of the archive, which costs less than caching the posts.
-    def write(summary: Summary, name: str) -> DataFrame:
-        table = Table(name, Mode.REPLACE_PERIODS, time_column="batch_start", period_seconds=DAY, partition_by=["day"])
-        rows = summary.tables[name](summary.build(posts))
-        rows = rows.withColumn("day", utc_day(F.timestamp_seconds("batch_start")))
-        return transaction.write(table, rows).drop("day")
-
-    writes = {
-        name: partial(write, summary, name)
-        for summary in summaries(TABLES, stop_words, ARCHIVE_ORDER, caps)
-        for name in summary.tables
-    }
-    written = run_together(store.spark, writes)
-    transaction.commit(days)
+    step = store.begin()
+    # Each summary reads only its own few columns of the archive, which costs less than caching the posts.
+    needed = summaries(TABLES, stop_words, ARCHIVE_ORDER, caps)
+    run_together(store.spark, [partial(_write_tables, summary, posts, step) for summary in needed])
+    step.commit(days)
     if database:
-        database.replace(written, days, DAY)
+        database.replace({name: step.written(_daily_table(name)) for name in TABLES}, days, DAY)
     return store
+
+
+def _daily_table(name: str) -> Table:
+    return Table(name, Mode.REPLACE_PERIODS, period=f"unix_date(day) * {DAY}L", partition_by=["day"])
+
+
+def _write_tables(summary: Summary, posts: DataFrame, step: Step) -> None:
+    whole = summary.build(posts)
+    if len(summary.tables) > 1:
+        whole = materialize(whole)
+    day = utc_day(F.timestamp_seconds("batch_start"))
+    writes = [
+        partial(step.write, _daily_table(name), view(whole).withColumn("day", day))
+        for name, view in summary.tables.items()
+    ]
+    run_together(posts.sparkSession, writes)

@@ -56,15 +56,11 @@ def _newest(posts: DataFrame, origin: int, position: Column) -> DataFrame:
 
 
 def _merge(store: TableStore, incoming: DataFrame) -> None:
-    """Write only the rows that change. A merge that changes nothing, such as a repeated one, writes nothing."""
-    transaction = store.begin()
-    table = transaction.earlier(_CURRENT_POSTS)
-    if table is not None:
-        incoming = materialize(_changes(table, materialize(incoming)))
-        if incoming.isEmpty():
-            return
-    transaction.write(_CURRENT_POSTS, incoming)
-    transaction.commit()
+    """Write only the rows that change, which for a repeated merge are none."""
+    step = store.begin()
+    table = step.earlier(_CURRENT_POSTS)
+    step.write(_CURRENT_POSTS, incoming if table is None else _changes(table, materialize(incoming)))
+    step.commit()
 
 
 def _changes(table: DataFrame, incoming: DataFrame) -> DataFrame:

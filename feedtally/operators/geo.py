@@ -11,13 +11,10 @@ from feedtally.operators.deliveries import BY_BATCH
 from feedtally.plans.joins import lookup
 from feedtally.plans.ranking import top_rows
 from feedtally.plans.scratch import materialize
+from feedtally.schemas import TOPIC_ORDER
 
 POINTS_PER_BATCH = 100
 
-# The order in which deliveries were read.
-TOPIC_ORDER = ("partition_id", "record_offset")
-ARCHIVE_ORDER = ("delivery_id",)
-
 # A box is indexed on the finest grid (cell sides in degrees) on which it is at most eight cells long.
 _INDEX_GRIDS = (0.125, 1.0, 8.0, 64.0)
 _MAX_CELLS_PER_SIDE = 8

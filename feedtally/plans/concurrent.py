@@ -1,17 +1,18 @@
 """Independent Spark jobs side by side, so that the short stages of one do not leave the cluster idle."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], None]]) -> None:
+    """Run the jobs, wait for all, and raise the first failure.
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run the jobs and wait for all. They join the caller's job group, so cancelling it cancels them."""
+    They join the caller's job group, so stopping a streaming query cancels them.
+    """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-        return {name: job.result() for name, job in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtally.plans.joins import fits_broadcast, lookup
 from feedtally.plans.scratch import materialize
+from feedtally.plans.spread import over_all_cores
 
 # No row is expanded into more than this many items squared.
 TILE_SIZE = 64
@@ -77,5 +78,4 @@ def _tiles(lists: DataFrame, tile_size: int) -> DataFrame:
             "weight",
         )
     )
-    # An explicit number keeps adaptive execution from merging partitions that are small only until expanded.
-    return tiles.repartition(lists.sparkSession.sparkContext.defaultParallelism, "left", "right")
+    return over_all_cores(tiles, "left", "right")

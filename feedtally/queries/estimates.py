@@ -6,12 +6,12 @@ from feedtally.jobs import author_reach
 from feedtally.operators import sketches
 from feedtally.plans.scratch import scratch_folder
 from feedtally.sinks.store import TableStore
-from feedtally.sources.tables import archived_posts, stop_words
+from feedtally.sources.tables import archived_posts, archived_texts, stop_words
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different domains, named things, hashtags and words each rule sees, within 5%."""
-    return sketches.distinct_terms(archived_posts(spark, data_dir), stop_words(spark, data_dir))
+    return sketches.distinct_terms(archived_texts(spark, data_dir), stop_words(spark, data_dir))
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the whole feed, with approximate counts."""
-    return sketches.frequent_words(archived_posts(spark, data_dir), stop_words(spark, data_dir))
+    return sketches.frequent_words(archived_texts(spark, data_dir), stop_words(spark, data_dir))
 
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.models.hotspots import hotspots
 from feedtally.operators import geo
 from feedtally.queries.common_sql import ARCHIVE_POSTS, ON_GLOBE
+from feedtally.schemas import ARCHIVE_ORDER
 from feedtally.sources.tables import archived_posts, places, topic_posts
 
 
@@ -19,8 +20,8 @@ SELECT lat, long, rule_id FROM posts WHERE lat IS NOT NULL AND long IS NOT NULL"
 
 def geo_points_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``tweet_geolocations`` with the archive taken as one batch."""
-    located = geo.points(archived_posts(spark, data_dir), geo.ARCHIVE_ORDER)
-    return geo.first_points(located, geo.ARCHIVE_ORDER).drop(*geo.ARCHIVE_ORDER)
+    located = geo.points(archived_posts(spark, data_dir), ARCHIVE_ORDER)
+    return geo.first_points(located, ARCHIVE_ORDER).drop(*ARCHIVE_ORDER)
 
 
 GEO_POINTS_TOP100_SQL = f"{GEO_POINTS_SQL} ORDER BY delivery_id LIMIT 100"

@@ -7,7 +7,6 @@ from feedtally.operators import audits
 from feedtally.queries.common_sql import ARCHIVED, RECORDS, TOPIC_POSTS
 from feedtally.queries.replay import replay
 from feedtally.sources import tables
-from feedtally.sources.messages import parse_records
 from feedtally.streaming import ingest
 
 
@@ -45,7 +44,7 @@ FROM records WHERE long_enough AND NOT well_formed"""
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every batch: counted as a post, or dropped and why."""
-    return audits.ingest_audit(parse_records(tables.topic_records(spark, data_dir)))
+    return audits.ingest_audit(tables.parsed_topic(spark, data_dir))
 
 
 INGEST_AUDIT_SQL = f"""WITH {RECORDS}

@@ -10,9 +10,14 @@ from feedtally.sources.tables import table_path
 from feedtally.streaming.runner import StreamConfig
 
 
-def replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **options: object) -> str:
-    """Stream the whole topic through ``job`` into a new scratch folder, and return the job's output path."""
+def replay_config(spark: SparkSession, data_dir: str) -> StreamConfig:
+    """Reads the stored topic and writes to a new folder under ``spark.checkpoint.dir``."""
     folder = scratch_folder(spark)
-    config = StreamConfig(table_path(data_dir, "topic_records"), f"{folder}/output", f"{folder}/checkpoint")
+    return StreamConfig(table_path(data_dir, "topic_records"), f"{folder}/output", f"{folder}/checkpoint")
+
+
+def replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], **options: object) -> str:
+    """Stream the whole topic through ``job``, and return the job's output path."""
+    config = replay_config(spark, data_dir)
     job(spark, config, **options).awaitTermination()
     return config.output

@@ -1,6 +1,7 @@
 """The result tables of every ten-second batch: streamed singly or together, resumed, or backfilled."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from feedtally.operators.deliveries import BY_BATCH
 from feedtally.operators.result_tables import TABLES, control_totals
 from feedtally.plans.scratch import materialize, scratch_folder
 from feedtally.queries.common_sql import ARCHIVE_POSTS, TERMS, TOPIC_POSTS, select_counters
-from feedtally.queries.replay import replay
+from feedtally.queries.replay import replay, replay_config
+from feedtally.sinks.database import Database
 from feedtally.sinks.embedded import embedded_database
 from feedtally.sinks.store import TableStore
 from feedtally.sources import tables
-from feedtally.streaming.results import start_result_tables
+from feedtally.streaming.results import start_live_job, start_result_tables
+
+JDBC_URL = "spark.feedtally.jdbcUrl"
 
 _BATCH_TERMS = f"""{TERMS},
 batch_counts AS (SELECT kind, batch_start, name, count(*) AS count, rule_id FROM terms GROUP BY ALL),
@@ -183,14 +187,19 @@ FROM amounts GROUP BY ALL"""
 
 
 def live_topic_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the deployed job on one machine; returns control totals read back from its SQL tables.
+    """Run the deployed job until it has caught up; returns control totals read back from its SQL tables.
 
-    The stored topic stands in for the broker and an embedded database for the server; the job and its JDBC
-    sink are those that ``feedtally stream result_tables --source kafka://... --jdbc-url ...`` runs.
+    The stored topic stands in for the broker. The database is the one at the session setting
+    ``spark.feedtally.jdbcUrl`` or, on a single machine without that setting, an embedded one.
     """
-    stop_words = tables.stop_words(spark, data_dir)
-    with embedded_database(spark) as database:
-        replay(spark, data_dir, start_result_tables, stop_words=stop_words, subscribers=[database.replace])
+    config, stop_words = replay_config(spark, data_dir), tables.stop_words(spark, data_dir)
+    url = spark.conf.get(JDBC_URL, None)
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        job = start_live_job(spark, config, stop_words, database)
+        try:
+            job.processAllAvailable()
+        finally:
+            job.stop()
         return materialize(control_totals({name: database.read(name) for name in TABLES}))
 
 

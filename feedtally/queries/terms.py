@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import terms
 from feedtally.queries.common_sql import ARCHIVE_POSTS, TERMS
-from feedtally.sources.tables import archived_posts, stop_words
+from feedtally.sources.tables import archived_posts, archived_texts, stop_words
 
 _COUNTS = f"""{ARCHIVE_POSTS}, {TERMS},
 counts AS (SELECT kind, name, count(*) AS count, rule_id FROM terms GROUP BY ALL),
@@ -19,12 +19,11 @@ def _one_kind_sql(relation: str, kind: str) -> str:
 
 
 def _one_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    skipped = stop_words(spark, data_dir) if kind == "word" else None
-    return terms.name_counts(archived_posts(spark, data_dir), kind, skipped)
+    return terms.name_counts(archived_posts(spark, data_dir), kind)
 
 
 def _all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.term_counts(archived_posts(spark, data_dir), terms.KINDS, stop_words(spark, data_dir))
+    return terms.term_counts(archived_texts(spark, data_dir), terms.KINDS, stop_words(spark, data_dir))
 
 
 def domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ HASHTAG_COUNTS_SQL = _one_kind_sql("counts", "hashtag")
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per word and rule, without stop words and without a cap."""
-    return _one_kind(spark, data_dir, "word")
+    return terms.name_counts(archived_texts(spark, data_dir), "word", stop_words(spark, data_dir))
 
 
 WORD_COUNTS_SQL = _one_kind_sql("counts", "word")
@@ -94,7 +93,7 @@ WORD_TOP100_SQL = _one_kind_sql("leaders", "word")
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, distinct words of each delivery, as input for search and text analysis."""
     words = terms.term_occurrences(
-        archived_posts(spark, data_dir), ["word"], ["delivery_id", "tweet_id"], stop_words(spark, data_dir)
+        archived_texts(spark, data_dir), ["word"], ["delivery_id", "tweet_id"], stop_words(spark, data_dir)
     )
     return words.drop("kind").withColumnRenamed("name", "word")
 
@@ -152,7 +151,7 @@ GROUP BY domain, annotation QUALIFY rank <= 10"""
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filler words that the stop lists miss: frequent in a language and spread over many rules."""
-    return terms.stop_word_candidates(archived_posts(spark, data_dir), stop_words(spark, data_dir))
+    return terms.stop_word_candidates(archived_texts(spark, data_dir), stop_words(spark, data_dir))
 
 
 STOP_WORD_CANDIDATES_SQL = f"""WITH {ARCHIVE_POSTS}, {TERMS},

@@ -33,3 +33,7 @@ PLACES = (
     "place_id STRING, full_name STRING, place_type STRING, country_code STRING, "
     "west DOUBLE, south DOUBLE, east DOUBLE, north DOUBLE"
 )
+
+# The columns that identify a delivery and give the order in which deliveries were read.
+TOPIC_ORDER = ("partition_id", "record_offset")
+ARCHIVE_ORDER = ("delivery_id",)

@@ -1,29 +1,25 @@
 """Parquet tables that a job changes in steps, each of which shows whole or not at all.
 
 Overwriting a Parquet folder is not atomic, and appending to it doubles rows when a step is retried. So
-every attempt at a step writes folders of its own, and one small file then makes them all visible::
+every attempt at a step writes ordinary Parquet folders of its own, and one marker then makes them count::
 
     <root>/<table>/commit=<id>/part-*.parquet
     <root>/commits/<id>_<first period>_<last period>.json
 
-Readers see the newest finished attempt at each step. Nothing is changed in place or deleted, so a reader
-is never disturbed by a writer. A store has one writing job; :meth:`TableStore.compact` may run beside it.
+Nothing is changed in place or deleted, so a reader is never disturbed by a writer. A root has one writing job.
 """
 
-import json
-import time
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
-from typing import NamedTuple, Self
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtally.filesystem import FileSystem
 from feedtally.plans.ranking import top_rows
+from feedtally.sinks.commits import Commit, CommitMarkers, current
 
 # The step that loads a table's history. Changes are the steps after it.
 INITIAL_LOAD = 0
@@ -43,87 +39,41 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store.
+    """An output table.
 
     ``UPSERT`` replaces the earlier row with the same ``key``. ``REPLACE_PERIODS`` replaces every earlier
-    row of the periods that the step names, even with no rows; a row's period is its ``time_column``, in
-    epoch seconds, floored to ``period_seconds``.
+    row of the periods that the step names, even with no rows. ``period`` is the column, or SQL expression,
+    that numbers a row's period.
     """
 
     name: str
     mode: Mode = Mode.APPEND
     key: Sequence[str] = ()
-    time_column: str | None = None
-    period_seconds: int = 1
+    period: str | None = None
     partition_by: Sequence[str] = ()
 
-    @property
-    def period(self) -> str:
-        """SQL for the start of a row's period."""
-        seconds = self.time_column
-        return seconds if self.period_seconds == 1 else f"{seconds} - pmod({seconds}, {self.period_seconds})"
-
-
-class Commit(NamedTuple):
-    """A finished attempt at one step, or at compacting several, and the range of periods that it names."""
-
-    last_step: int
-    first_step: int
-    attempt: int
-    first_period: int | None = None
-    last_period: int | None = None
-
-    @classmethod
-    def parse(cls, file_name: str) -> Self:
-        """The commit that has this :attr:`file_name`."""
-        return cls(*map(int, file_name.removesuffix(".json").split("_")))
-
-    @property
-    def id(self) -> str:
-        """Names the commit's folders. Ids sort in the order of steps."""
-        return f"{self.last_step:012d}_{self.first_step}_{self.attempt}"
-
-    @property
-    def file_name(self) -> str:
-        """Carries the range of periods, so that one listing tells which commits concern a period."""
-        periods = "" if self.first_period is None else f"_{self.first_period}_{self.last_period}"
-        return f"{self.id}{periods}.json"
-
-    def reaches(self, period: int) -> bool:
-        """Whether the commit names this period or a later one."""
-        return self.last_period is not None and self.last_period >= period
-
-    def spans_any(self, periods: Sequence[int]) -> bool:
-        """Whether any of the sorted periods lies in the commit's range."""
-        if self.first_period is None:
-            return False
-        index = bisect_left(periods, self.first_period)
-        return index < len(periods) and self.reaches(periods[index])
-
 
 class TableStore:
     """The tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._files = FileSystem(spark, root)
+        self.root = str(root).rstrip("/")
+        self.markers = CommitMarkers(spark, f"{self.root}/commits")
 
-    def begin(self, step: int | None = None) -> "Transaction":
-        """Start the next step, or another attempt at the given one."""
-        commits = self.commits(before=step)
+    def commits(self) -> list[Commit]:
+        """The commits that count, oldest first."""
+        return current(self.markers.finished())
+
+    def begin(self, step: int | None = None) -> "Step":
+        """Start the next step, or the given one, which may be another attempt at the latest."""
+        commits = self.commits()
+        latest = commits[-1].last_step if commits else INITIAL_LOAD
         if step is None:
-            step = commits[-1].last_step + 1 if commits else INITIAL_LOAD
-        return Transaction(self, Commit(step, step, time.time_ns()), commits)
-
-    def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that count, oldest first; optionally as they stood before a step."""
-        candidates = [commit for commit in self._all_commits() if before is None or commit.last_step < before]
-        current: list[Commit] = []
-        for commit in sorted(candidates, key=lambda c: (-c.last_step, c.first_step, -c.attempt)):
-            if not current or commit.last_step < current[-1].first_step:
-                current.append(commit)
-        return current[::-1]
+            step = latest + 1 if commits else INITIAL_LOAD
+        if step not in (latest, latest + 1):
+            raise ValueError(f"{self.root} is at step {latest}, so step {step} belongs to another output")
+        return Step(self, Commit.new(step, step), [commit for commit in commits if commit.last_step < step])
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
@@ -134,51 +84,8 @@ class TableStore:
         commits = self.commits()
         if not commits:
             raise LookupError(f"nothing has been written to {self.root} yet")
-        return {name: self.read_commits(name, commits) for name in names}
-
-    def read_commits(self, name: str, commits: Sequence[Commit], when: PeriodFilter | None = None) -> DataFrame:
-        """The rows that some commits leave in a table; optionally only those of the periods ``when`` holds."""
-        table, schema = self.tables(commits[-1])[name]
-        if len(commits) == 1 or table.mode == Mode.APPEND:
-            rows = self.scan(name, schema, commits)
-        elif table.mode == Mode.REPLACE_ALL:
-            rows = self.scan(name, schema, commits[-1:])
-        elif table.mode == Mode.UPSERT:
-            # The oldest commit tends to be by far the largest, so it is filtered instead of sorted.
-            base, changes = self.scan(name, schema, commits[:1]), self.scan(name, schema, commits[1:])
-            newest = top_rows(changes, table.key, [F.desc("commit")], 1)
-            rows = base.join(changes, list(table.key), "left_anti").unionByName(newest)
-        else:
-            owners = self._periods(commits).groupBy("period").agg(F.max("commit").alias("commit"))
-            if when:
-                owners = owners.where(when("period"))
-            owning = set(owners.agg(F.collect_set("commit")).first()[0])
-            rows = self.scan(name, schema, [c for c in commits if c.id in owning] or commits[-1:])
-            rows = rows.withColumn("period", F.expr(table.period)).join(owners, ["period", "commit"], "left_semi")
-        return (rows.where(when(table.period)) if when else rows).select(schema.names)
-
-    def compact(self) -> None:
-        """Rewrite the steps since the last compaction as one commit, so that readers open fewer files.
-
-        The initial load is left as it is, and so is the newest step, which its job may yet do again.
-        """
-        commits = [c for c in self.commits()[:-1] if INITIAL_LOAD < c.first_step == c.last_step]
-        if len(commits) < 2:
-            return
-        transaction = Transaction(self, Commit(commits[-1].last_step, commits[0].first_step, time.time_ns()), [])
-        for name, (table, _) in self.tables(commits[-1]).items():
-            rows = self.read_commits(name, commits)
-            # Sorted by time, the larger files can still be skipped by their statistics.
-            transaction.write(table, rows.sort(table.time_column) if table.time_column else rows.hint("rebalance"))
-        transaction.commit(distinct_periods(self._periods(commits), "period"))
-
-    def obsolete_paths(self) -> list[str]:
-        """The files and folders of attempts that were done again or compacted, for a retention job to remove."""
-        paths = []
-        for commit in sorted(set(self._all_commits()) - set(self.commits())):
-            paths += [self.folder(name, commit) for name in self.tables(commit)]
-            paths.append(self._commit_file(commit))
-        return paths
+        contents = Contents(self, commits)
+        return {name: contents.read(name) for name in names}
 
     def folder(self, name: str, commit: Commit) -> str:
         """Where a commit keeps its rows of a table."""
@@ -190,40 +97,69 @@ class TableStore:
         reader = reader.option("basePath", f"{self.root}/{name}")
         return reader.parquet(*(self.folder(name, commit) for commit in commits))
 
-    def tables(self, commit: Commit) -> dict[str, tuple[Table, StructType]]:
-        """The tables that a commit wrote, with their schemas."""
-        described = json.loads(self._files.read_text(self._commit_file(commit)))["tables"]
-        return {
-            entry["table"]["name"]: (Table(**entry["table"]), StructType.fromJson(entry["schema"]))
-            for entry in described
-        }
-
-    def publish(self, commit: Commit, periods: Sequence[int], tables: Iterable[tuple[Table, StructType]]) -> None:
-        """Create the file that makes a commit's folders count."""
-        described = [{"table": asdict(table), "schema": schema.jsonValue()} for table, schema in tables]
-        content = {"commit": commit.id, "periods": periods, "tables": described}
-        self._files.write_text(self._commit_file(commit), json.dumps(content))
-
-    def _all_commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in self._files.names(f"{self.root}/commits") if name.endswith(".json")]
 
-    def _commit_file(self, commit: Commit) -> str:
-        return f"{self.root}/commits/{commit.file_name}"
-
-    def _periods(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema("commit STRING, periods ARRAY<BIGINT>")
-        named = reader.json([self._commit_file(commit) for commit in commits])
-        return named.select("commit", F.explode("periods").alias("period"))
+class Contents:
+    """What some commits leave in a store's tables; with ``when``, only in the periods for which it holds."""
 
+    def __init__(self, store: TableStore, commits: Sequence[Commit], when: PeriodFilter | None = None):
+        self._store = store
+        self._commits = commits
+        self._when = when
+        described = store.markers.tables(commits[-1])
+        self.tables = {name: Table(**entry["table"]) for name, entry in described.items()}
+        self._schemas = {name: StructType.fromJson(entry["schema"]) for name, entry in described.items()}
 
-class Transaction:
+    def read(self, name: str) -> DataFrame:
+        """The rows of one table."""
+        if name not in self.tables:
+            raise LookupError(f"{self._store.root} holds {', '.join(sorted(self.tables))}, but not {name}")
+        table = self.tables[name]
+        if table.mode == Mode.APPEND:
+            rows = self._scan(table, self._commits)
+        elif table.mode == Mode.REPLACE_ALL or len(self._commits) == 1:
+            rows = self._scan(table, self._commits[-1:])
+        elif table.mode == Mode.UPSERT:
+            rows = self._latest_per_key(table)
+        else:
+            rows = self._latest_per_period(table)
+        if self._when:
+            rows = rows.where(self._when(table.period))
+        return rows.select(self._schemas[name].names)
+
+    def _scan(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
+        return self._store.scan(table.name, self._schemas[table.name], commits)
+
+    def _latest_per_key(self, table: Table) -> DataFrame:
+        """The oldest commit tends to be by far the largest, so it is filtered instead of sorted."""
+        oldest, *later = self._commits
+        changes = self._scan(table, later)
+        newest = changes if len(later) == 1 else top_rows(changes, table.key, [F.desc("commit")], 1)
+        return self._scan(table, [oldest]).join(changes, list(table.key), "left_anti").unionByName(newest)
+
+    def _latest_per_period(self, table: Table) -> DataFrame:
+        rows = self._scan(table, self._owning_commits).withColumn("period", F.expr(table.period))
+        return rows.join(self._owners, ["period", "commit"], "left_semi")
+
+    @cached_property
+    def _owners(self) -> DataFrame:
+        owners = self._store.markers.latest_per_period(self._commits)
+        return owners.where(self._when("period")) if self._when else owners
+
+    @cached_property
+    def _owning_commits(self) -> Sequence[Commit]:
+        """The folders of a commit whose periods were all replaced need not be opened."""
+        ids = {row.commit for row in self._owners.select("commit").distinct().collect()}
+        return [commit for commit in self._commits if commit.id in ids] or self._commits[-1:]
+
+
+class Step:
     """One attempt at a step. It sees earlier steps only, and nobody sees it before :meth:`commit`."""
 
-    def __init__(self, store: TableStore, commit: Commit, earlier: Sequence[Commit]):
+    def __init__(self, store: TableStore, commit: Commit, earlier: Sequence[Commit] = ()):
         self._store = store
         self._commit = commit
         self._earlier = earlier
-        self._written: dict[str, tuple[Table, StructType]] = {}
+        self._written: dict[str, dict] = {}
 
     def earlier(self, table: Table) -> DataFrame | None:
         """The table as the earlier steps left it; ``None`` in the first step."""
@@ -233,35 +169,41 @@ class Transaction:
         """Its rows in some periods, read from the commits that span them; ``None`` if none does."""
         periods = sorted(periods)
         commits = [commit for commit in self._earlier if commit.spans_any(periods)]
-        return self._read(table, commits, lambda period: f"{period} IN ({', '.join(map(str, periods))})")
+        return self._read(table, commits, lambda period: among(period, periods))
 
     def earlier_since(self, table: Table, first_period: int) -> DataFrame | None:
         """Its rows from a period on, read from the commits that reach it; ``None`` if none does."""
         commits = [commit for commit in self._earlier if commit.reaches(first_period)]
         return self._read(table, commits, lambda period: f"{period} >= {first_period}")
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the step's rows of a table, and return them as stored."""
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Write the step's rows of a table."""
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self._store.folder(table.name, self._commit))
-        self._written[table.name] = (table, rows.schema)
-        return self._store.scan(table.name, rows.schema, [self._commit]).select(rows.columns)
+        self._written[table.name] = {"table": asdict(table), "schema": rows.schema.jsonValue()}
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this step wrote to a table, read back from storage rather than computed again."""
+        schema = StructType.fromJson(self._written[table.name]["schema"])
+        return self._store.scan(table.name, schema, [self._commit]).select(schema.names)
 
     def commit(self, periods: Iterable[int] = ()) -> None:
         """Make everything written visible at once. ``periods`` are those that the step wrote or replaces."""
-        if self._earlier and set(self._store.tables(self._earlier[-1])) != set(self._written):
+        if self._earlier and set(self._store.markers.tables(self._earlier[-1])) != set(self._written):
             raise ValueError(f"{self._store.root} holds other tables than {sorted(self._written)}")
-        periods = sorted(periods)
-        commit = self._commit
-        if periods:
-            commit = commit._replace(first_period=periods[0], last_period=periods[-1])
-        self._store.publish(commit, periods, self._written.values())
+        self._store.markers.create(self._commit, sorted(periods), self._written)
 
     def _read(self, table: Table, commits: Sequence[Commit], when: PeriodFilter | None) -> DataFrame | None:
-        return self._store.read_commits(table.name, commits, when) if commits else None
+        return Contents(self._store, commits, when).read(table.name) if commits else None
+
+
+def among(period: str, periods: Iterable[int]) -> str:
+    """SQL for whether ``period`` is one of ``periods``."""
+    listed = ", ".join(map(str, periods))
+    return f"{period} IN ({listed})" if listed else "false"
 
 
 def distinct_periods(rows: DataFrame, column: str) -> list[int]:
-    """The period starts in a column. Their number depends on the time covered, not on the number of rows."""
+    """The sorted periods in a column. Their number depends on the time covered, not on the number of rows."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

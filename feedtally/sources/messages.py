@@ -29,43 +29,42 @@ _STRICT_JSON = {
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """One row per record with its ``outcome`` and its message's ``data`` and ``matching_rules``.
+    """One row per record with its ``outcome`` and its message's fields, named as in the archive.
 
-    ``record_value`` is kept for malformed records only, which makes the result cheap to cache.
+    ``record_value`` is kept for malformed records only, and each field is a column of its own. That makes
+    the result cheap to cache, and lets each reader of the cache skip what it does not need.
     """
-    value, message = F.col("record_value"), F.col("message")
+    value, short, message = map(F.col, ("record_value", "short", "message"))
     # Unlike counting the characters, asking for the last required one does not walk the whole value.
-    short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
-    parsed = F.from_json(F.when(~F.col("short"), value), f"{schemas.MESSAGE}, {_UNPARSED} STRING", _STRICT_JSON)
-    # Filters are not pushed through a generator. Without one, each later filter would parse the JSON again.
-    messages = records.select(*_RECORD_COLUMNS, value, short.alias("short")).withColumn(
-        "message", F.explode(F.array(parsed))
-    )
+    is_short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
+    parsed = F.from_json(F.when(~short, value), f"{schemas.MESSAGE}, {_UNPARSED} STRING", _STRICT_JSON)
+    malformed = ~short & (message.isNull() | message[_UNPARSED].isNotNull())
     outcome = (
-        F.when(F.col("short"), "short")
-        .when(message.isNull() | message[_UNPARSED].isNotNull(), "malformed")
-        .when(F.col("data").isNull(), "no_data")
-        .when(first_rule_id().isNull(), "no_rule")
+        F.when(short, "short")
+        .when(malformed, "malformed")
+        .when(message["data"].isNull(), "no_data")
+        .when(first_rule_id("message.matching_rules").isNull(), "no_rule")
         .otherwise("post")
     )
     return (
-        messages.select("*", "message.data", "message.matching_rules")
-        .withColumn("outcome", outcome)
-        .withColumn("record_value", F.when(F.col("outcome") == "malformed", value))
-        .drop("short", "message")
+        records.withColumn("short", is_short)
+        # Filters are not pushed through a generator. Without one, each later filter would parse again.
+        .withColumn("message", F.explode(F.array(parsed)))
+        .select(
+            *_RECORD_COLUMNS,
+            outcome.alias("outcome"),
+            F.when(malformed, value).alias("record_value"),
+            F.col("message.data.id").alias("tweet_id"),
+            feed_timestamp(F.col("message.data.created_at")).alias("created_at"),
+            *(f"message.data.{field}" for field in schemas.POST_FIELDS),
+            "message.matching_rules",
+        )
     )
 
 
 def accepted_posts(parsed: DataFrame) -> DataFrame:
     """The countable posts among parsed records, with the columns of archived posts."""
-    deliveries = parsed.where(F.col("outcome") == "post").select(
-        *_RECORD_COLUMNS,
-        F.col("data.id").alias("tweet_id"),
-        feed_timestamp(F.col("data.created_at")).alias("created_at"),
-        *(f"data.{field}" for field in schemas.POST_FIELDS),
-        "matching_rules",
-    )
-    return countable_posts(deliveries)
+    return countable_posts(parsed.where(F.col("outcome") == "post").drop("outcome", "record_value"))
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally import schemas
 from feedtally.operators.deliveries import countable_posts
-from feedtally.sources.messages import parse_posts
+from feedtally.plans.spread import leaves_cores_idle, over_all_cores
+from feedtally.sources.messages import accepted_posts, parse_records
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +17,10 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def _for_heavy_work(scan: DataFrame, *key: str) -> DataFrame:
+    return over_all_cores(scan, *key) if leaves_cores_idle(scan) else scan
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the broker topic: one row per record, with its raw value."""
     return _read(spark, data_dir, "topic_records", schemas.TOPIC_RECORDS)
@@ -46,6 +51,16 @@ def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return countable_posts(post_archive(spark, data_dir))
 
 
+def archived_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`archived_posts` for a job that splits every text, where even a small archive needs all cores."""
+    return countable_posts(_for_heavy_work(post_archive(spark, data_dir), *schemas.ARCHIVE_ORDER))
+
+
+def parsed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the stored topic, parsed and with its outcome."""
+    return parse_records(_for_heavy_work(topic_records(spark, data_dir), *schemas.TOPIC_ORDER))
+
+
 def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic's countable posts."""
-    return parse_posts(topic_records(spark, data_dir))
+    return accepted_posts(parsed_topic(spark, data_dir))

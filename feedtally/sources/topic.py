@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedtally import schemas
 from feedtally.filesystem import FileSystem
+from feedtally.plans.spread import leaves_cores_idle, over_all_cores
 
 KAFKA_PREFIX = "kafka://"
 
@@ -51,10 +52,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping
 
 def stream_topic(spark: SparkSession, source: str, options: Mapping[str, str]) -> DataFrame:
     """Topic records from ``kafka://brokers/topic`` or a Parquet path; ``options`` go to Spark's reader."""
+    cores = spark.sparkContext.defaultParallelism
     if source.startswith(KAFKA_PREFIX):
-        reader = spark.readStream.format("kafka").options(**kafka_options(source, options))
-        return records_from_kafka(reader.load())
+        # Records are routed by rule, so one partition may hold a large share. This splits it by offsets.
+        options = kafka_options(source, {"minPartitions": str(cores), **options})
+        return records_from_kafka(spark.readStream.format("kafka").options(**options).load())
     if "maxFilesPerTrigger" not in options:
-        budget = spark.sparkContext.defaultParallelism * _REPLAY_BYTES_PER_CORE
-        options = {"maxBytesPerTrigger": str(budget), **options}
-    return stream_parquet(spark, source, schemas.TOPIC_RECORDS, options)
+        options = {"maxBytesPerTrigger": str(cores * _REPLAY_BYTES_PER_CORE), **options}
+    records = stream_parquet(spark, source, schemas.TOPIC_RECORDS, options)
+    if leaves_cores_idle(spark.read.schema(schemas.TOPIC_RECORDS).parquet(source)):
+        return over_all_cores(records, *schemas.TOPIC_ORDER)
+    return records

@@ -9,15 +9,15 @@ from feedtally.functions.times import MINUTE, period_start
 from feedtally.operators import hashtags
 from feedtally.operators.deliveries import countable_posts
 from feedtally.plans.scratch import cached
-from feedtally.sinks.store import Mode, Table, TableStore, Transaction, distinct_periods
+from feedtally.sinks.store import Mode, Step, Table, TableStore, among, distinct_periods
 from feedtally.sources.messages import parse_posts
 from feedtally.sources.topic import stream_parquet
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
-SLIDING_TOP = Table("sliding_hashtags", Mode.REPLACE_PERIODS, time_column="window_start")
-SESSIONS = Table("hashtag_sessions", Mode.REPLACE_PERIODS, time_column="last_minute")
+SLIDING_TOP = Table("sliding_hashtags", Mode.REPLACE_PERIODS, period="window_start")
+SESSIONS = Table("hashtag_sessions", Mode.REPLACE_PERIODS, period="last_minute")
 
-_MINUTE_COUNTS = Table("partial_minutes", time_column="minute_start")
+_MINUTE_COUNTS = Table("partial_minutes", period="minute_start")
 _STREAMED_HASHTAGS = Table("streamed_hashtags", Mode.UPSERT, key=("rule_id", "name"))
 
 
@@ -30,14 +30,15 @@ def start_sliding_top(
     """
     offsets = range(0, minutes * MINUTE, MINUTE)
 
-    def write_step(records: DataFrame, transaction: Transaction) -> None:
-        new = transaction.write(_MINUTE_COUNTS, hashtags.minute_counts(parse_posts(records)))
+    def write_step(records: DataFrame, step: Step) -> None:
+        step.write(_MINUTE_COUNTS, hashtags.minute_counts(parse_posts(records)))
+        new = step.written(_MINUTE_COUNTS)
         windows = {minute - offset for minute in distinct_periods(new, "minute_start") for offset in offsets}
         their_minutes = {window + offset for window in windows for offset in offsets}
-        counts = plus_earlier(new, transaction.earlier_in(_MINUTE_COUNTS, their_minutes))
+        counts = plus_earlier(new, step.earlier_in(_MINUTE_COUNTS, their_minutes))
         leaders = hashtags.sliding_top(counts, minutes, limit)
-        transaction.write(SLIDING_TOP, leaders.where(F.col("window_start").isin(windows)))
-        transaction.commit(windows)
+        step.write(SLIDING_TOP, leaders.where(among("window_start", windows)))
+        step.commit(windows)
 
     return start_steps(config.records(spark), config, write_step)
 
@@ -52,14 +53,14 @@ def start_sessions(
     """
     last_minute = period_start(MINUTE, "last_arrived_at")
 
-    def write_step(records: DataFrame, transaction: Transaction) -> None:
+    def write_step(records: DataFrame, step: Step) -> None:
         with cached(hashtags.session_fragments(parse_posts(records), gap_seconds)) as new:
             reach = new.agg(F.min(F.unix_seconds("first_arrived_at")) - gap_seconds).first()[0]
-            stored = None if reach is None else transaction.earlier_since(SESSIONS, reach - reach % MINUTE)
+            stored = None if reach is None else step.earlier_since(SESSIONS, reach - reach % MINUTE)
             pieces = plus_earlier(new, stored).withColumn("last_minute", last_minute)
             sessions = hashtags.stitch_sessions(pieces, gap_seconds)
-            transaction.write(SESSIONS, sessions.withColumn("last_minute", last_minute))
-            transaction.commit(distinct_periods(pieces, "last_minute"))
+            step.write(SESSIONS, sessions.withColumn("last_minute", last_minute))
+            step.commit(distinct_periods(pieces, "last_minute"))
 
     return start_steps(config.records(spark), config, write_step)
 

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.functions.posts import popularity
 from feedtally.operators import conversations
 from feedtally.operators.deliveries import identified_posts
-from feedtally.sinks.store import Mode, Table, TableStore, Transaction, distinct_periods
+from feedtally.sinks.store import Mode, Step, Table, TableStore, distinct_periods
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
 DISTINCT_POSTS = Table("distinct_posts", Mode.UPSERT, key=("tweet_id",))
 
-_SIGHTINGS = Table("sightings", time_column="slot")
+_SIGHTINGS = Table("sightings", period="slot")
 _MATCHES = Table("early_reactions")
 
 
@@ -45,18 +45,19 @@ def start_early_reactions(
     a viral post in one partition. Here a step joins its records with stored ones of neighbouring slots only.
     """
 
-    def write_step(records: DataFrame, transaction: Transaction) -> None:
-        new = transaction.write(_SIGHTINGS, conversations.sightings(parse_posts(records), within_seconds))
+    def write_step(records: DataFrame, step: Step) -> None:
+        step.write(_SIGHTINGS, conversations.sightings(parse_posts(records), within_seconds))
+        new = step.written(_SIGHTINGS)
         slots = distinct_periods(new, "slot")
 
         def stored(shift: int) -> DataFrame | None:
-            return transaction.earlier_in(_SIGHTINGS, {*slots, *(slot + shift for slot in slots)})
+            return step.earlier_in(_SIGHTINGS, {*slots, *(slot + shift for slot in slots)})
 
         matches = conversations.early_reactions(new, plus_earlier(new, stored(-within_seconds)), within_seconds)
         if (waiting := stored(within_seconds)) is not None:
             matches = matches.union(conversations.early_reactions(waiting, new, within_seconds))
-        transaction.write(_MATCHES, matches)
-        transaction.commit(slots)
+        step.write(_MATCHES, matches)
+        step.commit(slots)
 
     return start_steps(config.records(spark), config, write_step)
 

@@ -7,16 +7,20 @@ length of the history, and executors hold no state.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial, reduce
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.operators.geo import TOPIC_ORDER
+from feedtally.functions.times import BATCH_SECONDS
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
+from feedtally.plans.scratch import cached
+from feedtally.schemas import TOPIC_ORDER
 from feedtally.sinks.console import print_client_counts
-from feedtally.sinks.store import Mode, Table, Transaction, distinct_periods
+from feedtally.sinks.database import Database
+from feedtally.sinks.store import Mode, Step, Table, distinct_periods
 from feedtally.sources.messages import accepted_posts, malformed_records, parse_records
 from feedtally.streaming.runner import StreamConfig, start_steps
 
@@ -25,6 +29,8 @@ QUARANTINE = Table("quarantine")
 # Gets each table's complete rows for the batches that were just written, and the starts of those batches.
 Subscriber = Callable[[Mapping[str, DataFrame], Sequence[int]], None]
 
+_UNUSED_FIELDS = ("created_at", "author_id")
+
 
 def start_result_tables(
     spark: SparkSession,
@@ -39,9 +45,8 @@ def start_result_tables(
 ) -> StreamingQuery:
     """Fill ``tables``, and the ``quarantine`` of malformed records, in the store at ``config.output``.
 
-    ``preview`` prints up to ten client counts per batch. ``subscribers``, such as
-    :meth:`feedtally.sinks.database.Database.replace`, are called before a micro-batch is recorded as done,
-    so one that fails is called again with the same rows after a restart.
+    ``preview`` prints up to ten client counts per batch. ``subscribers`` are called before a micro-batch
+    is recorded as done, so one that fails is called again with the same rows after a restart.
     """
     needed = summaries(tables, stop_words, TOPIC_ORDER, caps)
     if preview:
@@ -49,48 +54,60 @@ def start_result_tables(
             raise ValueError("the preview shows tweet_sources, which is not among the tables")
         subscribers = [*subscribers, print_client_counts]
 
-    def write_step(records: DataFrame, transaction: Transaction) -> None:
-        parts = _write_parts(records, needed, quarantine, transaction)
-        touched = reduce(DataFrame.union, (parts[summary.name].select("batch_start") for summary in needed))
-        batches = distinct_periods(touched, "batch_start")
-        writes = {}
-        for summary in needed:
-            whole = parts[summary.name]
-            if (earlier := transaction.earlier_in(_parts_table(summary), batches)) is not None:
-                whole = summary.merge(whole.union(earlier))
-            for name, view in summary.tables.items():
-                table = Table(name, Mode.REPLACE_PERIODS, time_column="batch_start")
-                writes[name] = partial(transaction.write, table, view(whole))
-        written = run_together(spark, writes)
-        transaction.commit(batches)
+    def write_step(records: DataFrame, step: Step) -> None:
+        batches = _write_parts(parse_records(records), needed, quarantine, step)
+        run_together(spark, [partial(_write_tables, summary, batches, step) for summary in needed])
+        step.commit(batches)
         for notify in subscribers:
-            notify(written, batches)
+            notify({name: step.written(_result_table(name)) for name in tables}, batches)
 
     return start_steps(config.records(spark), config, write_step)
 
 
+def start_live_job(
+    spark: SparkSession, config: StreamConfig, stop_words: DataFrame, database: Database, preview: bool = False
+) -> StreamingQuery:
+    """The deployed form: every ten seconds on the clock, commit the new rows to the ten database tables.
+
+    It runs until it is stopped. ``config.output`` keeps the partial summaries and the quarantine.
+    """
+    on_the_clock = replace(config, interval_seconds=BATCH_SECONDS)
+    return start_result_tables(spark, on_the_clock, stop_words, preview=preview, subscribers=[database.replace])
+
+
 def _parts_table(summary: Summary) -> Table:
-    return Table(f"partial_{summary.name}", time_column="batch_start")
-
-
-def _write_parts(
-    records: DataFrame, needed: Sequence[Summary], quarantine: bool, transaction: Transaction
-) -> dict[str, DataFrame]:
-    """Write the micro-batch's own summaries and malformed records, parsing each record once."""
-    parsed = parse_records(records)
-    posts = accepted_posts(parsed)
-
-    def write_part(summary: Summary) -> DataFrame:
-        return transaction.write(_parts_table(summary), summary.build(posts))
-
-    writes = {summary.name: partial(write_part, summary) for summary in needed}
-    if quarantine:
-        writes[QUARANTINE.name] = partial(
-            transaction.write, QUARANTINE, malformed_records(parsed).hint("rebalance")
-        )
-    try:
-        if len(writes) > 1:
-            parsed.persist().count()
-        return run_together(records.sparkSession, writes)
-    finally:
-        parsed.unpersist()
+    return Table(f"partial_{summary.name}", period="batch_start")
+
+
+def _result_table(name: str) -> Table:
+    return Table(name, Mode.REPLACE_PERIODS, period="batch_start")
+
+
+def _write_parts(parsed: DataFrame, needed: Sequence[Summary], quarantine: bool, step: Step) -> list[int]:
+    """Write the micro-batch's own summaries and malformed records, and return the batches that it touches."""
+
+    def write_part(summary: Summary, posts: DataFrame) -> None:
+        step.write(_parts_table(summary), summary.build(posts))
+
+    if len(needed) == 1 and not quarantine:
+        write_part(needed[0], accepted_posts(parsed))
+        return distinct_periods(step.written(_parts_table(needed[0])), "batch_start")
+
+    with cached(parsed.drop(*_UNUSED_FIELDS)) as shared:
+        posts = accepted_posts(shared)
+        # This also fills the cache, so each record is parsed once however many tables it feeds.
+        batches = distinct_periods(posts, "batch_start")
+        writes = [partial(write_part, summary, posts) for summary in needed]
+        if quarantine:
+            writes.append(partial(step.write, QUARANTINE, malformed_records(shared).hint("rebalance")))
+        run_together(parsed.sparkSession, writes)
+    return batches
+
+
+def _write_tables(summary: Summary, batches: Sequence[int], step: Step) -> None:
+    """Write the complete rows of the touched batches to the tables that a summary feeds."""
+    whole = step.written(_parts_table(summary))
+    if (earlier := step.earlier_in(_parts_table(summary), batches)) is not None:
+        whole = summary.merge(whole.union(earlier))
+    writes = [partial(step.write, _result_table(name), view(whole)) for name, view in summary.tables.items()]
+    run_together(whole.sparkSession, writes)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their locations, their trigger, and one store step per micro-batch."""
+"""What all streaming jobs share: their locations, their trigger, and one output step per micro-batch."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedtally.filesystem import FileSystem
-from feedtally.sinks.store import INITIAL_LOAD, Table, TableStore, Transaction
+from feedtally.sinks.store import INITIAL_LOAD, Step, Table, TableStore
 from feedtally.sources.topic import stream_topic
 
 # Keyed state lives on the executors' disks rather than their heaps, and only its changes are checkpointed.
@@ -26,7 +26,7 @@ class StreamConfig:
 
     ``source`` is ``kafka://brokers/topic`` or a Parquet path. With ``interval_seconds`` the job runs until
     it is stopped; without, it works through what is there and ends. An output and its checkpoint belong
-    together and to one job.
+    together and to one job, and on a cluster both must be on shared storage.
     """
 
     source: str
@@ -49,29 +49,22 @@ def start(writer: DataStreamWriter, config: StreamConfig) -> StreamingQuery:
 
 
 def start_steps(
-    stream: DataFrame, config: StreamConfig, write_step: Callable[[DataFrame, Transaction], None]
+    stream: DataFrame, config: StreamConfig, write_step: Callable[[DataFrame, Step], None]
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write_step`` with a transaction on the output, which it must commit.
+    """Hand each micro-batch to ``write_step`` with a step of the output, which it must commit.
 
     After a crash Spark repeats the unfinished micro-batch under the same number. The step is derived from
     that number, so the repeat builds on the same earlier steps and replaces its own first attempt.
     """
     spark = stream.sparkSession
     store = TableStore(spark, config.output)
-    mismatch = f"the output {config.output} and the checkpoint {config.checkpoint} do not belong together"
-
-    def last_step() -> int:
-        return max((commit.last_step for commit in store.commits()), default=INITIAL_LOAD)
+    resuming = FileSystem(spark, config.checkpoint).names(f"{config.checkpoint}/offsets")
+    if not resuming and any(commit.last_step > INITIAL_LOAD for commit in store.commits()):
+        raise ValueError(f"{config.output} was written with another checkpoint than {config.checkpoint}")
 
     def on_micro_batch(rows: DataFrame, number: int) -> None:
-        step = INITIAL_LOAD + 1 + number
-        if last_step() not in (step - 1, step):
-            raise ValueError(mismatch)
-        write_step(rows, store.begin(step))
+        write_step(rows, store.begin(INITIAL_LOAD + 1 + number))
 
-    resuming = FileSystem(spark, config.checkpoint).names(f"{config.checkpoint}/offsets")
-    if last_step() > INITIAL_LOAD and not resuming:
-        raise ValueError(mismatch)
     return start(stream.writeStream.outputMode("update").foreachBatch(on_micro_batch), config)
 
 
@@ -86,9 +79,9 @@ def start_upserts(
     Each micro-batch writes only the keys that it touched.
     """
 
-    def write_step(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.write(table, finish(changed))
-        transaction.commit()
+    def write_step(changed: DataFrame, step: Step) -> None:
+        step.write(table, finish(changed))
+        step.commit()
 
     with _session_defaults(aggregate.sparkSession, _STATE_ON_DISK):
         return start_steps(aggregate, config, write_step)

@@ -9,11 +9,11 @@ from feedtally.functions.times import MICROS_PER_SECOND, MINUTE, micros_between,
 from feedtally.operators.rules import daily_totals
 from feedtally.plans.scratch import cached
 from feedtally.schemas import METRICS
-from feedtally.sinks.store import INITIAL_LOAD, Mode, Table, TableStore, Transaction, distinct_periods
+from feedtally.sinks.store import INITIAL_LOAD, Mode, Step, Table, TableStore, distinct_periods
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
-RUNNING_TOTALS = Table("running_totals", Mode.REPLACE_PERIODS, time_column="batch_start")
+RUNNING_TOTALS = Table("running_totals", Mode.REPLACE_PERIODS, period="batch_start")
 GRAND_TOTALS = Table("grand_totals", Mode.REPLACE_ALL)
 DAILY_TOTALS = Table("daily_totals", Mode.UPSERT, key=("day", "rule_id"))
 EVENT_TIME_COUNTS = Table("event_time_counts", Mode.UPSERT, key=("rule_id", "minute_start"))
@@ -28,36 +28,34 @@ def start_running_totals(spark: SparkSession, config: StreamConfig) -> Streaming
     total less the batches after it, so a step rewrites only the batches from its earliest record on.
     """
     sums = [F.sum(name).alias(name) for name in _RUNNING_MEASURES]
-    later_batches = (
-        Window.partitionBy("rule_id").orderBy(F.desc("batch_start")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    running = {
-        f"running_{name}": F.col(f"all_{name}") - F.coalesce(F.sum(name).over(later_batches), F.lit(0))
-        for name in _RUNNING_MEASURES
-    }
-    as_grand_totals = {name: f"all_{name}" for name in _RUNNING_MEASURES}
 
-    def write_step(records: DataFrame, transaction: Transaction) -> None:
-        per_batch = parse_posts(records).groupBy("rule_id", "batch_start")
-        with cached(per_batch.agg(F.count("*").alias("posts"), F.sum(popularity()).alias("popularity"))) as new:
+    def write_step(records: DataFrame, step: Step) -> None:
+        posts = parse_posts(records).withColumns({"posts": F.lit(1), "popularity": popularity()})
+        with cached(posts.groupBy("rule_id", "batch_start").agg(*sums)) as new:
             batches = distinct_periods(new, "batch_start")
-            grand = plus_earlier(new.drop("batch_start"), transaction.earlier(GRAND_TOTALS))
-            grand = transaction.write(GRAND_TOTALS, grand.groupBy("rule_id").agg(*sums))
-            stored = transaction.earlier_since(RUNNING_TOTALS, batches[0]) if batches else None
-            revised = transaction.write(
-                RUNNING_TOTALS,
-                plus_earlier(new, stored)
-                .groupBy("rule_id", "batch_start")
-                .agg(*sums)
-                .join(grand.withColumnsRenamed(as_grand_totals), "rule_id")
-                .withColumns(running)
-                .drop(*as_grand_totals.values()),
-            )
-        transaction.commit(batches if stored is None else distinct_periods(revised, "batch_start"))
+            everything = plus_earlier(new.drop("batch_start"), step.earlier(GRAND_TOTALS))
+            step.write(GRAND_TOTALS, everything.groupBy("rule_id").agg(*sums))
+            stored = step.earlier_since(RUNNING_TOTALS, batches[0]) if batches else None
+            revised = plus_earlier(new, stored).groupBy("rule_id", "batch_start").agg(*sums)
+            step.write(RUNNING_TOTALS, _with_running_totals(revised, step.written(GRAND_TOTALS)))
+        if stored is not None:
+            batches = distinct_periods(step.written(RUNNING_TOTALS), "batch_start")
+        step.commit(batches)
 
     return start_steps(config.records(spark), config, write_step)
 
 
+def _with_running_totals(last_batches: DataFrame, grand_totals: DataFrame) -> DataFrame:
+    """The window sees one row per batch of a rule, so its size does not depend on the rule's volume."""
+    newest_first = Window.partitionBy("rule_id").orderBy(F.desc("batch_start"))
+    running = [
+        (F.col(f"grand.{name}") - F.sum(name).over(newest_first) + F.col(name)).alias(f"running_{name}")
+        for name in _RUNNING_MEASURES
+    ]
+    grand = grand_totals.select("rule_id", F.struct(*_RUNNING_MEASURES).alias("grand"))
+    return last_batches.join(grand, "rule_id").select(*last_batches.columns, *running)
+
+
 def start_daily_totals(spark: SparkSession, config: StreamConfig, history: DataFrame) -> StreamingQuery:
     """Load daily totals per rule from the posts in ``history``, once, and keep adding the stream's posts.
 
