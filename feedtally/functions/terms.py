@@ -14,7 +14,11 @@ _TRAILING_MARKS = r"(?=[:;,.])(?:(?<!:):++)?(?:(?<!;);++)?(?:(?<!,),++)?(?:(?<!\
 # Tokens that are not words: the retweet marker, single characters, mentions and HTML entities.
 _RETWEET_MARKER = "rt"
 _MIN_WORD_LENGTH = 2
-_NON_WORD_STARTS = ("@", "&")
+_MENTION = "@"
+_ENTITY = "&"
+
+# An "@" inside a word, as in a mail address, mentions nobody.
+_HANDLE = r"@(?<!\w@)(\w+)"
 
 
 def _lowered(names: str) -> Column:
@@ -47,11 +51,13 @@ def tokens(text: Column | str = "text") -> Column:
 
 def is_word(token: Column) -> Column:
     """Whether one of :func:`tokens` is worth counting, stop words aside."""
-    return (
-        (F.length(token) >= _MIN_WORD_LENGTH)
-        & (token != _RETWEET_MARKER)
-        & ~F.substring(token, 1, 1).isin(*_NON_WORD_STARTS)
-    )
+    long_enough = F.length(token) >= _MIN_WORD_LENGTH
+    return long_enough & (token != _RETWEET_MARKER) & ~token.startswith(_MENTION) & ~token.startswith(_ENTITY)
+
+
+def mentions(text: Column | str = "text") -> Column:
+    """The distinct handles that a text mentions, without their ``@``."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_HANDLE)))
 
 
 def slogan(text: Column | str = "text") -> Column:

@@ -1,5 +1,7 @@
 """Time arithmetic on epoch numbers, so that no result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
+EPOCH = date(1970, 1, 1)
+
 # The epoch fell on a Thursday.
 FIRST_MONDAY = 4 * DAY
 
@@ -36,6 +40,19 @@ def utc_day(instant: Column | str = "arrived_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
+def day_starts(first_day: date, last_day: date) -> range:
+    """The start, in epoch seconds, of each UTC day from the first to the last."""
+    if first_day > last_day:
+        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
+    return range((first_day - EPOCH).days * DAY, ((last_day - EPOCH).days + 1) * DAY, DAY)
+
+
+def arrived_on(days: range) -> Column:
+    """Whether a row arrived on one of :func:`day_starts`, in a form that reaches the Parquet scan."""
+    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (days.start, days.stop))
+    return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

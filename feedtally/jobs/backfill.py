@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import DAY, utc_day
+from feedtally.functions.times import DAY, arrived_on, day_starts
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
 from feedtally.plans.scratch import materialize
@@ -14,7 +14,7 @@ from feedtally.schemas import ARCHIVE_ORDER
 from feedtally.sinks.database import Database
 from feedtally.sinks.store import Mode, Step, Table, TableStore
 
-EPOCH = date(1970, 1, 1)
+_DAY_START = f"batch_start - pmod(batch_start, {DAY})"
 
 
 def backfill(
@@ -28,15 +28,11 @@ def backfill(
 ) -> TableStore:
     """Write the batches of the UTC days from ``first_day`` to ``last_day`` to the store at ``output``.
 
-    The tables have the streaming job's columns and are partitioned by ``day``. A run replaces exactly its
-    own days, in all tables at once, also where a day now has no rows. With ``database`` it then replaces
-    the same days there.
+    The tables have the streaming job's columns. A run replaces exactly its own days, in all tables at once,
+    also where a day now has no rows. With ``database`` it then replaces the same days there.
     """
-    if first_day > last_day:
-        raise ValueError(f"the first day {first_day} is after the last day {last_day}")
-    days = range((first_day - EPOCH).days * DAY, ((last_day - EPOCH).days + 1) * DAY, DAY)
-    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (days.start, days.stop))
-    posts = posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+    days = day_starts(first_day, last_day)
+    posts = posts.where(arrived_on(days))
 
     store = TableStore(posts.sparkSession, output)
     step = store.begin()
@@ -50,16 +46,17 @@ def backfill(
 
 
 def _daily_table(name: str) -> Table:
-    return Table(name, Mode.REPLACE_PERIODS, period=f"unix_date(day) * {DAY}L", partition_by=["day"])
+    return Table(name, Mode.REPLACE_PERIODS, period=_DAY_START)
 
 
 def _write_tables(summary: Summary, posts: DataFrame, step: Step) -> None:
     whole = summary.build(posts)
     if len(summary.tables) > 1:
         whole = materialize(whole)
-    day = utc_day(F.timestamp_seconds("batch_start"))
-    writes = [
-        partial(step.write, _daily_table(name), view(whole).withColumn("day", day))
-        for name, view in summary.tables.items()
-    ]
-    run_together(posts.sparkSession, writes)
+
+    def write(name: str) -> None:
+        # A day has a bounded number of result rows. In order of time, readers can skip by statistics.
+        rows = summary.tables[name](whole).repartition(F.expr(_DAY_START)).sortWithinPartitions("batch_start")
+        step.write(_daily_table(name), rows)
+
+    run_together(posts.sparkSession, [partial(write, name) for name in summary.tables])

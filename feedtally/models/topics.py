@@ -36,8 +36,11 @@ def word_topics(
         return posts.sparkSession.createDataFrame([], _SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    documents = materialize(counter.transform(worded.select("rule_id", tokens().alias("tokens"))).drop("tokens"))
-    model = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=_PASSES / _ITERATIONS, learningOffset=2, seed=seed).fit(documents)
+    texts = worded.select("rule_id", tokens().alias("tokens"))
+    documents = materialize(counter.transform(texts).drop("tokens"))
+    learner = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=_PASSES / _ITERATIONS, learningOffset=2, seed=seed)
+    # Every task sends a whole model update, so there is one task per core rather than per input block.
+    model = learner.fit(documents.coalesce(posts.sparkSession.sparkContext.defaultParallelism))
 
     described = sorted(model.describeTopics(leading_words).collect())
     labels = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]

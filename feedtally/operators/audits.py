@@ -17,7 +17,7 @@ from feedtally.functions.times import (
 )
 from feedtally.plans.joins import broadcast_if_small
 from feedtally.plans.scratch import materialize
-from feedtally.sources.messages import OUTCOMES
+from feedtally.sources.messages import OUTCOMES, defect
 
 # Offsets are packed into 64-bit words, and words are grouped into blocks of about a million.
 _WORD_BITS = 6
@@ -32,6 +32,26 @@ def ingest_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
+    """Per ``defect``: its number of records, when it was first and last seen, and where to find the first."""
+    return (
+        quarantine.groupBy(defect().alias("defect"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min(F.struct("arrived_at", "partition_id", "record_offset")).alias("first"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .select(
+            "defect",
+            "records",
+            F.col("first.arrived_at").alias("first_arrived_at"),
+            "last_arrived_at",
+            "first.partition_id",
+            "first.record_offset",
+        )
+    )
+
+
 def field_completeness(deliveries: DataFrame) -> DataFrame:
     """Per UTC day, how many deliveries carry each field that a result table depends on."""
     present = {

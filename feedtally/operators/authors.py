@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.posts import is_retweet, popularity, target_id
-from feedtally.functions.terms import slogan
-from feedtally.operators.deliveries import latest_deliveries
+from feedtally.functions.terms import mentions, slogan
+from feedtally.operators.deliveries import latest_deliveries, with_delivered
 from feedtally.plans.graphs import page_rank
-from feedtally.plans.joins import broadcast_if_small, lookup
-from feedtally.plans.ranking import ranked_with_share
+from feedtally.plans.joins import lookup
+from feedtally.plans.ranking import ranked_rows, ranked_with_share
 from feedtally.plans.scratch import materialize
 
 
@@ -25,6 +25,18 @@ def top_authors(posts: DataFrame, limit: int = 10) -> DataFrame:
     return leaders.select("rule_id", "author_id", "rank", "posts", "popularity", "share")
 
 
+def top_mentions(posts: DataFrame, limit: int = 10) -> DataFrame:
+    """The handles that most of each rule's posts mention. Retweets, which name their source, do not count."""
+    latest = latest_deliveries(posts, "rule_id", F.when(~is_retweet(), mentions()).alias("handles"))
+    counts = (
+        latest.select("rule_id", F.explode("handles").alias("handle"))
+        .groupBy("rule_id", "handle")
+        .agg(F.count("*").alias("posts"))
+    )
+    leaders = ranked_rows(counts, ["rule_id"], [F.desc("posts"), "handle"], limit)
+    return leaders.select("rule_id", "handle", "rank", "posts")
+
+
 def attention_edges(posts: DataFrame) -> DataFrame:
     """How many posts (``weight``) of one account (``source``) point to posts of another (``target``)."""
     latest = latest_deliveries(posts, "author_id", target_id().alias("target_id"))
@@ -43,10 +55,8 @@ def attention_edges(posts: DataFrame) -> DataFrame:
 
 def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of every account that points to another's post or is pointed to."""
-    edges = materialize(attention_edges(posts))
-    received = edges.groupBy("target").agg(F.sum("weight")).toDF("author_id", "references_received")
-    scores = page_rank(edges, iterations, damping).toDF("author_id", "score")
-    return scores.join(received, "author_id", "left").fillna(0, ["references_received"])
+    scores = page_rank(materialize(attention_edges(posts)), iterations, damping)
+    return scores.toDF("author_id", "score", "references_received")
 
 
 def copied_texts(posts: DataFrame, min_length: int = 20, min_authors: int = 3) -> DataFrame:
@@ -72,10 +82,7 @@ def copied_texts(posts: DataFrame, min_length: int = 20, min_authors: int = 3) -
     )
     campaigns = materialize(uses.where(F.col("authors") >= min_authors).drop("fingerprint"))
     return (
-        posts.select("delivery_id", "text")
-        .join(broadcast_if_small(campaigns), "delivery_id")
-        .groupBy(*campaigns.columns)
-        .agg(slogan(F.min("text")).alias("slogan"))
+        with_delivered(campaigns, posts, slogan().alias("slogan"))
         .where(F.length("slogan") >= min_length)
         .select("slogan", "posts", "authors", "rules", "first_arrived_at", "last_arrived_at")
     )

@@ -16,8 +16,7 @@ from feedtally.functions.posts import (
     target_id,
 )
 from feedtally.functions.times import utc_day
-from feedtally.operators.deliveries import latest_deliveries
-from feedtally.plans.joins import broadcast_if_small
+from feedtally.operators.deliveries import identified_posts, latest_deliveries, with_delivered
 from feedtally.plans.ranking import ranked_rows, top_rows
 from feedtally.plans.scratch import materialize
 
@@ -49,11 +48,8 @@ def top_posts_per_rule(posts: DataFrame, limit: int = TOP_POSTS) -> DataFrame:
     contenders = latest.where(F.col("popularity") > 0).withColumn("day", utc_day()).drop("arrived_at")
     order = [F.desc("popularity"), "tweet_id"]
     winners = materialize(ranked_rows(contenders, ["rule_id", "day"], order, limit))
-    return (
-        posts.select("delivery_id", "author_id", "text")
-        .join(broadcast_if_small(winners), "delivery_id")
-        .select("rule_id", "day", "rank", "tweet_id", "popularity", "author_id", "text")
-        .distinct()
+    return with_delivered(winners, posts, "author_id", "text").select(
+        "rule_id", "day", "rank", "tweet_id", "popularity", "author_id", "text"
     )
 
 
@@ -72,6 +68,23 @@ def engagement_by_segment(posts: DataFrame) -> DataFrame:
     )
 
 
+def repeat_inflation(posts: DataFrame) -> DataFrame:
+    """Per rule, what the result tables add up beside the figures with each post once, as last delivered.
+
+    Only posts with an id are compared. A post that came again under another rule moves to that rule.
+    """
+    score = popularity().alias("popularity")
+    counted = identified_posts(posts).select("rule_id", score, F.lit(False).alias("latest"))
+    current = latest_deliveries(posts, "rule_id", score).select("rule_id", "popularity", F.lit(True))
+    latest = F.col("latest")
+    return counted.union(current).groupBy("rule_id").agg(
+        F.count_if(~latest).alias("deliveries"),
+        F.count_if(latest).alias("posts"),
+        F.sum(F.when(~latest, F.col("popularity"))).alias("counted_popularity"),
+        F.sum(F.when(latest, F.col("popularity")).otherwise(0)).alias("current_popularity"),
+    )
+
+
 def most_referenced_posts(posts: DataFrame, limit: int = 100) -> DataFrame:
     """The posts that drew the most reactions within the feed, whether or not they were delivered."""
     latest = latest_deliveries(

@@ -35,8 +35,7 @@ def trending(posts: DataFrame, limit: int = 10) -> DataFrame:
 
 def pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Hashtags that are used together, and their ``lift``: how many times more often than by chance."""
-    tagged_posts = posts.where(F.exists("entities.hashtags.tag", F.isnotnull)).agg(F.count("*")).scalar()
-    lift = F.col("posts").cast("double") * tagged_posts / (F.col("posts_a").cast("double") * F.col("posts_b"))
+    lift = F.col("posts") / F.col("posts_a") / F.col("posts_b") * F.col("all_posts")
     return pair_counts(posts, hashtags(), min_posts).select(
         F.col("item_a").alias("name_a"), F.col("item_b").alias("name_b"), "posts", lift.alias("lift")
     )

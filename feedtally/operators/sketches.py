@@ -75,7 +75,8 @@ def frequent_words(posts: DataFrame, stop_words: DataFrame, min_share: float = 0
             F.count("*").alias("occurrences"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches at all is an error. With a grouping key, a task without input does not try.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("occurrences").alias("occurrences"),
     )

@@ -68,7 +68,8 @@ def name_counts(
     posts: DataFrame, kind: str, stop_words: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`term_counts` for a single kind, without the ``kind`` column."""
-    return term_counts(posts, [kind], stop_words, by).drop("kind")
+    found = term_occurrences(posts, [kind], [*by, "rule_id"], stop_words)
+    return found.groupBy(*by, "name", "rule_id").count().select(*by, "name", "count", "rule_id")
 
 
 def top_terms(

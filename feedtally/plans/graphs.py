@@ -7,7 +7,7 @@ Joins go through :mod:`feedtally.plans.joins`, since hubs and giant components a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.plans.joins import SHARD, HotKeys, fits_broadcast, lookup
+from feedtally.plans.joins import fits_broadcast, lookup, repeated_lookup
 from feedtally.plans.scratch import materialize
 
 
@@ -99,38 +99,40 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``node`` and ``score`` for stored, weighted ``edges`` (``source``, ``target``, ``weight``).
+    """``node``, ``score`` and ``in_weight`` for stored ``edges`` (``source``, ``target``, ``weight``).
 
     Scores start even and add up to 1. A node without outgoing edges passes its score to all nodes alike.
+
+    A score is an even part, the same for every node, plus what the node received along edges. The flow of
+    the even parts is known in advance up to a factor, so iterations visit only edges whose source itself
+    receives. In a social graph that leaves out most of them.
     """
-    ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    sent = edges.select(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0).alias("in"))
+    nodes = materialize(
+        sent.union(edges.select("target", F.lit(0), "weight"))
+        .groupBy("node")
+        .agg(F.sum("out").alias("out_weight"), F.sum("in").alias("in_weight"))
+    )
     node_count = max(nodes.count(), 1)
-    small = fits_broadcast(nodes)
     shares = materialize(
-        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"], small=small).select(
-            "node", "target", (F.col("weight") / F.col("out_weight")).alias("share")
+        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+            "node", "target", "in_weight", (damping * F.col("weight") / F.col("out_weight")).alias("share")
         )
     )
-    if small:
-        key, distribute = ["node"], F.broadcast
-    else:
-        # The edges are split, shuffled and sorted once and stay in place; only the scores travel.
-        hot = HotKeys(shares, ["node"])
-        key, distribute = ["node", SHARD], lambda scores: hot.replicate(scores).hint("merge")
-        shares = hot.split(shares).repartition(*key).sortWithinPartitions(*key).persist()
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    nothing = nodes.select("node", F.lit(0.0).alias("received"))
-    try:
+    inflows = materialize(shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow")))
+
+    even_part = 1 / node_count
+    received = inflows.toDF("node", "received").limit(0)
+    onward = shares.where(F.col("in_weight") > 0).drop("in_weight")
+    with repeated_lookup(onward, ["node"], small=fits_broadcast(inflows)) as along_edges:
         for _ in range(iterations):
-            passed = shares.join(distribute(scores), key).select("target", F.col("score") * F.col("share"))
             received = materialize(
-                nothing.union(passed).groupBy("node").agg((damping * F.sum("received")).alias("received"))
+                inflows.select("node", (even_part * F.col("inflow")).alias("received"))
+                .union(along_edges(received).select("target", F.col("received") * F.col("share")))
+                .groupBy("node")
+                .agg(F.sum("received").alias("received"))
             )
             # Whatever did not travel along an edge is spread evenly.
             even_part = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-            scores = received.select("node", (F.col("received") + even_part).alias("score"))
-    finally:
-        shares.unpersist()
-    return scores
+    score = (F.zeroifnull("received") + even_part).alias("score")
+    return nodes.join(received, "node", "left").select("node", score, "in_weight")

@@ -1,19 +1,22 @@
 """Joins that broadcast a side only after measuring it, and split hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from feedtally.plans.scratch import materialize
+from feedtally.plans.scratch import cached, materialize
 
 # Session settings, and their defaults.
 BROADCAST_BYTES = "spark.feedtally.broadcastBytes"
 ROWS_PER_SHARD = "spark.feedtally.rowsPerShard"
 _DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 200_000}
 
-SHARD = "_shard"
+_SHARD = "_shard"
 
 # Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows and joins unsplit.
 _MAX_HOT_KEYS = 10_000
@@ -38,10 +41,10 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-class HotKeys:
+class _HotKeys:
     """The keys of ``facts`` with too many rows for one task, and the number of shards that each needs.
 
-    ``split(facts)`` joined with ``replicate(values)`` on the key and :data:`SHARD` equals the plain join.
+    ``split(facts)`` joined with ``replicate(values)`` on the key and the shard equals the plain join.
     """
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
@@ -54,14 +57,19 @@ class HotKeys:
         return frame.join(F.broadcast(self._hot), self._key, "left").fillna({"_shards": 1})
 
     def split(self, facts: DataFrame) -> DataFrame:
-        """Give each row a shard by its content, so that a retried task chooses as the lost one did."""
-        shard = F.pmod(F.xxhash64(*facts.columns), F.col("_shards"))
-        return self._with_shards(facts).withColumn(SHARD, shard).drop("_shards")
+        """Give each row a shard by its content, so that a retried task chooses as the lost one did.
+
+        A null key matches nothing, so its rows may go anywhere; an outer join would send them to one task.
+        """
+        content = F.xxhash64(*facts.columns)
+        keyless = reduce(or_, map(F.isnull, self._key))
+        shard = F.when(keyless, content).otherwise(F.pmod(content, F.col("_shards")))
+        return self._with_shards(facts).withColumn(_SHARD, shard).drop("_shards")
 
     def replicate(self, values: DataFrame) -> DataFrame:
         """Repeat each row for every shard of its key."""
         shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        return self._with_shards(values).withColumn(SHARD, shard).drop("_shards")
+        return self._with_shards(values).withColumn(_SHARD, shard).drop("_shards")
 
 
 def lookup(
@@ -74,8 +82,24 @@ def lookup(
     """
     if fits_broadcast(values) if small is None else small:
         return facts.join(F.broadcast(values), list(key), how)
-    hot = HotKeys(facts, key)
-    return hot.split(facts).join(hot.replicate(values).hint("merge"), [*key, SHARD], how).drop(SHARD)
+    hot = _HotKeys(facts, key)
+    return hot.split(facts).join(hot.replicate(values).hint("merge"), [*key, _SHARD], how).drop(_SHARD)
+
+
+@contextmanager
+def repeated_lookup(
+    facts: DataFrame, key: Sequence[str], small: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of the same stored ``facts`` in changing values, for use in a loop.
+
+    If the values are not ``small``, the facts are split, shuffled and sorted once and then stay in place.
+    """
+    if small:
+        yield lambda values: lookup(facts, values, key, small=True)
+        return
+    hot, sharded_key = _HotKeys(facts, key), [*key, _SHARD]
+    with cached(hot.split(facts).repartition(*sharded_key).sortWithinPartitions(*sharded_key)) as placed:
+        yield lambda values: placed.join(hot.replicate(values).hint("merge"), sharded_key).drop(_SHARD)
 
 
 def with_group_size(frame: DataFrame, key: str, name: str) -> DataFrame:

@@ -14,14 +14,13 @@ TILE_SIZE = 64
 def pair_counts(posts: DataFrame, items: Column, min_posts: int = 1, tile_size: int = TILE_SIZE) -> DataFrame:
     """Exact counts of the pairs of ``items``, an array of distinct strings, that share ``min_posts`` posts.
 
-    Returns ``item_a`` < ``item_b``, ``posts`` with both, and each item's own ``posts_a`` and ``posts_b``.
+    Returns ``item_a`` < ``item_b``, ``posts`` with both, each item's own ``posts_a`` and ``posts_b``, and
+    the number of ``all_posts`` that have any item.
 
     Posts are never joined with each other: pairs arise inside a post, so a hot item adds no work. Equal
     lists are expanded once, with a weight. A long list counts in full, but is first thinned and cut up.
     """
-    lists = materialize(
-        posts.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-    )
+    lists = materialize(posts.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight")))
     frequent = materialize(
         lists.select(F.explode("items").alias("item"), "weight")
         .groupBy("item")
@@ -48,7 +47,7 @@ def pair_counts(posts: DataFrame, items: Column, min_posts: int = 1, tile_size:
     for side in "ab":
         own_posts = frequent.toDF(f"item_{side}", f"posts_{side}")
         pairs = lookup(pairs if small else materialize(pairs), own_posts, [f"item_{side}"], small=small)
-    return pairs
+    return pairs.withColumn("all_posts", lists.where(F.size("items") > 0).agg(F.sum("weight")).scalar())
 
 
 def _without_rare_items(lists: DataFrame, frequent: DataFrame, small: bool) -> DataFrame:

@@ -1,12 +1,17 @@
 """Keeping all cores busy on an input that is small in bytes but costly per row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether Spark reads a table with tasks for at most half of the cores. A large table never does."""
-    splits = scan.select().rdd.getNumPartitions()
-    return splits * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a table's rows reach at most half of the cores. Those of a large table never do."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = scan.select().rdd.getNumPartitions()
+    if cores / 2 < tasks <= cores * 2:
+        # Files are split by bytes, but a Parquet row group goes to one task whole, so some may get nothing.
+        tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return tasks <= cores / 2
 
 
 def over_all_cores(frame: DataFrame, *key: str) -> DataFrame:

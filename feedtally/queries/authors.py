@@ -22,6 +22,19 @@ SELECT rule_id, author_id,
 FROM totals QUALIFY rank <= 10"""
 
 
+def top_mentions_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accounts that each rule's posts mention most, which the word counts leave out."""
+    return authors.top_mentions(archived_posts(spark, data_dir))
+
+
+TOP_MENTIONS_PER_RULE_SQL = rf"""WITH {LATEST_POSTS}
+SELECT rule_id, handle, row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, handle) AS rank,
+    count(*) AS posts
+FROM (SELECT rule_id, unnest(list_distinct(regexp_extract_all(lower(text), '\B@(\w+)', 1))) AS handle
+      FROM posts WHERE post_type <> 'retweet')
+GROUP BY rule_id, handle QUALIFY rank <= 10"""
+
+
 def copied_text_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts pasted by at least three accounts, which inflate a rule's word counts."""
     return authors.copied_texts(archived_posts(spark, data_dir))

@@ -26,12 +26,15 @@ _FIELD_TYPES = {
     "matching_rules": _ARRAY,
     "matching_rules[*]": _OBJECT,
 }
-_WELL_TYPED = "\n        AND ".join(
-    f"list_has_all([{types}, 'NULL'], json_type(doc, '$.{path}'))"
+
+# Per field, whether the JSON `doc` has an allowed type there.
+TYPE_CHECKS = {
+    path: f"list_has_all([{types}, 'NULL'], json_type(doc, '$.{path}'))"
     if "*" in path
     else f"coalesce(json_type(doc, '$.{path}'), 'NULL') IN ({types}, 'NULL')"
     for path, types in _FIELD_TYPES.items()
-)
+}
+_WELL_TYPED = " AND ".join(TYPE_CHECKS.values())
 _MESSAGE_SHAPE = """{
     "data": {"id": "TEXT", "author_id": "TEXT", "created_at": "TEXT", "text": "TEXT", "lang": "TEXT",
         "source": "TEXT", "referenced_tweets": [{"type": "TEXT", "id": "TEXT"}],

@@ -50,6 +50,19 @@ SELECT coalesce(t, 'all') AS post_type, coalesce(l, 'all') AS language, coalesce
 FROM segments GROUP BY CUBE (t, l, c) HAVING count(*) > 0"""
 
 
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated deliveries, which the result tables count again, inflate each rule's figures."""
+    return engagement.repeat_inflation(archived_posts(spark, data_dir))
+
+
+REPEAT_INFLATION_SQL = f"""WITH {LATEST_POSTS}
+SELECT rule_id, count(*) AS deliveries, (SELECT count(*) FROM posts p WHERE p.rule_id = a.rule_id) AS posts,
+    sum(popularity)::BIGINT AS counted_popularity,
+    (SELECT coalesce(sum(popularity), 0)::BIGINT FROM posts p WHERE p.rule_id = a.rule_id)
+        AS current_popularity
+FROM archived a WHERE rule_id IS NOT NULL AND tweet_id <> '' GROUP BY rule_id"""
+
+
 def most_referenced_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 posts that drew the most retweets, quotes and replies in the feed, delivered or not."""
     return engagement.most_referenced_posts(archived_posts(spark, data_dir))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import audits
-from feedtally.queries.common_sql import ARCHIVED, RECORDS, TOPIC_POSTS
+from feedtally.queries.common_sql import ARCHIVED, RECORDS, TOPIC_POSTS, TYPE_CHECKS
 from feedtally.queries.replay import replay
 from feedtally.sources import tables
+from feedtally.sources.messages import malformed_records
 from feedtally.streaming import ingest
 
 
@@ -42,6 +43,26 @@ SELECT partition_id, record_offset, arrived_at, record_value
 FROM records WHERE long_enough AND NOT well_formed"""
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why records are quarantined, to tell transport errors from a change in the feed's schema."""
+    return audits.quarantine_reasons(malformed_records(tables.parsed_topic(spark, data_dir)))
+
+
+_WRONG_FIELD = " ".join(f"WHEN NOT {check} THEN '{path}'" for path, check in TYPE_CHECKS.items())
+
+QUARANTINE_REASONS_SQL = rf"""WITH {RECORDS},
+defects AS (
+    SELECT *, regexp_extract(record_value, '[^ \t\r\n]') AS opening,
+        CASE WHEN opening = '' THEN 'blank' WHEN opening <> '{{' THEN 'not_an_object'
+            WHEN doc IS NULL THEN 'broken_json'
+            ELSE regexp_extract(CASE {_WRONG_FIELD} END, '\w+(\.\w+)?') END AS defect
+    FROM records WHERE long_enough AND NOT well_formed)
+SELECT defect, count(*) OVER alike AS records, arrived_at AS first_arrived_at,
+    max(arrived_at) OVER alike AS last_arrived_at, partition_id, record_offset
+FROM defects WINDOW alike AS (PARTITION BY defect)
+QUALIFY row_number() OVER (PARTITION BY defect ORDER BY arrived_at, partition_id, record_offset) = 1"""
+
+
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every batch: counted as a post, or dropped and why."""
     return audits.ingest_audit(tables.parsed_topic(spark, data_dir))

@@ -32,8 +32,9 @@ QUALIFY row_number() OVER (PARTITION BY tweet_id
 
 def daily_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily posts and engagement per rule: loaded from the archive, then kept up to date from the stream."""
-    output = replay(spark, data_dir, totals.start_daily_totals, history=tables.archived_posts(spark, data_dir))
-    return TableStore(spark, output).read(totals.DAILY_TOTALS.name)
+    archive = tables.table_path(data_dir, "post_archive")
+    store = TableStore(spark, replay(spark, data_dir, totals.start_daily_totals, archive=archive))
+    return store.read(totals.DAILY_TOTALS.name)
 
 
 DAILY_TOTALS_UPSERT_SQL = f"""WITH {ARCHIVED}, {STREAMED}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.models import domain, language, popularity, topics
-from feedtally.sources.tables import archived_posts, stop_words
+from feedtally.sources.tables import archived_posts, archived_texts, stop_words
 
 
 def predict_post_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def predict_popular_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes in the posts' words, with each theme's leading words and its share of each rule."""
-    return topics.word_topics(archived_posts(spark, data_dir), stop_words(spark, data_dir))
+    return topics.word_topics(archived_texts(spark, data_dir), stop_words(spark, data_dir))

@@ -6,8 +6,8 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import utc_day
-from feedtally.jobs.backfill import EPOCH, backfill
+from feedtally.functions.times import EPOCH, utc_day
+from feedtally.jobs.backfill import backfill
 from feedtally.jobs.recovery_drill import run_recovery_drill
 from feedtally.operators import terms
 from feedtally.operators.categories import client_preview

@@ -16,12 +16,12 @@ POST_FIELDS = {
     "annotations ARRAY<STRUCT<normalized_text STRING>>>",
 }
 _POST = ", ".join(f"{name} {ddl}" for name, ddl in POST_FIELDS.items())
-_RULES = "matching_rules ARRAY<STRUCT<id STRING>>"
+RULES = "matching_rules ARRAY<STRUCT<id STRING>>"
 
-MESSAGE = f"data STRUCT<id STRING, created_at STRING, {_POST}>, {_RULES}"
+MESSAGE = f"data STRUCT<id STRING, created_at STRING, {_POST}>, {RULES}"
 
 _RECORD = "partition_id BIGINT, record_offset BIGINT, arrived_at TIMESTAMP"
-_DELIVERY = f"tweet_id STRING, created_at TIMESTAMP, {_POST}, {_RULES}"
+_DELIVERY = f"tweet_id STRING, created_at TIMESTAMP, {_POST}, {RULES}"
 
 TOPIC_RECORDS = f"{_RECORD}, record_key STRING, record_value STRING"
 QUARANTINE = f"{_RECORD}, record_value STRING"

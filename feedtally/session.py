@@ -12,6 +12,10 @@ _SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording where in Python each column was made slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the main job uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark then removes this application's own checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -50,7 +50,6 @@ class Table:
     mode: Mode = Mode.APPEND
     key: Sequence[str] = ()
     period: str | None = None
-    partition_by: Sequence[str] = ()
 
 
 class TableStore:
@@ -75,13 +74,13 @@ class TableStore:
             raise ValueError(f"{self.root} is at step {latest}, so step {step} belongs to another output")
         return Step(self, Commit.new(step, step), [commit for commit in commits if commit.last_step < step])
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        return self.read_all([name])[name]
+    def read(self, name: str, after_step: int | None = None) -> DataFrame:
+        """A table's current rows, or those that it had after a step that has not been compacted."""
+        return self.read_all([name], after_step)[name]
 
-    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def read_all(self, names: Iterable[str], after_step: int | None = None) -> dict[str, DataFrame]:
         """Several tables as of the same step."""
-        commits = self.commits()
+        commits = [c for c in self.commits() if after_step is None or c.last_step <= after_step]
         if not commits:
             raise LookupError(f"nothing has been written to {self.root} yet")
         contents = Contents(self, commits)
@@ -178,9 +177,7 @@ class Step:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write the step's rows of a table."""
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._store.folder(table.name, self._commit))
+        rows.write.parquet(self._store.folder(table.name, self._commit))
         self._written[table.name] = {"table": asdict(table), "schema": rows.schema.jsonValue()}
 
     def written(self, table: Table) -> DataFrame:

@@ -4,7 +4,7 @@ A field that is null counts as absent. A record that cannot be parsed never fail
 outcome ``malformed``, also when only one field has the wrong type and the rest would be usable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally import schemas
@@ -28,6 +28,10 @@ _STRICT_JSON = {
 }
 
 
+def _parse(value: Column, schema: str) -> Column:
+    return F.from_json(value, f"{schema}, {_UNPARSED} STRING", _STRICT_JSON)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """One row per record with its ``outcome`` and its message's fields, named as in the archive.
 
@@ -37,7 +41,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     value, short, message = map(F.col, ("record_value", "short", "message"))
     # Unlike counting the characters, asking for the last required one does not walk the whole value.
     is_short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
-    parsed = F.from_json(F.when(~short, value), f"{schemas.MESSAGE}, {_UNPARSED} STRING", _STRICT_JSON)
+    parsed = _parse(F.when(~short, value), schemas.MESSAGE)
     malformed = ~short & (message.isNull() | message[_UNPARSED].isNotNull())
     outcome = (
         F.when(short, "short")
@@ -75,3 +79,25 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
 def parse_posts(records: DataFrame) -> DataFrame:
     """The countable posts among raw records."""
     return accepted_posts(parse_records(records))
+
+
+def defect() -> Column:
+    """What is wrong with a malformed record: ``blank``, ``not_an_object``, ``broken_json``, or a field.
+
+    A wrongly typed field is found by parsing again with that field alone, which suits only few records.
+    """
+    value = F.col("record_value")
+    single_fields = {
+        "broken_json": "data STRING",
+        "data": "data STRUCT<id STRING>",
+        **{
+            f"data.{name}": f"data STRUCT<{name} {ddl}>"
+            for name, ddl in schemas.POST_FIELDS.items()
+            if ddl != "STRING"
+        },
+        "matching_rules": schemas.RULES,
+    }
+    case = F.when(~value.rlike(r"[^ \t\r\n]"), "blank").when(~value.rlike(r"\A[ \t\r\n]*\{"), "not_an_object")
+    for name, schema in single_fields.items():
+        case = case.when(_parse(value, schema)[_UNPARSED].isNotNull(), name)
+    return case

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.posts import popularity
 from feedtally.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_start, whole_millis
+from feedtally.operators.deliveries import countable_posts
 from feedtally.operators.rules import daily_totals
 from feedtally.plans.scratch import cached
-from feedtally.schemas import METRICS
+from feedtally.schemas import METRICS, POST_ARCHIVE
 from feedtally.sinks.store import INITIAL_LOAD, Mode, Step, Table, TableStore, distinct_periods
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
@@ -56,18 +57,19 @@ def _with_running_totals(last_batches: DataFrame, grand_totals: DataFrame) -> Da
     return last_batches.join(grand, "rule_id").select(*last_batches.columns, *running)
 
 
-def start_daily_totals(spark: SparkSession, config: StreamConfig, history: DataFrame) -> StreamingQuery:
-    """Load daily totals per rule from the posts in ``history``, once, and keep adding the stream's posts.
+def start_daily_totals(spark: SparkSession, config: StreamConfig, archive: str) -> StreamingQuery:
+    """Load daily totals per rule from the post archive at ``archive``, once, and keep adding the stream's.
 
     A changed row is written as the history's figures plus all of the stream's so far. Since it is never
     an increment, writing it again after a restart adds nothing twice.
     """
     store = TableStore(spark, config.output)
     if not store.commits():
+        history = countable_posts(spark.read.schema(POST_ARCHIVE).parquet(archive))
         load = store.begin(INITIAL_LOAD)
         load.write(DAILY_TOTALS, daily_totals(history))
         load.commit()
-    loaded = store.begin(INITIAL_LOAD + 1).earlier(DAILY_TOTALS).alias("loaded")
+    loaded = store.read(DAILY_TOTALS.name, after_step=INITIAL_LOAD).alias("loaded")
 
     def with_history(streamed: DataFrame) -> DataFrame:
         totals = [
