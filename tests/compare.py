@@ -34,10 +34,21 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names and types in the same order, and the same rows in any order."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Check for the same columns in the same order and the same rows in any order; returns their number."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    return actual.num_rows
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A frame's rows, or some of their columns, as tuples in a fixed order. Times are in UTC."""
+    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of :func:`run_sql` in the order of :func:`rows_of`."""
+    return _sorted_rows(run_sql(sql, data_dir))
