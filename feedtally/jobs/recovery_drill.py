@@ -36,13 +36,15 @@ def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, f
     Everything is written under ``folder``, which must be new. The returned tables and quarantine equal
     those of an unbroken run.
     """
-    records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(topic)
-    if len(records.inputFiles()) < _MICRO_BATCHES:
-        # A micro-batch is made of whole files.
+    reader = spark.read.schema(schemas.TOPIC_RECORDS)
+    files = len(reader.parquet(topic).inputFiles())
+    if files < _MICRO_BATCHES:
+        # A micro-batch is made of whole files, and should have one for each core.
+        pieces = _MICRO_BATCHES * spark.sparkContext.defaultParallelism
+        reader.parquet(topic).repartition(pieces, *schemas.TOPIC_ORDER).write.parquet(f"{folder}/topic")
         topic = f"{folder}/topic"
-        records.repartition(_MICRO_BATCHES).write.parquet(topic)
-        records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(topic)
-    files_per_micro_batch = max(len(records.inputFiles()) // _MICRO_BATCHES, 1)
+        files = len(reader.parquet(topic).inputFiles())
+    files_per_micro_batch = max(files // _MICRO_BATCHES, 1)
     config = StreamConfig(
         topic,
         f"{folder}/tables",

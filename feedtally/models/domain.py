@@ -5,7 +5,7 @@ votes that is learned by aggregation and applied by a join, so it need not fit o
 matrix of all cues by all domains would.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import terms
@@ -65,12 +65,17 @@ def _cues() -> Column:
 
 def _learn_votes(training: DataFrame) -> DataFrame:
     """A cue's vote for a domain is the square of the share of its posts that have the domain."""
-    uses = training.select(F.explode(_cues()).alias("cue"), "domains")
-    cue_sizes = materialize(uses.groupBy("cue").agg(F.count("*").alias("cue_posts")))
-    together = uses.select("cue", F.explode("domains").alias("domain")).groupBy("cue", "domain").count()
-    confidence = F.col("count") / (F.col("cue_posts") + _DOUBT)
+    # Every post is also counted under a null domain, which gives a cue's total in the same pass.
+    together = (
+        training.select(F.explode(_cues()).alias("cue"), "domains")
+        .select("cue", F.explode(F.array_append("domains", F.lit(None).cast("string"))).alias("domain"))
+        .groupBy("cue", "domain")
+        .count()
+    )
+    cue_posts = F.max("count").over(Window.partitionBy("cue"))
+    confidence = F.col("confidence")
     return materialize(
-        together.join(cue_sizes, "cue")
-        .where(confidence >= _MIN_CONFIDENCE)
+        together.withColumn("confidence", F.col("count") / (cue_posts + _DOUBT))
+        .where(F.col("domain").isNotNull() & (confidence >= _MIN_CONFIDENCE))
         .select("cue", "domain", F.floor(confidence * confidence * _FULL_VOTE).alias("vote"))
     )

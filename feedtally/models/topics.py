@@ -1,9 +1,13 @@
-"""Themes in the posts' words, by latent Dirichlet allocation."""
+"""Themes in the posts' words, by k-means with cosine distance on TF-IDF vectors.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+A post is too short to mix themes, so each gets exactly one. On such texts that separates themes better
+than latent Dirichlet allocation does, for one sparse dot product per post and theme.
+"""
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.terms import tokens
@@ -11,10 +15,9 @@ from feedtally.operators.terms import term_occurrences
 from feedtally.plans.ranking import top_rows
 from feedtally.plans.scratch import materialize
 
-_SCHEMA = "topic BIGINT, leading_words STRING, rule_id STRING, share DOUBLE"
+_SCHEMA = "topic BIGINT, leading_words STRING, rule_id STRING, posts BIGINT, share DOUBLE"
 _MIN_POSTS_PER_WORD = 2
-_ITERATIONS = 20
-_PASSES = 2
+_ITERATIONS = 15
 
 
 def word_topics(
@@ -25,35 +28,31 @@ def word_topics(
     vocabulary_size: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per ``topic`` and rule: the topic's ``leading_words`` and its ``share`` of the rule's posts.
+    """One row per ``topic`` and rule: the topic's ``leading_words``, its ``posts`` and their ``share``.
 
-    A rule's shares add up to 1. The model has ``topics`` times ``vocabulary_size`` numbers, whatever the
-    number of posts. Every post with a word of the vocabulary is scored.
+    The model has ``topics`` times ``vocabulary_size`` numbers, whatever the number of posts. Every post with
+    a telling word of the vocabulary is learned from and gets a topic, and a rule's shares add up to 1.
     """
+    spark = posts.sparkSession
     worded = posts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     vocabulary = _vocabulary(worded, stop_words, vocabulary_size)
-    if not vocabulary:
-        return posts.sparkSession.createDataFrame([], _SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    texts = worded.select("rule_id", tokens().alias("tokens"))
-    documents = materialize(counter.transform(texts).drop("tokens"))
-    learner = LDA(k=topics, maxIter=_ITERATIONS, subsamplingRate=_PASSES / _ITERATIONS, learningOffset=2, seed=seed)
-    # Every task sends a whole model update, so there is one task per core rather than per input block.
-    model = learner.fit(documents.coalesce(posts.sparkSession.sparkContext.defaultParallelism))
+    if not vocabulary or (documents := _documents(worded, vocabulary)).isEmpty():
+        return spark.createDataFrame([], _SCHEMA)
 
-    described = sorted(model.describeTopics(leading_words).collect())
-    labels = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-    weights = (
-        model.transform(documents)
-        .select("rule_id", F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight"))
-        .where(F.col("weight") > 0)
-    )
-    return weights.groupBy("index", "rule_id").agg(F.avg("weight").alias("share")).select(
-        (F.col("index") + 1).cast("bigint").alias("topic"),
-        F.get(F.lit(labels), "index").alias("leading_words"),
+    clustering = KMeans(k=topics, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed)
+    # Every task sends a dense vector per topic, so there is one task per core rather than per input block.
+    model = clustering.fit(documents.coalesce(spark.sparkContext.defaultParallelism))
+    labels = [
+        " ".join(vocabulary[index] for index in np.argsort(-centre)[:leading_words] if centre[index] > 0)
+        for centre in model.clusterCenters()
+    ]
+    counts = model.transform(documents).groupBy("prediction", "rule_id").agg(F.count("*").alias("posts"))
+    return counts.select(
+        (F.col("prediction") + 1).cast("bigint").alias("topic"),
+        F.get(F.lit(labels), "prediction").alias("leading_words"),
         "rule_id",
-        "share",
+        "posts",
+        (F.col("posts") / F.sum("posts").over(Window.partitionBy("rule_id"))).alias("share"),
     )
 
 
@@ -64,3 +63,11 @@ def _vocabulary(posts: DataFrame, stop_words: DataFrame, size: int) -> list[str]
         stop_words, F.col("name") == F.col("word"), "left_anti"
     )
     return [row.name for row in top_rows(usable, [], [F.desc("count"), "name"], size).collect()]
+
+
+def _documents(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``rule_id`` and TF-IDF ``features`` of the posts whose vector has a direction."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
+    counted = materialize(counter.transform(posts.select("rule_id", tokens().alias("tokens"))).drop("tokens"))
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    return weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0).drop("counts")

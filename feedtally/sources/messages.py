@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtally import schemas
 from feedtally.functions.posts import first_rule_id
-from feedtally.functions.times import feed_timestamp
-from feedtally.operators.deliveries import countable_posts
+from feedtally.functions.times import batch_start, feed_timestamp
 
 # The length of '{"data":{}}'. Anything shorter is a keep-alive line or noise.
 MIN_MESSAGE_LENGTH = 11
@@ -43,11 +42,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     is_short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
     parsed = _parse(F.when(~short, value), schemas.MESSAGE)
     malformed = ~short & (message.isNull() | message[_UNPARSED].isNotNull())
+    rule_id = first_rule_id("message.matching_rules")
     outcome = (
         F.when(short, "short")
         .when(malformed, "malformed")
         .when(message["data"].isNull(), "no_data")
-        .when(first_rule_id("message.matching_rules").isNull(), "no_rule")
+        .when(rule_id.isNull(), "no_rule")
         .otherwise("post")
     )
     return (
@@ -62,13 +62,15 @@ def parse_records(records: DataFrame) -> DataFrame:
             feed_timestamp(F.col("message.data.created_at")).alias("created_at"),
             *(f"message.data.{field}" for field in schemas.POST_FIELDS),
             "message.matching_rules",
+            rule_id.alias("rule_id"),
+            batch_start().alias("batch_start"),
         )
     )
 
 
 def accepted_posts(parsed: DataFrame) -> DataFrame:
     """The countable posts among parsed records, with the columns of archived posts."""
-    return countable_posts(parsed.where(F.col("outcome") == "post").drop("outcome", "record_value"))
+    return parsed.where(F.col("outcome") == "post").drop("outcome", "record_value")
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from feedtally.plans.spread import leaves_cores_idle, over_all_cores
 KAFKA_PREFIX = "kafka://"
 
 # A replay is cut into micro-batches that the cluster can cache, so a failure loses little work.
-_REPLAY_BYTES_PER_CORE = 512 * 2**20
+_REPLAY_BYTES_PER_CORE = 256 * 2**20
 
 
 def kafka_options(source: str, overrides: Mapping[str, str]) -> dict[str, str]:

@@ -29,7 +29,8 @@ QUARANTINE = Table("quarantine")
 # Gets each table's complete rows for the batches that were just written, and the starts of those batches.
 Subscriber = Callable[[Mapping[str, DataFrame], Sequence[int]], None]
 
-_UNUSED_FIELDS = ("created_at", "author_id")
+# No result table needs these, so they are not cached.
+_UNUSED_FIELDS = ("created_at", "author_id", "matching_rules")
 
 
 def start_result_tables(

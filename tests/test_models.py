@@ -149,7 +149,8 @@ def test_topics_recover_planted_themes_and_the_rules_that_have_them(spark, archi
         for _ in range(200)
     ]
     stop_words = spark.createDataFrame([("the", "en")], schemas.STOP_WORDS)
-    rows = rows_of(word_topics(archived(*posts, post(lang="en", text="the")), stop_words, 5, leading_words=8))
+    found = word_topics(archived(*posts, post(lang="en", text="the")), stop_words, 5, leading_words=8)
+    rows = rows_of(found.drop("posts"))
     assert {rule for _, _, rule, _ in rows} == set(themes)
     for rule, words in themes.items():
         shares = [(share, leading) for _, leading, rule_id, share in rows if rule_id == rule]
