@@ -62,4 +62,4 @@ def mentions(text: Column | str = "text") -> Column:
 
 def slogan(text: Column | str = "text") -> Column:
     """A text without its case and spacing, so that pasted copies compare equal."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))

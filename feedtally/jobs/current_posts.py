@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.posts import popularity
 from feedtally.operators.deliveries import identified_posts
-from feedtally.plans.joins import broadcast_if_small
+from feedtally.plans.joins import narrowed
 from feedtally.plans.scratch import materialize
 from feedtally.sinks.store import Mode, Table, TableStore
 
@@ -69,8 +69,7 @@ def _changes(table: DataFrame, incoming: DataFrame) -> DataFrame:
         "first_arrived_at": F.least("first_arrived_at", "old.first_arrived_at"),
         "origins": F.col("origins").bitwiseOR(F.coalesce("old.origins", F.lit(0))),
     }
-    # While the incoming ids fit a broadcast, the table is only scanned and not shuffled.
-    affected = table.join(broadcast_if_small(incoming.select("tweet_id")), "tweet_id", "left_semi")
+    affected = narrowed(table, incoming.select("tweet_id"))
     return (
         incoming.join(affected.select("tweet_id", F.struct(*merged).alias("old")), "tweet_id", "left")
         .withColumns(merged)

@@ -7,7 +7,7 @@ from feedtally.functions.posts import is_reaction, reaction_counts, reaction_typ
 from feedtally.functions.times import MICROS_PER_SECOND, period_start
 from feedtally.operators.deliveries import identified_posts, latest_deliveries
 from feedtally.plans.graphs import trace_roots
-from feedtally.plans.joins import lookup, with_group_size
+from feedtally.plans.joins import lookup, narrowed, with_group_size
 from feedtally.plans.scratch import materialize
 
 EARLY_SECONDS = 600
@@ -45,6 +45,8 @@ def sightings(posts: DataFrame, within_seconds: int = EARLY_SECONDS) -> DataFram
 
 def early_reactions(reacting: DataFrame, targets: DataFrame, within_seconds: int = EARLY_SECONDS) -> DataFrame:
     """The reactions that arrived 0 to ``within_seconds`` after their target, from two sets of sightings."""
+    reactions = reacting.where(F.col("target_id").isNotNull())
+    targets = narrowed(targets, reactions.select(F.col("target_id").alias("tweet_id")))
     # A target is open to reactions from its first arrival in a slot, until some time into the next slot.
     same_slot = F.struct("slot", F.col("first_seen").alias("opens"), F.lit(None).alias("closes"))
     next_slot = F.struct(
@@ -58,7 +60,7 @@ def early_reactions(reacting: DataFrame, targets: DataFrame, within_seconds: int
         .agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
     )
     return (
-        lookup(reacting.where(F.col("target_id").isNotNull()), openings, ["target_id", "slot"])
+        lookup(reactions, openings, ["target_id", "slot"])
         .where((F.col("last_seen") >= F.col("opens")) | (F.col("first_seen") <= F.col("closes")))
         .select("target_id", "tweet_id", "reaction")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.posts import first_rule_id
 from feedtally.functions.times import batch_start
-from feedtally.plans.joins import fits_broadcast
+from feedtally.plans.joins import narrowed
 from feedtally.plans.ranking import top_rows
 
 BY_BATCH = ("batch_start",)
@@ -37,10 +37,7 @@ def latest_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
 def with_delivered(chosen: DataFrame, posts: DataFrame, *columns: Column | str) -> DataFrame:
     """Add wide ``columns`` of archived posts to a stored frame with one row per ``delivery_id``.
 
-    While the chosen ids fit a broadcast, only their rows are shuffled. Rows that were loaded many times
-    collapse before the shuffle either way.
+    A row that was loaded many times collapses before the shuffle.
     """
-    ids = chosen.select("delivery_id")
-    if fits_broadcast(ids):
-        posts = posts.join(F.broadcast(ids), "delivery_id", "left_semi")
-    return chosen.join(posts.select("delivery_id", *columns).dropDuplicates(["delivery_id"]), "delivery_id")
+    delivered = narrowed(posts, chosen.select("delivery_id")).select("delivery_id", *columns)
+    return chosen.join(delivered.dropDuplicates(["delivery_id"]), "delivery_id")

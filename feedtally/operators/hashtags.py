@@ -35,7 +35,8 @@ def trending(posts: DataFrame, limit: int = 10) -> DataFrame:
 
 def pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Hashtags that are used together, and their ``lift``: how many times more often than by chance."""
-    lift = F.col("posts") / F.col("posts_a") / F.col("posts_b") * F.col("all_posts")
+    both, a, b = (F.col(name).cast("double") for name in ("posts", "posts_a", "posts_b"))
+    lift = both * F.col("all_posts") / (a * b)
     return pair_counts(posts, hashtags(), min_posts).select(
         F.col("item_a").alias("name_a"), F.col("item_b").alias("name_b"), "posts", lift.alias("lift")
     )

@@ -14,7 +14,7 @@ from feedtally.plans.scratch import cached, materialize
 # Session settings, and their defaults.
 BROADCAST_BYTES = "spark.feedtally.broadcastBytes"
 ROWS_PER_SHARD = "spark.feedtally.rowsPerShard"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 200_000}
+_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 50_000}
 
 _SHARD = "_shard"
 
@@ -41,6 +41,14 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a join that follows the ``rows`` that match none of the stored ``keys``, if those fit a broadcast.
+
+    Otherwise all rows stay: filtering them would take the very shuffle that it is meant to avoid.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 class _HotKeys:
     """The keys of ``facts`` with too many rows for one task, and the number of shards that each needs.
 

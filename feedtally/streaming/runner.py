@@ -11,12 +11,16 @@ from feedtally.filesystem import FileSystem
 from feedtally.sinks.store import INITIAL_LOAD, Step, Table, TableStore
 from feedtally.sources.topic import stream_topic
 
-# Keyed state lives on the executors' disks rather than their heaps, and only its changes are checkpointed.
-_STATE_ON_DISK = {
+_QUERY_SETTINGS = {
+    # Keyed state lives on the executors' disks rather than their heaps, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch is cached for moments, and is mostly text and lists that would hardly shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The cached aggregate of a small micro-batch then has few partitions, and gives few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -65,7 +69,8 @@ def start_steps(
     def on_micro_batch(rows: DataFrame, number: int) -> None:
         write_step(rows, store.begin(INITIAL_LOAD + 1 + number))
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(on_micro_batch), config)
+    with _session_defaults(spark, _QUERY_SETTINGS):
+        return start(stream.writeStream.outputMode("update").foreachBatch(on_micro_batch), config)
 
 
 def start_upserts(
@@ -83,8 +88,7 @@ def start_upserts(
         step.write(table, finish(changed))
         step.commit()
 
-    with _session_defaults(aggregate.sparkSession, _STATE_ON_DISK):
-        return start_steps(aggregate, config, write_step)
+    return start_steps(aggregate, config, write_step)
 
 
 def plus_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

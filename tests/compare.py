@@ -34,14 +34,17 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
-    """Check for the same columns in the same order and the same rows in any order; returns their number."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same column names and types in the same order, and the same rows in any order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    return actual.num_rows
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    """:func:`assert_same_table` for a frame and the SQL that states it."""
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

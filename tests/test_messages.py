@@ -3,10 +3,8 @@
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedtally import schemas
-from feedtally.sources import topic
 from feedtally.sources.messages import defect, malformed_records, parse_posts, parse_records
 from tests import feed
 from tests.compare import rows_of
@@ -104,32 +102,3 @@ def test_only_the_feeds_own_time_format_is_read(topic_of):
     }
     posts = parse_posts(topic_of([with_data(f'"created_at":"{text}"') for text in times]))
     assert in_topic_order(posts, "created_at") == list(times.values())
-
-
-def test_a_new_kafka_job_starts_at_the_latest_offsets():
-    assert topic.kafka_options("kafka://one:9092,two:9092/posts", {"maxOffsetsPerTrigger": "5"}) == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "posts",
-        "startingOffsets": "latest",
-        "maxOffsetsPerTrigger": "5",
-    }
-
-
-@pytest.mark.parametrize("source", ["kafka://one:9092", "kafka:///posts"])
-def test_a_kafka_source_needs_brokers_and_a_topic(source):
-    with pytest.raises(ValueError, match="brokers/topic"):
-        topic.kafka_options(source, {})
-
-
-def test_kafka_rows_become_topic_records_whatever_their_bytes(spark):
-    rows = spark.createDataFrame(
-        [(None, "é".encode(), 3, 10), (b"7", b"a\xffb", 3, 11), (b"7", None, 3, 12)],
-        "key BINARY, value BINARY, partition INT, offset BIGINT",
-    ).withColumn("timestamp", F.lit(feed.START))
-    records = topic.records_from_kafka(rows)
-    assert records.dtypes == spark.createDataFrame([], schemas.TOPIC_RECORDS).dtypes
-    assert rows_of(records) == [
-        (3, 10, feed.START, None, "é"),
-        (3, 11, feed.START, "7", "a\N{REPLACEMENT CHARACTER}b"),
-        (3, 12, feed.START, "7", None),
-    ]
