@@ -1,7 +1,10 @@
 """Housekeeping for the output of a long-running stream, which gains a few small files with every step."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from feedtally.sinks.commits import Commit, current
-from feedtally.sinks.store import INITIAL_LOAD, Contents, Step, TableStore, distinct_periods
+from feedtally.sinks.store import INITIAL_LOAD, Contents, Step, Table, TableStore, distinct_periods
 
 
 def compact(store: TableStore) -> None:
@@ -10,18 +13,24 @@ def compact(store: TableStore) -> None:
     It may run beside the writing job. The initial load is left as it is, and so is the newest step, which
     that job may yet do again.
     """
-    commits = [c for c in store.commits()[:-1] if INITIAL_LOAD < c.first_step == c.last_step]
+    known = store.commits()
+    commits = [commit for commit in known[:-1] if INITIAL_LOAD < commit.first_step == commit.last_step]
     if len(commits) < 2:
         return
     contents = Contents(store, commits)
-    merged = Step(store, Commit.new(commits[0].first_step, commits[-1].last_step))
+    merged = Step(store, Commit.new(commits[0].first_step, commits[-1].last_step), known)
     for name, table in contents.tables.items():
-        rows = contents.read(name)
-        # Sorted by time, the larger files can still be skipped by their statistics.
-        merged.write(table, rows.sort(table.period) if table.period in rows.columns else rows.hint("rebalance"))
+        merged.write(table, _in_large_files(contents.read(name), table))
     merged.commit(distinct_periods(store.markers.latest_per_period(commits), "period"))
 
 
+def _in_large_files(rows: DataFrame, table: Table) -> DataFrame:
+    """In order of time, so that readers can skip files by their statistics. The hash splits a crowded period."""
+    if table.period is None:
+        return rows.hint("rebalance")
+    return rows.sort(F.expr(table.period), F.xxhash64(*rows.columns))
+
+
 def obsolete_paths(store: TableStore) -> list[str]:
     """The folders and markers of attempts that were done again or compacted.
 

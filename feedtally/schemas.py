@@ -25,7 +25,7 @@ _DELIVERY = f"tweet_id STRING, created_at TIMESTAMP, {_POST}, {RULES}"
 
 TOPIC_RECORDS = f"{_RECORD}, record_key STRING, record_value STRING"
 QUARANTINE = f"{_RECORD}, record_value STRING"
-INGESTED_POSTS = f"{_RECORD}, {_DELIVERY}, rule_id STRING, batch_start BIGINT"
+INGESTED_POSTS = f"{_RECORD}, delivery_id BIGINT, {_DELIVERY}, rule_id STRING, batch_start BIGINT"
 POST_ARCHIVE = f"delivery_id BIGINT, arrived_at TIMESTAMP, {_DELIVERY}"
 STREAM_RULES = "rule_id STRING, rule_text STRING, rule_tag STRING"
 STOP_WORDS = "word STRING, lang STRING"

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond this many groups, a task sorts its rows instead of keeping a sketch per group in memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A top-k list up to this length is cut before the shuffle, so that a crowded group costs no more.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Recording where in Python each column was made slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of the main job uses more generated classes than the default cache holds.

@@ -72,7 +72,7 @@ class TableStore:
             step = latest + 1 if commits else INITIAL_LOAD
         if step not in (latest, latest + 1):
             raise ValueError(f"{self.root} is at step {latest}, so step {step} belongs to another output")
-        return Step(self, Commit.new(step, step), [commit for commit in commits if commit.last_step < step])
+        return Step(self, Commit.new(step, step), commits)
 
     def read(self, name: str, after_step: int | None = None) -> DataFrame:
         """A table's current rows, or those that it had after a step that has not been compacted."""
@@ -154,10 +154,11 @@ class Contents:
 class Step:
     """One attempt at a step. It sees earlier steps only, and nobody sees it before :meth:`commit`."""
 
-    def __init__(self, store: TableStore, commit: Commit, earlier: Sequence[Commit] = ()):
+    def __init__(self, store: TableStore, commit: Commit, known: Sequence[Commit]):
         self._store = store
         self._commit = commit
-        self._earlier = earlier
+        self._known = known
+        self._earlier = [other for other in known if other.last_step < commit.first_step]
         self._written: dict[str, dict] = {}
 
     def earlier(self, table: Table) -> DataFrame | None:
@@ -189,6 +190,9 @@ class Step:
         """Make everything written visible at once. ``periods`` are those that the step wrote or replaces."""
         if self._earlier and set(self._store.markers.tables(self._earlier[-1])) != set(self._written):
             raise ValueError(f"{self._store.root} holds other tables than {sorted(self._written)}")
+        newcomers = set(self._store.commits()).difference(self._known)
+        if any(other.last_step == self._commit.last_step for other in newcomers):
+            raise RuntimeError(f"another job has written to {self._store.root} meanwhile; run this one again")
         self._store.markers.create(self._commit, sorted(periods), self._written)
 
     def _read(self, table: Table, commits: Sequence[Commit], when: PeriodFilter | None) -> DataFrame | None:

@@ -17,6 +17,9 @@ MIN_MESSAGE_LENGTH = 11
 # What can become of a record; the first that applies holds.
 OUTCOMES = ("short", "malformed", "no_data", "no_rule", "post")
 
+# A record's delivery id packs its position: up to 32,768 partitions of 2^48 records each.
+_OFFSET_BITS = 48
+
 _RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at")
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {
@@ -31,6 +34,10 @@ def _parse(value: Column, schema: str) -> Column:
     return F.from_json(value, f"{schema}, {_UNPARSED} STRING", _STRICT_JSON)
 
 
+def _delivery_id() -> Column:
+    return F.shiftleft("partition_id", _OFFSET_BITS).bitwiseXOR(F.col("record_offset"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """One row per record with its ``outcome`` and its message's fields, named as in the archive.
 
@@ -58,6 +65,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             *_RECORD_COLUMNS,
             outcome.alias("outcome"),
             F.when(malformed, value).alias("record_value"),
+            _delivery_id().alias("delivery_id"),
             F.col("message.data.id").alias("tweet_id"),
             feed_timestamp(F.col("message.data.created_at")).alias("created_at"),
             *(f"message.data.{field}" for field in schemas.POST_FIELDS),

@@ -13,7 +13,7 @@ from feedtally.streaming.runner import StreamConfig, start
 
 
 def start_post_ingest(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
-    """Write every countable post, with all fields of its message."""
+    """Write every countable post, with all fields of its message. The table serves as a post archive."""
     return _append_by_day(parse_posts(config.records(spark)), config)
 
 

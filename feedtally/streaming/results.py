@@ -30,7 +30,7 @@ QUARANTINE = Table("quarantine")
 Subscriber = Callable[[Mapping[str, DataFrame], Sequence[int]], None]
 
 # No result table needs these, so they are not cached.
-_UNUSED_FIELDS = ("created_at", "author_id", "matching_rules")
+_UNUSED_FIELDS = ("delivery_id", "created_at", "author_id", "matching_rules")
 
 
 def start_result_tables(

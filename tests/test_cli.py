@@ -4,7 +4,7 @@ import pytest
 
 from feedtally.cli import main
 from feedtally.queries import ingest, live, terms
-from feedtally.queries.catalog import QUERIES
+from feedtally.queries.catalog import QUERIES, sql_of
 from feedtally.sinks.embedded import embedded_database
 from feedtally.sinks.store import TableStore
 from feedtally.sources.tables import table_path
@@ -58,6 +58,16 @@ def test_follow_with_history(awkward_dir, run, export):
     assert_matches_sql(export("new_hashtags"), live.STREAM_NEW_HASHTAGS_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("query", ["top_posts_per_rule", "trending_hashtags"])
+def test_followed_posts_serve_as_an_archive(spark, config, run, tmp_path, query):
+    deliveries = [post("a", 0, counts=[9]), post("a", 0, counts=[2]), post("b", 86_400, counts=[1], tags=["sun"])]
+    feed.add_file(config.source, feed.records(*deliveries, partition=3))
+    run("follow posts --source {tmp}/topic --output {tmp}/post_archive.parquet --checkpoint {tmp}/done --once")
+    (tmp_path / "loaded").mkdir()
+    loaded = feed.write_tables(tmp_path / "loaded", archive=feed.archive_rows(deliveries))
+    assert_matches_sql(QUERIES[query](spark, str(tmp_path)), sql_of(query), loaded)
+
+
 def test_backfill_one_day(spark, run, tmp_path):
     run(
         "backfill --archive {post_archive} --stop-words {stop_words} --output {tmp}/output "

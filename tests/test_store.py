@@ -85,6 +85,22 @@ def test_a_step_opens_only_the_commits_that_concern_its_periods(store):
     assert step.earlier_in(LOG, [0, 5]) is None
 
 
+def test_of_two_runs_at_once_the_slower_fails_instead_of_hiding_the_other(store):
+    slower, faster = (write(store, LOG, [(1, name, 1)]) for name in ("slower", "faster"))
+    faster.commit([1])
+    with pytest.raises(RuntimeError, match="another job"):
+        slower.commit([1])
+    assert rows_of(store.read("log"), "name") == [("faster",)]
+
+
+def test_a_compaction_does_not_disturb_a_step_in_progress(store):
+    write_steps(store, LOG)
+    step = write(store, LOG, [(5, "a", 5)])
+    compact(store)
+    step.commit([5])
+    assert rows_of(store.read("log")) == [*RESULTS[Mode.APPEND], (5, "a", 5)]
+
+
 def test_a_store_belongs_to_one_job(store):
     with pytest.raises(LookupError, match="nothing has been written"):
         store.read("log")
