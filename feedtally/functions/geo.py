@@ -24,6 +24,11 @@ def has_point() -> Column:
     return longitude().isNotNull() & latitude().isNotNull()
 
 
+def on_globe(lat: Column, long: Column) -> Column:
+    """Whether both coordinates are in range."""
+    return (F.abs(lat) <= MAX_LAT) & (F.abs(long) <= MAX_LONG)
+
+
 def has_point_on_globe() -> Column:
     """Whether a post has both coordinates and they are in range. Never null."""
-    return has_point() & (F.abs(longitude()) <= MAX_LONG) & (F.abs(latitude()) <= MAX_LAT)
+    return has_point() & on_globe(latitude(), longitude())

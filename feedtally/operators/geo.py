@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.geo import MAX_LAT, MAX_LONG, has_point, has_point_on_globe, latitude, longitude
+from feedtally.functions.geo import MAX_LAT, MAX_LONG, has_point, has_point_on_globe, latitude, longitude, on_globe
 from feedtally.operators.deliveries import BY_BATCH
 from feedtally.plans.joins import lookup
 from feedtally.plans.ranking import top_rows
@@ -15,6 +15,8 @@ from feedtally.schemas import TOPIC_ORDER
 
 POINTS_PER_BATCH = 100
 
+_SIDES = ("west", "south", "east", "north")
+
 # A box is indexed on the finest grid (cell sides in degrees) on which it is at most eight cells long.
 _INDEX_GRIDS = (0.125, 1.0, 8.0, 64.0)
 _MAX_CELLS_PER_SIDE = 8
@@ -61,6 +63,36 @@ def grid_counts(posts: DataFrame, zoom_levels: Sequence[int] = (1, 4, 16)) -> Da
     )
 
 
+def point_quality(posts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each rule's ``points`` per ``verdict``, from comparing a point with the box of the place that it names.
+
+    The first that applies holds: ``zero`` for (0, 0), ``in_place``, ``swapped`` if it would be in its place
+    with latitude and longitude exchanged, ``off_globe``, ``outside_place``, and ``unchecked`` without a box.
+    """
+    lat, long = F.col("lat"), F.col("long")
+    west, south, east, north = map(F.col, _SIDES)
+
+    def in_box(y: Column, x: Column) -> Column:
+        across_meridian = (x >= west) | (x <= east)
+        return y.between(south, north) & F.when(west > east, across_meridian).otherwise(x.between(west, east))
+
+    verdict = (
+        F.when((lat == 0) & (long == 0), "zero")
+        .when(in_box(lat, long), "in_place")
+        .when(in_box(long, lat), "swapped")
+        .when(~on_globe(lat, long), "off_globe")
+        .when(west.isNotNull(), "outside_place")
+        .otherwise("unchecked")
+    )
+    counts = points(posts, ["geo.place_id"]).groupBy("rule_id", "place_id", "lat", "long").count()
+    boxes = places.select("place_id", *_SIDES).dropna()
+    return (
+        lookup(counts, boxes, ["place_id"], "left")
+        .groupBy("rule_id", verdict.alias("verdict"))
+        .agg(F.sum("count").alias("points"))
+    )
+
+
 def place_counts(posts: DataFrame, places: DataFrame) -> DataFrame:
     """For every place, the posts whose point lies in its box and the posts without a point that name it.
 
@@ -94,7 +126,7 @@ def place_counts(posts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _box_cells(places: DataFrame) -> DataFrame:
     """One row per box and grid cell that it touches. A box across the 180th meridian becomes two."""
-    west, south, east, north = map(F.col, ("west", "south", "east", "north"))
+    west, south, east, north = map(F.col, _SIDES)
 
     def span(start: Column, end: Column) -> Column:
         return F.struct(start.alias("west"), end.alias("east"))
@@ -104,7 +136,7 @@ def _box_cells(places: DataFrame) -> DataFrame:
 
     halves = F.array(span(west, F.lit(math.inf)), span(F.lit(-math.inf), east))
     spans = F.when(west > east, halves).otherwise(F.array(span(west, east)))
-    on_globe = {
+    clipped = {
         "west": F.greatest(west, F.lit(-MAX_LONG)),
         "south": F.greatest(south, F.lit(-MAX_LAT)),
         "east": F.least(east, F.lit(MAX_LONG)),
@@ -113,9 +145,9 @@ def _box_cells(places: DataFrame) -> DataFrame:
     side = F.greatest(east - west, north - south)
     grid = F.coalesce(*(F.when(side <= cell * _MAX_CELLS_PER_SIDE, cell) for cell in _INDEX_GRIDS))
     return (
-        places.dropna(subset=list(on_globe))
+        places.dropna(subset=_SIDES)
         .select("place_id", south, north, F.inline(spans))
-        .withColumns(on_globe)
+        .withColumns(clipped)
         .where((west <= east) & (south <= north))
         .withColumn("grid", grid)
         .withColumn("cell_y", cells(south, north))

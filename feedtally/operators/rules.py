@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.posts import all_rule_ids, first_rule_id, metric, popularity
+from feedtally.functions.terms import hashtags, tokens
 from feedtally.functions.times import DAY, FIRST_MONDAY, HOUR, WEEK, floor_to, period_start, utc_day
 from feedtally.operators.categories import COUNTER_GROUPS
+from feedtally.plans.joins import lookup
 from feedtally.plans.pairs import pair_counts
 from feedtally.plans.scratch import materialize
 from feedtally.schemas import METRICS
 
 _LEVELS = {"hour": HOUR, "day": DAY, "week": WEEK}
 
+# A word or hashtag that stands alone between spaces or brackets.
+_KEYWORD = r"(?<![^ (])#?[\p{L}\p{M}\p{N}_]++(?![^ )])"
+
 
 def daily_totals(posts: DataFrame) -> DataFrame:
     """Posts and engagement per UTC day and rule."""
@@ -92,6 +97,27 @@ def overlap(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def keyword_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each keyword of each rule, the rule's ``posts`` that hold it and the ``sole_posts`` with no other.
+
+    Keywords are the plain words and hashtags of a rule's text, whatever their case. Exclusions and operators,
+    such as ``-spam`` and ``lang:en``, are not looked for.
+    """
+    keywords = F.array_distinct(F.regexp_extract_all(F.lower("rule_text"), F.lit(_KEYWORD), 0))
+    wanted = rules.select("rule_id", F.array_remove(keywords, "or").alias("keywords"))
+    tags = F.transform(hashtags(), lambda tag: F.concat(F.lit("#"), tag))
+    terms = F.concat(F.coalesce(tokens(), F.array()), F.coalesce(tags, F.array()))
+    hits = (
+        lookup(posts.select("delivery_id", "rule_id", "text", "entities"), wanted, ["rule_id"])
+        .select("rule_id", F.array_intersect(terms, "keywords").alias("found"))
+        .select("rule_id", (F.size("found") == 1).alias("sole"), F.explode_outer("found").alias("keyword"))
+        .groupBy("rule_id", "keyword")
+        .agg(F.count("*").alias("posts"), F.count_if("sole").alias("sole_posts"))
+    )
+    listed = wanted.select("rule_id", F.explode("keywords").alias("keyword"))
+    return listed.join(hits, ["rule_id", "keyword"], "left").fillna(0)
+
+
 def volume_spikes(posts: DataFrame, hours: int = 24, deviations: int = 3, min_posts: int = 5) -> DataFrame:
     """Hours in which a rule's posts exceed the mean of its ``hours`` before by some standard deviations.
 

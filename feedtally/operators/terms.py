@@ -124,10 +124,12 @@ def distinctive_words(word_counts: DataFrame, limit: int = 20) -> DataFrame:
 
 def domain_top_annotations(posts: DataFrame, limit: int = 10) -> DataFrame:
     """For each topic domain, the named things that most of its posts mention."""
+    # A plain explode would add a filter on each list, for which Spark computes the list twice more.
     counts = (
         posts.select(terms.domains().alias("domains"), F.array_distinct(terms.annotations()).alias("named"))
-        .select(F.explode("domains").alias("domain"), "named")
-        .select("domain", F.explode("named").alias("annotation"))
+        .select(F.explode_outer("domains").alias("domain"), "named")
+        .select("domain", F.explode_outer("named").alias("annotation"))
+        .where(F.col("domain").isNotNull() & F.col("annotation").isNotNull())
         .groupBy("domain", "annotation")
         .agg(F.count("*").alias("posts"))
     )

@@ -98,13 +98,12 @@ posts AS (
     SELECT * FROM archived WHERE rule_id IS NOT NULL AND tweet_id <> ''
     QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at DESC, delivery_id DESC) = 1)"""
 
+TOKENS = """list_distinct([
+    rtrim(rtrim(rtrim(rtrim(lower(token), '.'), ','), ';'), ':') FOR token IN string_split(text, ' ')])"""
+
 # `terms`: each of `posts` once per term, with its `kind` and `name`.
-TERMS = """
-tokens AS (
-    SELECT *, 'word' AS kind, unnest(list_distinct([
-        rtrim(rtrim(rtrim(rtrim(lower(token), '.'), ','), ';'), ':') FOR token IN string_split(text, ' ')
-    ])) AS name
-    FROM posts WHERE lang IS NOT NULL),
+TERMS = f"""
+tokens AS (SELECT *, 'word' AS kind, unnest({TOKENS}) AS name FROM posts WHERE lang IS NOT NULL),
 terms AS (
     SELECT * FROM tokens
     WHERE name <> 'rt' AND length(name) >= 2 AND name[1] NOT IN ('@', '&') AND NOT EXISTS (

@@ -8,6 +8,9 @@ from feedtally.queries.common_sql import ARCHIVE_POSTS, ON_GLOBE
 from feedtally.schemas import ARCHIVE_ORDER
 from feedtally.sources.tables import archived_posts, places, topic_posts
 
+_IN_BOX = """{y} BETWEEN south AND north AND CASE WHEN west <= east THEN {x} BETWEEN west AND east
+    WHEN west > east THEN {x} >= west OR {x} <= east END"""
+
 
 def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exact location in the archive with its rule, without a cap."""
@@ -47,13 +50,27 @@ def place_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PLACE_POST_COUNTS_SQL = f"""WITH {ARCHIVE_POSTS}
 SELECT place_id, full_name, place_type,
-    (SELECT count(*) FROM posts WHERE {ON_GLOBE} AND lat BETWEEN south AND north AND CASE
-        WHEN west <= east THEN long BETWEEN west AND east
-        WHEN west > east THEN long >= west OR long <= east END) AS inside_posts,
+    (SELECT count(*) FROM posts WHERE {ON_GLOBE} AND {_IN_BOX.format(y="lat", x="long")}) AS inside_posts,
     (SELECT count(*) FROM posts WHERE NOT {ON_GLOBE} AND geo.place_id = places.place_id) AS named_posts
 FROM places"""
 
 
+def geo_point_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each rule's locations, which the map takes as sent, are swapped, zero or out of place."""
+    return geo.point_quality(archived_posts(spark, data_dir), places(spark, data_dir))
+
+
+GEO_POINT_QUALITY_SQL = f"""WITH {ARCHIVE_POSTS}
+SELECT rule_id, CASE WHEN lat = 0 AND long = 0 THEN 'zero'
+        WHEN {_IN_BOX.format(y="lat", x="long")} THEN 'in_place'
+        WHEN {_IN_BOX.format(y="long", x="lat")} THEN 'swapped'
+        WHEN NOT {ON_GLOBE} THEN 'off_globe'
+        WHEN west + south + east + north IS NOT NULL THEN 'outside_place' ELSE 'unchecked' END AS verdict,
+    count(*) AS points
+FROM posts LEFT JOIN places ON geo.place_id = places.place_id
+WHERE lat IS NOT NULL AND long IS NOT NULL GROUP BY ALL"""
+
+
 def geo_sample_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of 100 locations per batch of the topic, in place of the first 100."""
     return geo.sample_points(topic_posts(spark, data_dir))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import rules
-from feedtally.queries.common_sql import ARCHIVE_POSTS, ARCHIVED
-from feedtally.sources.tables import archived_posts, post_archive, stream_rules
+from feedtally.queries.common_sql import ARCHIVE_POSTS, ARCHIVED, TOKENS
+from feedtally.sources.tables import archived_posts, archived_texts, post_archive, stream_rules
 
 _MATCHES = f"""{ARCHIVED},
 matches AS (
@@ -64,6 +64,24 @@ SELECT a.rule AS rule_a, b.rule AS rule_b, count(*) AS shared_posts,
 FROM sized a JOIN sized b ON a.post = b.post AND a.rule < b.rule GROUP BY ALL"""
 
 
+def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords of each rule bring in its posts, and which could go without losing any."""
+    return rules.keyword_hits(archived_texts(spark, data_dir), stream_rules(spark, data_dir))
+
+
+RULE_KEYWORD_HITS_SQL = rf"""WITH {ARCHIVE_POSTS},
+wanted AS (
+    SELECT rule_id, list_distinct([part FOR part IN regexp_split_to_array(lower(rule_text), '[ ()]')
+        IF part <> 'or' AND regexp_full_match(part, '#?[\pL\pM\pN_]+')]) AS keywords
+    FROM stream_rules),
+hits AS (
+    SELECT rule_id, list_intersect(list_concat({TOKENS}, ['#' || tag FOR tag IN hashtags]), keywords) AS found
+    FROM posts JOIN wanted USING (rule_id))
+SELECT rule_id, keyword, count(*) FILTER (list_contains(found, keyword)) AS posts,
+    count(*) FILTER (found = [keyword]) AS sole_posts
+FROM (SELECT rule_id, unnest(keywords) AS keyword FROM wanted) LEFT JOIN hits USING (rule_id) GROUP BY ALL"""
+
+
 def rule_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a rule's volume jumps far above its level of the 24 hours before."""
     return rules.volume_spikes(archived_posts(spark, data_dir))

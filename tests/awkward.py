@@ -21,6 +21,7 @@ _ODD_TOKENS += ["The.", "dan", "le", "Foo,.", "foo.,", "bar;:", "bar:;", "a\tb",
 _TOKENS = _ODD_TOKENS * 2 + [f"w{number}" for number in range(50)]
 _PASTED = ["Vote for the blue lantern today", " vote for\tthe BLUE  lantern today\r\n", "too short", None, ""]
 _RULES = ["7"] * 4 + ["10", "9", "123", "44", "45", "46", None]
+_RULE_TEXT = "(foo OR #Жук OR #Hot OR FOO OR unheard) -w3 lang:en"
 _LANGUAGES = ["en", "en", "in", "in", "EN", "fr", "und", "", None]
 _CLIENTS = ["Twitter Web App", "Twitter for iPhone", "Twitter for Android", "twitter web app", "", None]
 _REACTIONS = ["retweeted", "quoted", "replied_to", "replied_to", "Retweeted", None]
@@ -75,7 +76,7 @@ def _random_post(random: Random, arrival: float) -> dict:
         refers=some([(random.choice(_REACTIONS), hot_or("0", ids)) for _ in range(2)], 2),
         counts=some([None, -1, 0, 0, 1, 2, 9, 500], 4),
         point=random.choice([None, random.choice(_ODD_POINTS), *[ordinary_point] * 3]),
-        place=random.choice([None, "p1", "p2", "gone"]),
+        place=random.choice([None, "p1", "p2", "p5", "p6", "gone"]),
         domains=some(_NAMES, 4),
         tags=[*(tags or []), "Hot"] if random.random() < 1 / 3 else tags,
         things=some(_NAMES, 4),
@@ -135,7 +136,7 @@ def write_tables(folder: Path) -> str:
         folder,
         _topic(random),
         archive + random.sample(archive, 90),
-        rules=[{"rule_id": rule, "rule_text": "sun", "rule_tag": "weather"} for rule in ("7", "07", "10")],
+        rules=[{"rule_id": rule, "rule_text": _RULE_TEXT, "rule_tag": "weather"} for rule in ("7", "07", "10")],
         stop_words=[{"word": word, "lang": lang} for word, lang in stopped],
         places=[
             {"place_id": f"p{number}", "full_name": "Springfield", **dict(zip(sides, box, strict=True))}

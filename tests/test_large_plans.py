@@ -9,11 +9,13 @@ SIZE_DEPENDENT = [
     "author_influence",
     "copied_text_campaigns",
     "feed_outages",
+    "geo_point_quality",
     "hashtag_clusters",
     "hashtag_pairs",
     "merge_latest_posts",
     "place_post_counts",
     "reply_thread_roots",
+    "rule_keyword_hits",
     "rule_overlap",
     "stop_word_candidates",
     "stream_early_reactions",
