@@ -1,6 +1,7 @@
 """Rehearse a crash of the main streaming job on a stored topic, on the storage that it will run on."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from feedtally.sinks.store import TableStore
 from feedtally.streaming.results import start_result_tables
 from feedtally.streaming.runner import StreamConfig
 
-# One micro-batch is finished, one is interrupted, and one is left for after the restart.
-_MICRO_BATCHES = 3
+# Of this many parts of the topic, one is finished, one is interrupted, and the rest wait for the restart.
+_PARTS = 6
 
 
 class _Interruption:
@@ -36,28 +37,18 @@ def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, f
     Everything is written under ``folder``, which must be new. The returned tables and quarantine equal
     those of an unbroken run.
     """
+    cores = spark.sparkContext.defaultParallelism
     reader = spark.read.schema(schemas.TOPIC_RECORDS)
     files = len(reader.parquet(topic).inputFiles())
-    if files < _MICRO_BATCHES:
+    if files < _PARTS:
         # A micro-batch is made of whole files, and should have one for each core.
-        pieces = _MICRO_BATCHES * spark.sparkContext.defaultParallelism
-        reader.parquet(topic).repartition(pieces, *schemas.TOPIC_ORDER).write.parquet(f"{folder}/topic")
+        reader.parquet(topic).repartition(_PARTS * cores, *schemas.TOPIC_ORDER).write.parquet(f"{folder}/topic")
         topic = f"{folder}/topic"
         files = len(reader.parquet(topic).inputFiles())
-    files_per_micro_batch = max(files // _MICRO_BATCHES, 1)
-    config = StreamConfig(
-        topic,
-        f"{folder}/tables",
-        f"{folder}/checkpoint",
-        source_options={"maxFilesPerTrigger": str(files_per_micro_batch)},
-    )
 
-    interruption = _Interruption()
-    try:
-        start_result_tables(spark, config, stop_words, subscribers=[interruption]).awaitTermination()
-    except StreamingQueryException:
-        if not interruption.happened:
-            raise
+    config = StreamConfig(topic, f"{folder}/tables", f"{folder}/checkpoint")
+    small_steps = {"maxFilesPerTrigger": str(max(min(files // _PARTS, cores), 1))}
+    _run_until_crash(spark, replace(config, source_options=small_steps), stop_words)
     start_result_tables(spark, config, stop_words).awaitTermination()
 
     store = TableStore(spark, config.output)
@@ -66,3 +57,12 @@ def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, f
     if store.commits() != finished:
         raise RuntimeError("a start without new input changed the tables")
     return store
+
+
+def _run_until_crash(spark: SparkSession, config: StreamConfig, stop_words: DataFrame) -> None:
+    interruption = _Interruption()
+    try:
+        start_result_tables(spark, config, stop_words, subscribers=[interruption]).awaitTermination()
+    except StreamingQueryException:
+        if not interruption.happened:
+            raise

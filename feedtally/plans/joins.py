@@ -1,39 +1,47 @@
 """Joins that broadcast a side only after measuring it, and split hot keys otherwise."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from feedtally.plans.scratch import cached, materialize
 
-# Session settings, and their defaults.
-BROADCAST_BYTES = "spark.feedtally.broadcastBytes"
-ROWS_PER_SHARD = "spark.feedtally.rowsPerShard"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SHARD: 50_000}
+# Lists this short, such as stop words, are broadcast even where automatic broadcasts are turned off.
+MIN_BROADCAST_BYTES = 2**20
 
-_SHARD = "_shard"
+# A key with more rows than this is split over tasks.
+ROWS_PER_SHARD = 50_000
 
 # Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows and joins unsplit.
 _MAX_HOT_KEYS = 10_000
 
+_SHARD = "_shard"
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30}
+
 
-def _setting(frame: DataFrame, name: str) -> int:
-    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _broadcast_budget(spark: SparkSession) -> int:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmg]?)", threshold.lower()).groups()
+    return max(int(number) * _BYTE_UNITS[unit], MIN_BROADCAST_BYTES)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's values fit the broadcast budget. This reads the frame, so pass a stored one."""
+    """Whether the frame is under Spark's broadcast threshold, by its measured size rather than an estimate.
+
+    This reads the frame, so pass a stored one.
+    """
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return size < _setting(frame, BROADCAST_BYTES)
+    return size < _broadcast_budget(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ class _HotKeys:
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        shards = F.ceil(F.count("*") / _setting(facts, ROWS_PER_SHARD)).alias("_shards")
+        shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
         hot = facts.groupBy(*key).agg(shards).where(F.col("_shards") > 1)
         self._hot = materialize(hot.orderBy(F.desc("_shards"), *key).limit(_MAX_HOT_KEYS))
 

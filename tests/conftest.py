@@ -48,9 +48,11 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_huge(configure):
+def as_if_huge(configure, monkeypatch):
     """Makes small inputs take the paths of large ones: nothing fits a broadcast, and most keys are hot."""
-    configure({joins.BROADCAST_BYTES: 0, joins.ROWS_PER_SHARD: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MIN_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 3)
 
 
 @pytest.fixture(scope="session")

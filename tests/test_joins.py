@@ -30,18 +30,20 @@ def test_a_split_join_equals_the_plain_one(facts, values, as_if_huge, how):
     assert rows_of(joins.lookup(facts, values, ["key"], how)) == rows_of(facts.join(values, "key", how))
 
 
-def test_no_task_gets_a_hot_or_null_key_whole(facts, values, as_if_huge, configure):
-    configure({joins.ROWS_PER_SHARD: 50, "spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_no_task_gets_a_hot_or_null_key_whole(facts, values, as_if_huge, configure, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 50)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     joined = joins.lookup(facts, values.dropDuplicates(["key"]), ["key"], "left")
     loads = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert loads.total() == FACTS
     assert max(loads.values()) < FACTS / 5
 
 
-def test_a_broadcast_is_decided_by_bytes_rather_than_rows(spark, configure):
-    configure({joins.BROADCAST_BYTES: 10_000})
-    assert joins.fits_broadcast(spark.range(100))
-    assert not joins.fits_broadcast(spark.range(2).selectExpr("repeat('x', 5000) AS text"))
+@pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("2000000b", False), ("3MB", True), ("1g", True)])
+def test_a_broadcast_is_decided_by_bytes_rather_than_rows(spark, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert joins.fits_broadcast(spark.range(1_000))
+    assert joins.fits_broadcast(spark.range(2).selectExpr("repeat(string(id), 1000000) AS text")) == fits
 
 
 @pytest.mark.parametrize(("min_posts", "tile_size"), [(1, 64), (1, 3), (3, 3)])
