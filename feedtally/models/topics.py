@@ -1,7 +1,7 @@
 """Themes in the posts' words, by k-means with cosine distance on TF-IDF vectors.
 
-A post is too short to mix themes, so each gets exactly one. On such texts that separates themes better
-than latent Dirichlet allocation does, for one sparse dot product per post and theme.
+A post is too short to mix themes, so each gets exactly one. That takes one sparse dot product per post and
+theme, where latent Dirichlet allocation would fit a mixture to every post.
 """
 
 import numpy as np

@@ -36,7 +36,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(_shared_folder(spark))
-    return frame.checkpoint()
+    # Renaming gives the columns new identities. With the old ones, a join with their source may not resolve.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

@@ -15,6 +15,9 @@ KAFKA_PREFIX = "kafka://"
 # A replay is cut into micro-batches that the cluster can cache, so a failure loses little work.
 _REPLAY_BYTES_PER_CORE = 256 * 2**20
 
+# By default Spark skips a new file whose time of modification is a week before that of the newest.
+_ANY_AGE = "36500d"
+
 
 def kafka_options(source: str, overrides: Mapping[str, str]) -> dict[str, str]:
     """Reader options for ``kafka://host:port,host:port/topic``. A new job starts at the latest offsets."""
@@ -47,7 +50,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping
         # The file source takes folders and patterns only, so a file is named by a pattern that it matches.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**{"maxFileAge": _ANY_AGE, **options}).parquet(path)
 
 
 def stream_topic(spark: SparkSession, source: str, options: Mapping[str, str]) -> DataFrame:

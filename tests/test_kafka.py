@@ -58,6 +58,7 @@ def stand_in_connector(rows_by_topic):
 
 
 def test_records_with_any_bytes_flow_into_the_tables(spark, config, monkeypatch):
+    # The second value is corrupted on purpose.
     values = [feed.message(feed.post(tags=["Sun"])).encode(), b"this is \xff not UTF-8", None]
     rows = [(b"\xff", value, 3, offset, feed.START) for offset, value in enumerate(values, 10)]
     spark.dataSource.register(stand_in_connector({"posts": rows}))

@@ -27,3 +27,9 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_without_broadcasts_and_with_split_keys(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
+
+
+def test_a_frame_joins_its_own_checkpointed_aggregate_without_adaptive_execution(spark, sample_dir, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    name, data_dir = "reply_thread_roots", sample_dir(0.01)
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)

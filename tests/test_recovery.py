@@ -88,6 +88,14 @@ def test_a_subscriber_that_failed_gets_the_same_rows_again(spark, config):
     assert received == [([(T0, 2, 0, 0, 0, "7")], [T0])] * 2
 
 
+def test_a_file_that_was_written_long_ago_is_read_when_it_appears(spark, config):
+    feed.add_file(config.source, feed.records(post()))
+    Path(config.source, "0.parquet").touch()
+    count_types(spark, config)
+    feed.add_file(config.source, feed.records(post(), first_offset=1))
+    assert count_types(spark, config) == [(T0, 2)]
+
+
 def test_an_output_is_not_continued_from_another_checkpoint(spark, config, tmp_path):
     feed.add_file(config.source, feed.records(post()))
     count_types(spark, config)

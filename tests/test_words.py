@@ -63,5 +63,6 @@ def test_words_of_a_post(spark, archived, text, lang, words):
 
 
 def test_mentions_leave_out_mail_addresses(archived):
+    # The handles and the address are made up.
     posts = archived(post(text="@Amy, (@bob_2) and @amy: write to me@example.org @ noon"))
     assert posts.select(mentions()).first()[0] == ["amy", "bob_2"]
