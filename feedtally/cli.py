@@ -1,5 +1,6 @@
 """Run the streaming jobs, batch jobs and reports for a filtered feed of social posts."""
 
+import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -8,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally import schemas
-from feedtally.functions.times import BATCH_SECONDS, arrived_on, day_starts
+from feedtally.functions.times import BATCH_SECONDS
 from feedtally.jobs import author_reach, compaction, current_posts
 from feedtally.jobs.backfill import backfill
 from feedtally.jobs.recovery_drill import run_recovery_drill
-from feedtally.operators.deliveries import countable_posts
+from feedtally.operators.deliveries import arrived_between, countable_posts
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps
 from feedtally.plans.scratch import materialize
 from feedtally.queries.catalog import QUERIES
@@ -53,6 +54,8 @@ _READERS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and the size of the cluster come from spark-submit."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(args)
 
 
@@ -109,8 +112,8 @@ def _merge_posts(args: Namespace) -> None:
 def _sketch_authors(args: Namespace) -> None:
     """Store the daily sketches of each rule's authors for a range of days."""
     spark = build_session()
-    days = day_starts(args.first_day, args.last_day)
-    author_reach.store_days(TableStore(spark, args.output), _archived_posts(spark, args).where(arrived_on(days)))
+    chosen = arrived_between(_archived_posts(spark, args), args.first_day, args.last_day)
+    author_reach.store_days(TableStore(spark, args.output), chosen)
 
 
 def _drill(args: Namespace) -> None:

@@ -47,12 +47,6 @@ def day_starts(first_day: date, last_day: date) -> range:
     return range((first_day - EPOCH).days * DAY, ((last_day - EPOCH).days + 1) * DAY, DAY)
 
 
-def arrived_on(days: range) -> Column:
-    """Whether a row arrived on one of :func:`day_starts`, in a form that reaches the Parquet scan."""
-    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (days.start, days.stop))
-    return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
-
-
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import DAY, arrived_on, day_starts
+from feedtally.functions.times import DAY, day_starts
+from feedtally.operators.deliveries import arrived_between
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
 from feedtally.plans.scratch import materialize
@@ -32,7 +33,7 @@ def backfill(
     also where a day now has no rows. With ``database`` it then replaces the same days there.
     """
     days = day_starts(first_day, last_day)
-    posts = posts.where(arrived_on(days))
+    posts = arrived_between(posts, first_day, last_day)
 
     store = TableStore(posts.sparkSession, output)
     step = store.begin()

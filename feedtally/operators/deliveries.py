@@ -1,10 +1,12 @@
 """From deliveries to posts. The feed may deliver a post more than once, with other counts or rules."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.posts import first_rule_id
-from feedtally.functions.times import batch_start
+from feedtally.functions.times import batch_start, day_starts
 from feedtally.plans.joins import narrowed
 from feedtally.plans.ranking import top_rows
 
@@ -20,6 +22,18 @@ def countable_posts(deliveries: DataFrame) -> DataFrame:
     return credited.where(F.col("rule_id").isNotNull())
 
 
+def arrived_between(posts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The posts of a range of UTC days, by conditions that reach the Parquet scan.
+
+    Of an archive that is partitioned by the UTC ``day`` of arrival, only those folders are opened.
+    """
+    days = day_starts(first_day, last_day)
+    if "day" in posts.columns:
+        posts = posts.where(F.col("day").between(first_day, last_day))
+    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in (days.start, days.stop))
+    return posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+
+
 def identified_posts(posts: DataFrame) -> DataFrame:
     """The posts whose id is neither null nor empty."""
     return posts.where(F.col("tweet_id") != "")

@@ -50,9 +50,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a join that follows the ``rows`` that match none of the stored ``keys``, if those fit a broadcast.
+    """Drop the ``rows`` that match none of the stored ``keys``, so that a later join shuffles less.
 
-    Otherwise all rows stay: filtering them would take the very shuffle that it is meant to avoid.
+    If the keys do not fit a broadcast, all rows stay: filtering them would itself take a shuffle.
     """
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
@@ -96,7 +96,9 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Equal facts share a shard, so aggregate
     them first. A loop passes its one :func:`fits_broadcast` result as ``small`` to save measuring again.
     """
-    if fits_broadcast(values) if small is None else small:
+    if small is None:
+        small = fits_broadcast(values)
+    if small:
         return facts.join(F.broadcast(values), list(key), how)
     hot = _HotKeys(facts, key)
     return hot.split(facts).join(hot.replicate(values).hint("merge"), [*key, _SHARD], how).drop(_SHARD)

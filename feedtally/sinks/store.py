@@ -9,6 +9,8 @@ every attempt at a step writes ordinary Parquet folders of its own, and one mark
 Nothing is changed in place or deleted, so a reader is never disturbed by a writer. A root has one writing job.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 from feedtally.plans.ranking import top_rows
 from feedtally.sinks.commits import Commit, CommitMarkers, current
 
+_log = logging.getLogger(__name__)
+
 # The step that loads a table's history. Changes are the steps after it.
 INITIAL_LOAD = 0
 
@@ -194,6 +198,8 @@ class Step:
         if any(other.last_step == self._commit.last_step for other in newcomers):
             raise RuntimeError(f"another job has written to {self._store.root} meanwhile; run this one again")
         self._store.markers.create(self._commit, sorted(periods), self._written)
+        seconds = (time.time_ns() - self._commit.attempt) / 1e9
+        _log.info("committed step %d to %s after %.1f s", self._commit.last_step, self._store.root, seconds)
 
     def _read(self, table: Table, commits: Sequence[Commit], when: PeriodFilter | None) -> DataFrame | None:
         return Contents(self._store, commits, when).read(table.name) if commits else None

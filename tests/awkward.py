@@ -1,9 +1,10 @@
 """A small, made-up feed in which every oddity is common and every cap is reached.
 
-A third of the posts share one rule, and likewise one batch, one hashtag, one author and one target. The
-topic's files are in no order of time, so each micro-batch revises the ones before it.
+A third of the posts share one rule, and likewise one batch, one hashtag, one author and one target. Half of
+the topic's records are read late, so each micro-batch revises some earlier batches and leaves others alone.
 """
 
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -11,7 +12,7 @@ from feedtally.functions.times import DAY, HOUR
 from tests import feed
 from tests.feed import post
 
-TOPIC_FILES = 3
+_TOPIC_FILES = 3
 
 # The last two sort differently by code point than by UTF-16 unit.
 _ODD_NAMES = [None, "", "a|b", "Sun ", "Sun", "SUN", "É", "e\N{COMBINING ACUTE ACCENT}", "Жук", "ｚ", "🙂"]
@@ -67,6 +68,7 @@ def _random_post(random: Random, arrival: float) -> dict:
 
     ids = [None, ""] * 10 + [str(number) for number in range(900)]
     tags = some(_NAMES, 5)
+    rare = f"rare{int(arrival) % 150}"
     ordinary_point = [random.randint(-16, 16) / 4, random.randint(-16, 16) / 4]
     return post(
         random.choice(ids),
@@ -81,7 +83,7 @@ def _random_post(random: Random, arrival: float) -> dict:
         tags=[*(tags or []), "Hot"] if random.random() < 1 / 3 else tags,
         things=some(_NAMES, 4),
         author_id=hot_or("a0", [None, "", *(f"a{number}" for number in range(40))]),
-        text=random.choice(_PASTED) if random.random() < 0.2 else " ".join(random.choices(_TOKENS, k=9)),
+        text=random.choice(_PASTED) if random.random() < 0.2 else " ".join([*random.choices(_TOKENS, k=9), rare]),
         lang=random.choice(_LANGUAGES),
         source=random.choice(_CLIENTS),
     )
@@ -123,7 +125,9 @@ def _topic(random: Random) -> list[list[dict]]:
         partition = random.randrange(len(offsets))
         offsets[partition] += random.choice([1] * 8 + [2, 5, 130])
         rows.append({**feed.record(value, offsets[partition], partition=partition), "arrived_at": arrived_at})
-    return [rows[number::TOPIC_FILES] for number in range(TOPIC_FILES)]
+    rows.sort(key=lambda row: row["arrived_at"].timestamp() + random.choice([0, 0, HOUR / 4, HOUR]))
+    bounds = [len(rows) * number // _TOPIC_FILES for number in range(_TOPIC_FILES + 1)]
+    return [rows[start:end] for start, end in pairwise(bounds)]
 
 
 def write_tables(folder: Path) -> str:

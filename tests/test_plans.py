@@ -1,13 +1,13 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedtally import schemas
-from feedtally.functions.times import arrived_on, day_starts
+from feedtally.functions.times import utc_day
+from feedtally.operators.deliveries import arrived_between
 from feedtally.plans.scratch import materialize, scratch_folder
 from feedtally.plans.spread import leaves_cores_idle
 from feedtally.queries.catalog import QUERIES
@@ -53,10 +53,13 @@ def test_a_record_is_parsed_once_however_many_filters_follow(spark, awkward_dir,
     assert plan_of(posts).count("from_json(") == 1
 
 
-def test_a_range_of_days_reaches_the_scan(spark, awkward_dir, plan_of):
-    days = day_starts(date(2024, 3, 1), date(2024, 3, 2))
-    plan = plan_of(tables.archived_posts(spark, awkward_dir).where(arrived_on(days)))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(arrived_at.*LessThan\(arrived_at", plan)
+def test_a_range_of_days_reaches_the_scan_and_prunes_folders(spark, archived, plan_of, tmp_path):
+    path, monday = str(tmp_path / "archive"), feed.START.date()
+    archived(feed.post(at=-1), feed.post(at=0)).withColumn("day", utc_day()).write.parquet(path, partitionBy="day")
+    chosen = arrived_between(spark.read.parquet(path), monday, monday)
+    assert chosen.count() == 1
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-03-04", plan_of(chosen))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(arrived_at.*LessThan\(arrived_at", plan_of(chosen))
 
 
 def test_only_an_input_that_would_leave_cores_idle_is_dealt_out_again(spark, configure, tmp_path):
