@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of the main job uses more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # These pools add a thread for every stage until they are full, by default at 1,024 threads each.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "64",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "64",
     # Spark then removes this application's own checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
