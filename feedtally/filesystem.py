@@ -29,11 +29,15 @@ class FileSystem:
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def write_text(self, path: str, text: str) -> None:
+        """:meth:`write_bytes` for text."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file under a new name. It appears with its whole content or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(path)):

@@ -40,6 +40,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for a large result, which it compresses and reads by column."""
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the block. It keeps its lineage and leaves no files, which suits an endless stream."""
