@@ -1,5 +1,6 @@
 """Joins that broadcast a side only after measuring it, and split hot keys otherwise."""
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from feedtally.plans.names import named, unused_name
 from feedtally.plans.scratch import cached, materialize
 
 # Lists this short, such as stop words, are broadcast even where automatic broadcasts are turned off.
@@ -18,10 +20,9 @@ MIN_BROADCAST_BYTES = 2**20
 # A key with more rows than this is split over tasks.
 ROWS_PER_SHARD = 50_000
 
-# Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows and joins unsplit.
-_MAX_HOT_KEYS = 10_000
+# Shards grow so that all rows fill at most this many. No more keys can then be hot, which bounds their list.
+MAX_FULL_SHARDS = 100_000
 
-_SHARD = "_shard"
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30}
 
 
@@ -60,48 +61,58 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 class _HotKeys:
     """The keys of ``facts`` with too many rows for one task, and the number of shards that each needs.
 
-    ``split(facts)`` joined with ``replicate(values)`` on the key and the shard equals the plain join.
+    ``split(facts)`` joined with ``replicate(values)`` on ``sharded_key`` equals the plain join.
     """
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
-        hot = facts.groupBy(*key).agg(shards).where(F.col("_shards") > 1)
-        self._hot = materialize(hot.orderBy(F.desc("_shards"), *key).limit(_MAX_HOT_KEYS))
+        self._shards = unused_name(facts, "shards")
+        self.shard = unused_name(facts, "shard")
+        self.sharded_key = [*key, self.shard]
+        shard_rows = max(ROWS_PER_SHARD, math.ceil(facts.count() / MAX_FULL_SHARDS))
+        sizes = facts.groupBy(*key).agg(F.ceil(F.count("*") / shard_rows).alias(self._shards))
+        self._hot = materialize(sizes.where(F.col(self._shards) > 1))
 
     def _with_shards(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot), self._key, "left").fillna({"_shards": 1})
+        joined = frame.join(F.broadcast(self._hot), self._key, "left")
+        return joined.withColumn(self._shards, F.coalesce(self._shards, F.lit(1)))
 
-    def split(self, facts: DataFrame) -> DataFrame:
+    def split(self, facts: DataFrame, deal_by: Sequence[str] = ()) -> DataFrame:
         """Give each row a shard by its content, so that a retried task chooses as the lost one did.
 
         A null key matches nothing, so its rows may go anywhere; an outer join would send them to one task.
         """
-        content = F.xxhash64(*facts.columns)
+        content = F.xxhash64(*map(named, deal_by or facts.columns))
         keyless = reduce(or_, map(F.isnull, self._key))
-        shard = F.when(keyless, content).otherwise(F.pmod(content, F.col("_shards")))
-        return self._with_shards(facts).withColumn(_SHARD, shard).drop("_shards")
+        shard = F.when(keyless, content).otherwise(F.pmod(content, F.col(self._shards)))
+        return self._with_shards(facts).withColumn(self.shard, shard).drop(self._shards)
 
     def replicate(self, values: DataFrame) -> DataFrame:
         """Repeat each row for every shard of its key."""
-        shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        return self._with_shards(values).withColumn(_SHARD, shard).drop("_shards")
+        shard = F.explode(F.sequence(F.lit(0), F.col(self._shards) - 1))
+        return self._with_shards(values).withColumn(self.shard, shard).drop(self._shards)
 
 
 def lookup(
-    facts: DataFrame, values: DataFrame, key: Sequence[str], how: str = "inner", small: bool | None = None
+    facts: DataFrame,
+    values: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to ``values``, which has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Equal facts share a shard, so aggregate
-    them first. A loop passes its one :func:`fits_broadcast` result as ``small`` to save measuring again.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A hot key's facts are dealt to shards by the
+    columns ``deal_by``, by default all. Equal facts share a shard, so aggregate them first. A loop passes its
+    one :func:`fits_broadcast` result as ``small`` to save measuring again.
     """
     if small is None:
         small = fits_broadcast(values)
     if small:
         return facts.join(F.broadcast(values), list(key), how)
     hot = _HotKeys(facts, key)
-    return hot.split(facts).join(hot.replicate(values).hint("merge"), [*key, _SHARD], how).drop(_SHARD)
+    return hot.split(facts, deal_by).join(hot.replicate(values).hint("merge"), hot.sharded_key, how).drop(hot.shard)
 
 
 @contextmanager
@@ -115,9 +126,9 @@ def repeated_lookup(
     if small:
         yield lambda values: lookup(facts, values, key, small=True)
         return
-    hot, sharded_key = _HotKeys(facts, key), [*key, _SHARD]
-    with cached(hot.split(facts).repartition(*sharded_key).sortWithinPartitions(*sharded_key)) as placed:
-        yield lambda values: placed.join(hot.replicate(values).hint("merge"), sharded_key).drop(_SHARD)
+    hot = _HotKeys(facts, key)
+    with cached(hot.split(facts).repartition(*hot.sharded_key).sortWithinPartitions(*hot.sharded_key)) as placed:
+        yield lambda values: placed.join(hot.replicate(values).hint("merge"), hot.sharded_key).drop(hot.shard)
 
 
 def with_group_size(frame: DataFrame, key: str, name: str) -> DataFrame:
