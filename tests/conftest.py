@@ -57,8 +57,13 @@ def as_if_huge(configure, monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Gives the folder of the sample tables at a scale factor."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
+    """Gives the folder of the sample tables at a scale factor, or skips the test if there are none."""
+
+    def folder(scale: float) -> str:
+        samples = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
+        return str(Path(samples) / f"sf{scale}")
+
+    return folder
 
 
 @pytest.fixture(scope="session")

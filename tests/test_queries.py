@@ -12,7 +12,8 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir(0.001), "awkward": awkward_dir, "empty": empty_dir}
+    """Gives a data folder by its name. Only the cases that ask for the sample are skipped without it."""
+    return lambda tables: {"awkward": awkward_dir, "empty": empty_dir}.get(tables) or sample_dir(0.001)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,7 @@ def results(spark, folders, request):
     """The selected tests' results, computed a few at a time because a query on tiny tables mostly waits."""
 
     def compute(name, tables):
-        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+        return QUERIES[name](spark.newSession(), folders(tables)).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -31,7 +32,7 @@ def results(spark, folders, request):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_query_equals_its_sql(results, folders, name, tables):
-    expected = run_sql(sql_of(name), folders[tables])
+    expected = run_sql(sql_of(name), folders(tables))
     assert expected.num_rows > 0 or tables == "sample", "the awkward feed must exercise every query"
     assert_same_table(results[name, tables].result(), expected)
 
