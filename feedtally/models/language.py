@@ -34,7 +34,6 @@ def predict_language(posts: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Da
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES),
         NaiveBayes(labelCol="label_index", smoothing=_SMOOTHING),
     ]
-    # Every task sends a dense vector per class, so there is one task per core rather than per input block.
-    model = Pipeline(stages=stages).fit(training.coalesce(posts.sparkSession.sparkContext.defaultParallelism))
+    model = Pipeline(stages=stages).fit(training)
     predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
     return model.transform(asked).select("tweet_id", "label", predicted.alias("predicted"))

@@ -4,70 +4,60 @@ A post is too short to mix themes, so each gets exactly one. That takes one spar
 theme, where latent Dirichlet allocation would fit a mixture to every post.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtally.functions.terms import tokens
-from feedtally.operators.terms import term_occurrences
-from feedtally.plans.ranking import top_rows
+from feedtally.operators.terms import words_per_post
+from feedtally.plans.ranking import ranked_rows
 from feedtally.plans.scratch import materialize
 
 _SCHEMA = "topic BIGINT, leading_words STRING, rule_id STRING, posts BIGINT, share DOUBLE"
-_MIN_POSTS_PER_WORD = 2
 _ITERATIONS = 15
 
+# A word of every post has an IDF of 0, but a post with no other word still needs a direction.
+_LEAST_WEIGHT = 0.01
+
 
 def word_topics(
     posts: DataFrame,
     stop_words: DataFrame,
     topics: int = 20,
     leading_words: int = 10,
-    vocabulary_size: int = 10_000,
+    features: int = 2**15,
     seed: int = 0,
 ) -> DataFrame:
     """One row per ``topic`` and rule: the topic's ``leading_words``, its ``posts`` and their ``share``.
 
-    The model has ``topics`` times ``vocabulary_size`` numbers, whatever the number of posts. Every post with
-    a telling word of the vocabulary is learned from and gets a topic, and a rule's shares add up to 1.
+    Every word is hashed to one of ``features``, so the model has a fixed size and no word is left out. Every
+    post with a word is learned from and gets a topic, and a rule's shares add up to 1.
     """
-    spark = posts.sparkSession
-    worded = posts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    vocabulary = _vocabulary(worded, stop_words, vocabulary_size)
-    if not vocabulary or (documents := _documents(worded, vocabulary)).isEmpty():
-        return spark.createDataFrame([], _SCHEMA)
-
-    clustering = KMeans(k=topics, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed)
-    # Every task sends a dense vector per topic, so there is one task per core rather than per input block.
-    model = clustering.fit(documents.coalesce(spark.sparkContext.defaultParallelism))
-    labels = [
-        " ".join(vocabulary[index] for index in np.argsort(-centre)[:leading_words] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    counts = model.transform(documents).groupBy("prediction", "rule_id").agg(F.count("*").alias("posts"))
-    return counts.select(
-        (F.col("prediction") + 1).cast("bigint").alias("topic"),
-        F.get(F.lit(labels), "prediction").alias("leading_words"),
-        "rule_id",
-        "posts",
-        (F.col("posts") / F.sum("posts").over(Window.partitionBy("rule_id"))).alias("share"),
-    )
-
-
-def _vocabulary(posts: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
-    """The most frequent words. A stop word of any language is left out, since posts mix languages."""
-    counts = term_occurrences(posts, ["word"], []).groupBy("name").count()
-    usable = counts.where(F.col("count") >= _MIN_POSTS_PER_WORD).join(
-        stop_words, F.col("name") == F.col("word"), "left_anti"
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
+    counted = materialize(hashing.transform(words_per_post(posts, stop_words))).where(F.size("words") > 0)
+    if not (post_count := counted.count()):
+        return posts.sparkSession.createDataFrame([], _SCHEMA)
+    weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
+    # The first centres are picked by Euclidean distance, which agrees with the cosine only for unit vectors.
+    documents = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed).fit(documents)
+    themed = model.transform(documents).withColumn("topic", (F.col("prediction") + 1).cast("bigint"))
+    share = F.col("posts") / F.sum("posts").over(Window.partitionBy("rule_id"))
+    return (
+        themed.groupBy("topic", "rule_id")
+        .agg(F.count("*").alias("posts"))
+        .join(F.broadcast(_labels(themed, post_count, leading_words)), "topic")
+        .select("topic", "leading_words", "rule_id", "posts", share.alias("share"))
     )
-    return [row.name for row in top_rows(usable, [], [F.desc("count"), "name"], size).collect()]
 
 
-def _documents(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``rule_id`` and TF-IDF ``features`` of the posts whose vector has a direction."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
-    counted = materialize(counter.transform(posts.select("rule_id", tokens().alias("tokens"))).drop("tokens"))
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    return weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0).drop("counts")
+def _labels(themed: DataFrame, post_count: int, limit: int) -> DataFrame:
+    """One row per topic with its leading words by TF-IDF, from exact counts rather than from hashed features."""
+    uses = themed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    rarity = F.ln((post_count + 1) / F.sum("count").over(Window.partitionBy("word")))
+    scored = uses.withColumn("score", F.col("count") * rarity)
+    leaders = ranked_rows(scored, ["topic"], [F.desc("score"), "word"], limit)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtally.functions import terms
 from feedtally.functions.posts import LANGUAGES
 from feedtally.operators.deliveries import BY_BATCH
-from feedtally.plans.joins import broadcast_if_small, lookup
+from feedtally.plans.joins import lookup
 from feedtally.plans.ranking import ranked_rows, ranked_with_share, top_rows
 from feedtally.plans.scratch import materialize
 
@@ -52,7 +52,15 @@ def _without_stop_words(found: DataFrame, stop_words: DataFrame) -> DataFrame:
     listed = stop_words.where(F.col("lang").isin(*LANGUAGES)).select(
         F.lit("word").alias("kind"), "lang", F.col("word").alias("name")
     )
-    return found.join(broadcast_if_small(listed), ["kind", "lang", "name"], "left_anti")
+    return lookup(found, listed, ["kind", "lang", "name"], "left_anti", deal_by=["tweet_id", "arrived_at"])
+
+
+def words_per_post(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``rule_id`` and the array of ``words``, as in :func:`term_occurrences`, of each post with text and language."""
+    lists = stop_words.where(F.col("lang").isin(*LANGUAGES)).groupBy("lang").agg(F.collect_set("word").alias("stopped"))
+    worded = posts.select("delivery_id", "rule_id", "lang", "text").dropna(subset=["lang", "text"])
+    words = F.array_except(F.filter(terms.tokens(), terms.is_word), F.coalesce("stopped", F.array()))
+    return lookup(worded, lists, ["lang"], "left").select("rule_id", words.alias("words"))
 
 
 def term_counts(

@@ -156,3 +156,14 @@ def test_topics_recover_planted_themes_and_the_rules_that_have_them(spark, archi
         shares = [(share, leading) for _, leading, rule_id, share in rows if rule_id == rule]
         assert sum(share for share, _ in shares) == pytest.approx(1)
         assert sorted(max(shares)[1].split()) == words
+
+
+def test_a_quiet_theme_of_the_rarest_words_is_found_and_every_post_is_counted(spark, archived):
+    common, rare = [f"common{number}" for number in range(11_000)], [f"rare{number}" for number in range(4)]
+    loud = [post(rules=["loud"], lang="en", text=" ".join(common[start:])) for start in range(12)]
+    quiet = [post(rules=["quiet"], lang="en", text=" ".join(sorted(set(rare) - {word}))) for word in rare]
+    lone = post(rules=["lone"], lang="und", text="hapax")
+    stop_words = spark.createDataFrame([], schemas.STOP_WORDS)
+    rows = rows_of(word_topics(archived(*loud, *quiet, lone), stop_words, 3), "rule_id", "posts", "leading_words")
+    assert [row[:2] for row in rows] == [("lone", 1), ("loud", 12), ("quiet", 4)]
+    assert rows[-1][2].split() == rare
