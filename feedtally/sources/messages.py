@@ -1,15 +1,20 @@
 """Validation and parsing of topic records. Works alike on tables and streams.
 
-A field that is null counts as absent. A record that cannot be parsed never fails a job: it gets the
-outcome ``malformed``, also when only one field has the wrong type and the rest would be usable.
+A field that is null counts as absent, and of a repeated key the last value counts. A record that cannot be
+parsed never fails a job: it gets the outcome ``malformed``, also when only one field has the wrong type and the
+rest would be usable.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedtally import schemas
 from feedtally.functions.posts import first_rule_id
 from feedtally.functions.times import batch_start, feed_timestamp
+from feedtally.sources import json_levels
 
 # The length of '{"data":{}}'. Anything shorter is a keep-alive line or noise.
 MIN_MESSAGE_LENGTH = 11
@@ -34,6 +39,18 @@ def _parse(value: Column, schema: str) -> Column:
     return F.from_json(value, f"{schema}, {_UNPARSED} STRING", _STRICT_JSON)
 
 
+@cache
+def _second_reading() -> str:
+    """SQL for the message in a ``record_value`` that the typed parse refused, or null if it was right to.
+
+    That parse also objects to a value that a later one of the same key replaces.
+    """
+    message = StructType.fromDDL(schemas.MESSAGE)
+    sound = f"{json_levels.members('json')} IS NOT NULL AND {json_levels.well_typed('json', message)}"
+    read = f"IF({sound}, {json_levels.typed('json', message)}, NULL)"
+    return f"transform(array({json_levels.marked('record_value')}), json -> {read})[0]"
+
+
 def _delivery_id() -> Column:
     return F.shiftleft("partition_id", _OFFSET_BITS).bitwiseXOR(F.col("record_offset"))
 
@@ -48,7 +65,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     # Unlike counting the characters, asking for the last required one does not walk the whole value.
     is_short = value.isNull() | (F.substring(value, MIN_MESSAGE_LENGTH, 1) == "")
     parsed = _parse(F.when(~short, value), schemas.MESSAGE)
-    malformed = ~short & (message.isNull() | message[_UNPARSED].isNotNull())
+    settled = F.when(message[_UNPARSED].isNull(), message.dropFields(_UNPARSED)).otherwise(F.expr(_second_reading()))
+    malformed = ~short & message.isNull()
     rule_id = first_rule_id("message.matching_rules")
     outcome = (
         F.when(short, "short")
@@ -61,6 +79,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         records.withColumn("short", is_short)
         # Filters are not pushed through a generator. Without one, each later filter would parse again.
         .withColumn("message", F.explode(F.array(parsed)))
+        .withColumn("message", F.explode(F.array(settled)))
         .select(
             *_RECORD_COLUMNS,
             outcome.alias("outcome"),

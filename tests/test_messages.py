@@ -33,6 +33,9 @@ OUTCOMES = {
     with_data('"unheard_of":[1,{"a":2}]'): "post",
     with_data('"created_at":"yesterday"'): "post",
     with_data('"geo":{"coordinates":{"coordinates":[1,null]}}'): "post",
+    with_data('"public_metrics":{"like_count":"12k","like_count":3}'): "post",
+    '{"data":[],"data":{"id":"1"},"matching_rules":[{"id":"7"}]}': "post",
+    '{"data":7,"data":null}': "no_data",
 }
 
 DEFECTS = {
@@ -54,6 +57,9 @@ DEFECTS = {
     with_data('"referenced_tweets":{"id":"1"}'): "data.referenced_tweets",
     with_data('"context_annotations":[{"domain":"sport"}]'): "data.context_annotations",
     with_data('"entities":{"hashtags":["sun"]}'): "data.entities",
+    with_data('"entities":"{}"'): "data.entities",
+    with_data('"public_metrics":{"like_count":3,"like_count":"12k"}'): "data.public_metrics",
+    '{"data":{"id":"1"},"data":[],"matching_rules":[{"id":"7"}]}': "data",
 }
 
 
@@ -89,6 +95,14 @@ def test_numeric_ids_become_digits_and_the_last_of_a_repeated_key_counts(topic_o
     ]
 
 
+def test_a_replaced_value_of_the_wrong_type_changes_no_field(topic_of):
+    names = {"domains": ["News", None], "tags": ['~"Sun\\'], "things": [], "refers": [("quoted", 5)]}
+    value = feed.message(feed.post(text="{é}\n", written=0, counts=[1, None, -3], point=[1, 2.5], place="", **names))
+    posts = parse_posts(topic_of([value, ' {"d\\u0061ta":1,' + value[1:]]))
+    first, second = posts.drop("record_offset", "delivery_id").collect()
+    assert first == second
+
+
 def test_only_the_feeds_own_time_format_is_read(topic_of):
     times = {
         "2024-02-29T23:18:47.250Z": datetime(2024, 2, 29, 23, 18, 47, 250_000, UTC),
