@@ -15,8 +15,9 @@ from feedtally.functions.times import (
     utc_day,
     whole_millis,
 )
-from feedtally.plans.joins import broadcast_if_small
+from feedtally.plans.joins import lookup
 from feedtally.plans.scratch import materialize
+from feedtally.schemas import TOPIC_ORDER
 from feedtally.sources.messages import OUTCOMES, defect
 
 # Offsets are packed into 64-bit words, and words are grouped into blocks of about a million.
@@ -130,9 +131,9 @@ def feed_outages(
     # A backlog falls into two neighbouring slots at most, which turns the range join into an equi-join.
     first_slot = period_start(backlog_seconds, "resumed_at")
     slots = outages.withColumn("slot", F.explode(F.array(first_slot, first_slot + backlog_seconds)))
+    arrivals = records.select(*TOPIC_ORDER, "arrived_at", period_start(backlog_seconds).alias("slot"))
     return (
-        records.select("arrived_at", period_start(backlog_seconds).alias("slot"))
-        .join(broadcast_if_small(slots), "slot")
+        lookup(arrivals, slots, ["slot"])
         .where(micros_between("resumed_at", "arrived_at").between(0, backlog_seconds * MICROS_PER_SECOND - 1))
         .withColumn("silent_ms", whole_millis(micros_between("silent_from", "resumed_at")))
         .groupBy("silent_from", "resumed_at", "silent_ms")

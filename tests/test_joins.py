@@ -39,6 +39,13 @@ def test_no_task_gets_a_hot_or_null_key_whole(facts, values, as_if_huge, configu
     assert max(loads.values()) < FACTS / 5
 
 
+def test_the_list_of_hot_keys_is_bounded_by_the_size_of_a_shard(facts, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FULL_SHARDS", 10)
+    crowded = facts.withColumn("key", F.col("key") % 100).dropna()
+    shards = joins._HotKeys(crowded, ["key"]).split(crowded).drop("id").distinct().groupBy("key").count()
+    assert rows_of(shards.where("count > 1")) == [(0, 6)]
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("-1", False), ("2000000b", False), ("3MB", True), ("1g", True)])
 def test_a_broadcast_is_decided_by_bytes_rather_than_rows(spark, configure, threshold, fits):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
