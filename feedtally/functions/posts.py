@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import added
 from feedtally.schemas import METRICS
 
 OTHER = "other"
@@ -86,5 +87,4 @@ def metric(name: str) -> Column:
 
 def popularity() -> Column:
     """Retweets, replies, likes and quotes together."""
-    first, *others = map(metric, METRICS)
-    return sum(others, first)
+    return added(*map(metric, METRICS))

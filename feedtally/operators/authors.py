@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import total
 from feedtally.functions.posts import is_retweet, popularity, target_id
 from feedtally.functions.terms import mentions, slogan
 from feedtally.operators.deliveries import latest_deliveries, with_delivered
@@ -18,7 +19,7 @@ def top_authors(posts: DataFrame, limit: int = 10) -> DataFrame:
     totals = materialize(
         latest.where(F.col("author_id").isNotNull())
         .groupBy("rule_id", "author_id")
-        .agg(F.count("*").alias("posts"), F.sum("popularity").alias("popularity"))
+        .agg(F.count("*").alias("posts"), total("popularity").alias("popularity"))
     )
     order = [F.desc("posts"), F.desc("popularity"), "author_id"]
     leaders = ranked_with_share(totals, ["rule_id"], order, limit, "posts")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import exact, saturated
 from feedtally.functions.posts import (
     CLIENTS,
     LANGUAGES,
@@ -30,7 +31,7 @@ def _one_hot(category: Column, values: Sequence[str]) -> dict[str, Column]:
 COUNTER_GROUPS: dict[str, Callable[[], dict[str, Column]]] = {
     "type": lambda: _one_hot(post_type(), ["tweet", "retweet", "quote", "replied_to"]),
     "lang": lambda: _one_hot(language_bucket(), [*LANGUAGES.values(), OTHER]),
-    "metric": lambda: {name: F.when(has_metrics(), metric(name)) for name in METRICS},
+    "metric": lambda: {name: F.when(has_metrics(), exact(metric(name))) for name in METRICS},
     "source": lambda: _one_hot(client_bucket(), [*CLIENTS.values(), OTHER]),
 }
 
@@ -41,10 +42,13 @@ def category_counts(posts: DataFrame, category: Column) -> DataFrame:
     return counts.where(F.col("category").isNotNull())
 
 
-def rule_counters(
-    posts: DataFrame, groups: Sequence[str] = tuple(COUNTER_GROUPS), by: Sequence[str] = ()
-) -> DataFrame:
+def rule_counters(posts: DataFrame, groups: Sequence[str] = tuple(COUNTER_GROUPS)) -> DataFrame:
     """The counters of each rule from one aggregation, named ``<group>_<counter>``."""
+    return _as_bigints(exact_counters(posts, groups))
+
+
+def exact_counters(posts: DataFrame, groups: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`rule_counters` with engagement totals of any size, which can be added to those of other posts."""
     sums = [
         F.sum(added).alias(f"{group}_{counter}")
         for group in groups
@@ -57,9 +61,13 @@ def counter_group(counters: DataFrame, group: str, by: Sequence[str] = ()) -> Da
     """One group of :func:`rule_counters` under its plain names, for the rules that have a post feeding it."""
     prefix = f"{group}_"
     columns = [name for name in counters.columns if name.startswith(prefix)]
-    return counters.where(F.col(columns[0]).isNotNull()).select(
-        *by, *(F.col(name).alias(name.removeprefix(prefix)) for name in columns), "rule_id"
-    )
+    fed = counters.where(F.col(columns[0]).isNotNull())
+    return _as_bigints(fed.select(*by, *(F.col(name).alias(name.removeprefix(prefix)) for name in columns), "rule_id"))
+
+
+def _as_bigints(counters: DataFrame) -> DataFrame:
+    wide = [name for name, kind in counters.dtypes if kind.startswith("decimal")]
+    return counters.withColumns({name: saturated(F.col(name)) for name in wide})
 
 
 def metric_totals(posts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import exact, saturated, total
 from feedtally.functions.posts import (
     client_bucket,
     is_reaction,
@@ -58,13 +59,14 @@ def engagement_by_segment(posts: DataFrame) -> DataFrame:
     segments = {"post_type": post_type(), "language": language_bucket(), "client": client_bucket()}
     finest = posts.groupBy(
         *(F.coalesce(category, F.lit("unknown")).alias(name) for name, category in segments.items())
-    ).agg(F.count("*").alias("posts"), F.sum(popularity()).alias("popularity"))
+    ).agg(F.count("*").alias("posts"), F.sum(exact(popularity())).alias("popularity"))
     # A cube repeats its input eight times, so it is given the few finest segments rather than the posts.
     return (
         finest.cube(*segments)
         .agg(F.sum("posts").alias("posts"), F.sum("popularity").alias("popularity"))
         .fillna("all", list(segments))
-        .withColumn("mean_popularity", F.col("popularity") / F.col("posts"))
+        .withColumn("mean_popularity", F.col("popularity").cast("double") / F.col("posts"))
+        .withColumn("popularity", saturated(F.col("popularity")))
     )
 
 
@@ -80,8 +82,8 @@ def repeat_inflation(posts: DataFrame) -> DataFrame:
     return counted.union(current).groupBy("rule_id").agg(
         F.count_if(~latest).alias("deliveries"),
         F.count_if(latest).alias("posts"),
-        F.sum(F.when(~latest, F.col("popularity"))).alias("counted_popularity"),
-        F.sum(F.when(latest, F.col("popularity")).otherwise(0)).alias("current_popularity"),
+        total(F.when(~latest, F.col("popularity"))).alias("counted_popularity"),
+        total(F.when(latest, F.col("popularity")).otherwise(0)).alias("current_popularity"),
     )
 
 

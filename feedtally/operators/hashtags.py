@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import exact, total
 from feedtally.functions.posts import is_retweet, popularity
 from feedtally.functions.terms import hashtags
 from feedtally.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_start, utc_day
@@ -79,7 +80,7 @@ def engagement(posts: DataFrame) -> DataFrame:
     in_the_middle = F.col("half").between(F.col("up_to") - F.col("posts"), F.col("up_to"))
     return cumulative.groupBy(*key).agg(
         F.sum("posts").alias("posts"),
-        F.sum(F.col("posts") * F.col("popularity")).alias("total_popularity"),
+        total(F.col("posts") * exact("popularity")).alias("total_popularity"),
         F.avg(F.when(in_the_middle, F.col("popularity"))).alias("median_popularity"),
         F.max_by("tweet_id", "popularity").alias("top_tweet_id"),
     )

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import exact, total
 from feedtally.operators import categories, engagement, geo, terms
 from feedtally.operators.deliveries import BY_BATCH
 
@@ -80,7 +81,7 @@ def _add_up(parts: DataFrame, key: Sequence[str]) -> DataFrame:
 def _counter_summary(groups: Mapping[str, str]) -> Summary:
     return Summary(
         "counters",
-        build=partial(categories.rule_counters, groups=list(groups.values()), by=BY_BATCH),
+        build=partial(categories.exact_counters, groups=list(groups.values()), by=BY_BATCH),
         merge=partial(_add_up, key=[*BY_BATCH, "rule_id"]),
         tables={
             table: partial(categories.counter_group, group=group, by=BY_BATCH)
@@ -127,12 +128,12 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def amounts(name: str, rows: DataFrame) -> DataFrame:
-        measures = [F.col(c) for c in rows.columns if c in ("count", "popularity") or c.endswith("_count")]
+        measures = [exact(c) for c in rows.columns if c in ("count", "popularity") or c.endswith("_count")]
         amount = sum(measures) if measures else F.lit(None).cast("bigint")
         return rows.select(F.lit(name).alias("table_name"), "batch_start", "rule_id", amount.alias("amount"))
 
     return (
         reduce(DataFrame.union, (amounts(name, rows) for name, rows in tables.items()))
         .groupBy("table_name", "batch_start", "rule_id")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
+        .agg(F.count("*").alias("row_count"), total("amount").alias("total"))
     )

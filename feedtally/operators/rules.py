@@ -1,10 +1,12 @@
 """How the registered rules perform: traffic, overlap and sudden changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions import amounts
 from feedtally.functions.posts import all_rule_ids, first_rule_id, metric, popularity
-from feedtally.functions.terms import hashtags, tokens
+from feedtally.functions.rule_texts import keywords, spaced_words
+from feedtally.functions.terms import hashtags
 from feedtally.functions.times import DAY, FIRST_MONDAY, HOUR, WEEK, floor_to, period_start, utc_day
 from feedtally.operators.categories import COUNTER_GROUPS
 from feedtally.plans.joins import lookup
@@ -14,20 +16,17 @@ from feedtally.schemas import METRICS
 
 _LEVELS = {"hour": HOUR, "day": DAY, "week": WEEK}
 
-# A word or hashtag that stands alone between spaces or brackets.
-_KEYWORD = r"(?<![^ (])#?[\p{L}\p{M}\p{N}_]++(?![^ )])"
-
 
 def daily_totals(posts: DataFrame) -> DataFrame:
     """Posts and engagement per UTC day and rule."""
     return posts.groupBy(utc_day().alias("day"), "rule_id").agg(
-        F.count("*").alias("posts"), *(F.sum(metric(name)).alias(name) for name in METRICS)
+        F.count("*").alias("posts"), *(amounts.total(metric(name)).alias(name) for name in METRICS)
     )
 
 
 def activity_rollup(posts: DataFrame) -> DataFrame:
     """Post types and popularity per rule by UTC hour, day and week. Days and weeks are summed from hours."""
-    measures = {**COUNTER_GROUPS["type"](), "popularity": popularity()}
+    measures = {**COUNTER_GROUPS["type"](), "popularity": amounts.exact(popularity())}
     hourly = posts.groupBy(period_start(HOUR).alias("hour_start"), "rule_id").agg(
         *(F.sum(value).alias(name) for name, value in measures.items())
     )
@@ -41,7 +40,7 @@ def activity_rollup(posts: DataFrame) -> DataFrame:
     return (
         hourly.select("*", F.inline(F.array(*periods)))
         .groupBy("level", "period_start", "rule_id")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*(amounts.total(name).alias(name) for name in measures))
     )
 
 
@@ -79,9 +78,9 @@ def all_matches(deliveries: DataFrame) -> DataFrame:
         .groupBy("rule_id")
         .agg(
             F.count("*").alias("matched_posts"),
-            F.sum("popularity").alias("matched_popularity"),
+            amounts.total("popularity").alias("matched_popularity"),
             F.count_if(credited).alias("first_posts"),
-            F.sum(F.when(credited, F.col("popularity")).otherwise(0)).alias("first_popularity"),
+            amounts.total(F.when(credited, F.col("popularity")).otherwise(0)).alias("first_popularity"),
         )
     )
 
@@ -97,19 +96,25 @@ def overlap(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def keyword_hits(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each keyword of each rule, the rule's ``posts`` that hold it and the ``sole_posts`` with no other.
+def keyword_hits(deliveries: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each keyword of each rule, the ``posts`` that hold it and the ``sole_posts`` with no other.
 
-    Keywords are the plain words and hashtags of a rule's text, whatever their case. Exclusions and operators,
-    such as ``-spam`` and ``lang:en``, are not looked for.
+    Every post that matched the rule counts, whichever rule got the credit. Words and phrases are sought in the
+    text at word boundaries, and hashtags among those that the feed lists, whatever their case.
     """
-    keywords = F.array_distinct(F.regexp_extract_all(F.lower("rule_text"), F.lit(_KEYWORD), 0))
-    wanted = rules.select("rule_id", F.array_remove(keywords, "or").alias("keywords"))
-    tags = F.transform(hashtags(), lambda tag: F.concat(F.lit("#"), tag))
-    terms = F.concat(F.coalesce(tokens(), F.array()), F.coalesce(tags, F.array()))
+
+    def occurs(keyword: Column) -> Column:
+        as_hashtag = F.array_contains("tags", F.substr(keyword, F.lit(2)))
+        as_words = F.contains("words", F.concat(F.lit(" "), keyword, F.lit(" ")))
+        return F.when(keyword.startswith("#"), as_hashtag).otherwise(as_words)
+
+    wanted = rules.select("rule_id", keywords("rule_text").alias("keywords"))
+    words = F.concat(F.lit(" "), spaced_words(F.col("text")), F.lit(" "))
+    matches = deliveries.withColumns({"words": words, "tags": hashtags()})
+    matches = matches.select("delivery_id", "words", "tags", F.explode(all_rule_ids()).alias("rule_id"))
     hits = (
-        lookup(posts.select("delivery_id", "rule_id", "text", "entities"), wanted, ["rule_id"])
-        .select("rule_id", F.array_intersect(terms, "keywords").alias("found"))
+        lookup(matches, wanted, ["rule_id"], deal_by=["delivery_id"])
+        .select("rule_id", F.filter("keywords", occurs).alias("found"))
         .select("rule_id", (F.size("found") == 1).alias("sole"), F.explode_outer("found").alias("keyword"))
         .groupBy("rule_id", "keyword")
         .agg(F.count("*").alias("posts"), F.count_if("sole").alias("sole_posts"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import rules
-from feedtally.queries.common_sql import ARCHIVE_POSTS, ARCHIVED, TOKENS
-from feedtally.sources.tables import archived_posts, archived_texts, post_archive, stream_rules
+from feedtally.queries.common_sql import ARCHIVE_POSTS, ARCHIVED
+from feedtally.sources.tables import archived_posts, post_archive, stream_rules
 
 _MATCHES = f"""{ARCHIVED},
 matches AS (
@@ -66,17 +66,25 @@ FROM sized a JOIN sized b ON a.post = b.post AND a.rule < b.rule GROUP BY ALL"""
 
 def rule_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keywords of each rule bring in its posts, and which could go without losing any."""
-    return rules.keyword_hits(archived_texts(spark, data_dir), stream_rules(spark, data_dir))
+    return rules.keyword_hits(post_archive(spark, data_dir), stream_rules(spark, data_dir))
 
 
-RULE_KEYWORD_HITS_SQL = rf"""WITH {ARCHIVE_POSTS},
+RULE_KEYWORD_HITS_SQL = rf"""WITH {ARCHIVED},
+affirmed AS (
+    SELECT rule_id, regexp_replace(rule_text, '-\(([^()]|\([^()]*\))*\)', ' ', 'g') AS terms FROM stream_rules),
 wanted AS (
-    SELECT rule_id, list_distinct([part FOR part IN regexp_split_to_array(lower(rule_text), '[ ()]')
-        IF part <> 'or' AND regexp_full_match(part, '#?[\pL\pM\pN_]+')]) AS keywords
-    FROM stream_rules),
+    SELECT rule_id, list_distinct([
+        CASE WHEN part[1] = '#' THEN lower(part)
+            ELSE nullif(array_to_string(regexp_extract_all(lower(part), '[\pL\pM\pN_]+'), ' '), '') END
+        FOR part IN regexp_extract_all(terms, '[^\s()"]*"[^"]*"|[^\s()]+')
+        IF NOT regexp_matches(part, '^(OR$|[-@$]|[^"]*:)')]) AS keywords
+    FROM affirmed),
+matched AS (SELECT text, hashtags, unnest(list_distinct([r.id FOR r IN matching_rules])) AS rule_id FROM archived),
 hits AS (
-    SELECT rule_id, list_intersect(list_concat({TOKENS}, ['#' || tag FOR tag IN hashtags]), keywords) AS found
-    FROM posts JOIN wanted USING (rule_id))
+    SELECT rule_id, [k FOR k IN keywords IF CASE WHEN k[1] = '#' THEN list_contains(hashtags, k[2:])
+        ELSE contains(regexp_replace(' ' || lower(text) || ' ', '[^\pL\pM\pN_]+', ' ', 'g'), ' ' || k || ' ') END
+    ] AS found
+    FROM matched JOIN wanted USING (rule_id))
 SELECT rule_id, keyword, count(*) FILTER (list_contains(found, keyword)) AS posts,
     count(*) FILTER (found = [keyword]) AS sole_posts
 FROM (SELECT rule_id, unnest(keywords) AS keyword FROM wanted) LEFT JOIN hits USING (rule_id) GROUP BY ALL"""
