@@ -22,7 +22,7 @@ from feedtally.sinks.database import Database
 from feedtally.sinks.store import TableStore
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming import hashtags, ingest, posts, totals
-from feedtally.streaming.results import start_result_tables
+from feedtally.streaming.results import start_live_job
 from feedtally.streaming.runner import StreamConfig
 
 # An argument would show in process lists and in Spark's event log.
@@ -44,6 +44,7 @@ _VIEWS_WITH_HISTORY = ("daily_totals", "new_hashtags")
 
 # Results that are finished when they are read, from tables of another shape.
 _READERS = {
+    "hashtag_sessions": hashtags.read_sessions,
     "new_hashtags": hashtags.read_new_hashtags,
     "early_reactions": posts.read_early_reactions,
     "current_posts": current_posts.read_current_posts,
@@ -62,15 +63,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _stream(args: Namespace) -> None:
     """Fill the ten result tables and the quarantine for every ten-second batch of the topic."""
     spark = build_session()
-    database = _database(spark, args, "staging")
-    start_result_tables(
+    config = _stream_config(args)
+    start_live_job(
         spark,
-        _stream_config(args),
+        config,
         _stop_words(spark, args),
+        _database(spark, args),
+        interval_seconds=config.interval_seconds,
         tables=args.tables,
         caps=_caps(args),
         preview=args.preview,
-        subscribers=[database.replace] if database else [],
     ).awaitTermination()
 
 
@@ -92,7 +94,7 @@ def _backfill(args: Namespace) -> None:
         args.first_day,
         args.last_day,
         _caps(args),
-        _database(spark, args, "backfill"),
+        _database(spark, args),
     )
 
 
@@ -119,7 +121,9 @@ def _sketch_authors(args: Namespace) -> None:
 def _drill(args: Namespace) -> None:
     """Crash and resume the main job on a stored topic, to rehearse recovery on the real storage."""
     spark = build_session()
-    store = run_recovery_drill(spark, args.topic, _stop_words(spark, args), args.output)
+    store, crashed = run_recovery_drill(spark, args.topic, _stop_words(spark, args), args.output)
+    if not crashed:
+        raise SystemExit("no crash was rehearsed; give a topic with more records")
     print(f"recovered; the tables are in {store.root}")
 
 
@@ -166,13 +170,13 @@ def _stop_words(spark: SparkSession, args: Namespace) -> DataFrame:
     return materialize(spark.read.schema(schemas.STOP_WORDS).parquet(args.stop_words))
 
 
-def _database(spark: SparkSession, args: Namespace, staging_suffix: str) -> Database | None:
+def _database(spark: SparkSession, args: Namespace) -> Database | None:
     if args.jdbc_url is None:
         return None
     properties = dict(args.jdbc_property)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    return Database(spark, args.jdbc_url, properties, staging_suffix=staging_suffix)
+    return Database(spark, args.jdbc_url, properties)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

@@ -15,6 +15,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path from its root, with the scheme of the file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether there is a file, rather than a folder or nothing, at the path."""
         return self._fs.isFile(self._path(path))

@@ -13,6 +13,7 @@ from feedtally.plans.concurrent import run_together
 from feedtally.plans.scratch import materialize
 from feedtally.schemas import ARCHIVE_ORDER
 from feedtally.sinks.database import Database
+from feedtally.sinks.periods import Periods
 from feedtally.sinks.store import Mode, Step, Table, TableStore
 
 _DAY_START = f"batch_start - pmod(batch_start, {DAY})"
@@ -32,7 +33,7 @@ def backfill(
     The tables have the streaming job's columns. A run replaces exactly its own days, in all tables at once,
     also where a day now has no rows. With ``database`` it then replaces the same days there.
     """
-    days = day_starts(first_day, last_day)
+    days = Periods.starting(day_starts(first_day, last_day), DAY)
     posts = arrived_between(posts, first_day, last_day)
 
     store = TableStore(posts.sparkSession, output)
@@ -42,7 +43,7 @@ def backfill(
     run_together(store.spark, [partial(_write_tables, summary, posts, step) for summary in needed])
     step.commit(days)
     if database:
-        database.replace({name: step.written(_daily_table(name)) for name in TABLES}, days, DAY)
+        database.replace({name: step.written(_daily_table(name)) for name in TABLES}, days)
     return store
 
 

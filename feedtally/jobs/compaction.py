@@ -4,24 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.sinks.commits import Commit, current
-from feedtally.sinks.store import INITIAL_LOAD, Contents, Step, Table, TableStore, distinct_periods
+from feedtally.sinks.store import INITIAL_LOAD, Contents, Step, Table, TableStore
 
 
 def compact(store: TableStore) -> None:
     """Rewrite the steps since the last compaction as one, so that readers open fewer files.
 
-    It may run beside the writing job. The initial load is left as it is, and so is the newest step, which
-    that job may yet do again.
+    It may run beside the writing job. The newest step is left as it is, since that job may yet do it again.
+    So is the initial load, unless its tables are bucketed.
     """
-    known = store.commits()
-    commits = [commit for commit in known[:-1] if INITIAL_LOAD < commit.first_step == commit.last_step]
-    if len(commits) < 2:
-        return
-    contents = Contents(store, commits)
-    merged = Step(store, Commit.new(commits[0].first_step, commits[-1].last_step), known)
-    for name, table in contents.tables.items():
-        merged.write(table, _in_large_files(contents.read(name), table))
-    merged.commit(distinct_periods(store.markers.latest_per_period(commits), "period"))
+    store.history.refresh()
+    if len(commits := _due(store)) > 1:
+        contents = Contents(store, commits)
+        merged = Step(store, Commit.new(commits[0].first_step, commits[-1].last_step))
+        for name, table in contents.tables.items():
+            merged.write(table, _in_large_files(contents.read(name), table))
+        merged.commit(store.markers.periods(commits))
+    store.markers.announce_compaction()
+
+
+def _due(store: TableStore) -> list[Commit]:
+    """The commits to merge. An earlier compaction joins them once they cover as many steps as it does.
+
+    So the number of commits, and how often a row is rewritten, grow with the logarithm of the history.
+    """
+    if not (newest := store.history.latest()):
+        return []
+    settled = store.history.earlier(newest.first_step)
+    if all(table.bucketed for table in Contents(store, [newest]).tables.values()):
+        return settled
+    due: list[Commit] = []
+    for commit in reversed(settled):
+        later_steps = newest.first_step - 1 - commit.last_step
+        if commit.first_step == INITIAL_LOAD or commit.last_step - commit.first_step >= max(later_steps, 1):
+            break
+        due.append(commit)
+    return due[::-1]
 
 
 def _in_large_files(rows: DataFrame, table: Table) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.posts import popularity
 from feedtally.operators.deliveries import identified_posts
-from feedtally.plans.joins import narrowed
-from feedtally.plans.scratch import materialize
+from feedtally.plans.scratch import stored
 from feedtally.sinks.store import Mode, Table, TableStore
 
-_CURRENT_POSTS = Table("current_posts", Mode.UPSERT, key=("tweet_id",))
+_CURRENT_POSTS = Table("current_posts", Mode.UPSERT, key=("tweet_id",), bucketed=True)
 
 # Bits of ``origins``. Of two deliveries that arrived at the same time, the greater origin wins.
 _ARCHIVE, _TOPIC = 1, 2
@@ -59,17 +58,18 @@ def _merge(store: TableStore, incoming: DataFrame) -> None:
     """Write only the rows that change, which for a repeated merge are none."""
     step = store.begin()
     table = step.earlier(_CURRENT_POSTS)
-    step.write(_CURRENT_POSTS, incoming if table is None else _changes(table, materialize(incoming)))
+    step.write(_CURRENT_POSTS, incoming if table is None else _changes(table, stored(incoming)))
     step.commit()
 
 
 def _changes(table: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming ids go to the table's buckets, so of the table only the rows that they match are shuffled."""
     merged = {
         "newest": F.greatest("newest", "old.newest"),
         "first_arrived_at": F.least("first_arrived_at", "old.first_arrived_at"),
         "origins": F.col("origins").bitwiseOR(F.coalesce("old.origins", F.lit(0))),
     }
-    affected = narrowed(table, incoming.select("tweet_id"))
+    affected = table.join(incoming.select("tweet_id"), "tweet_id", "left_semi")
     return (
         incoming.join(affected.select("tweet_id", F.struct(*merged).alias("old")), "tweet_id", "left")
         .withColumns(merged)

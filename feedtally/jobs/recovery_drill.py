@@ -1,54 +1,68 @@
 """Rehearse a crash of the main streaming job on a stored topic, on the storage that it will run on."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Mapping
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally import schemas
+from feedtally.sinks.periods import Periods
 from feedtally.sinks.store import TableStore
 from feedtally.streaming.results import start_result_tables
 from feedtally.streaming.runner import StreamConfig
 
+_log = logging.getLogger(__name__)
+
 # Of this many parts of the topic, one is finished, one is interrupted, and the rest wait for the restart.
 _PARTS = 6
 
 
+class Drill(NamedTuple):
+    """The tables that a drill left, and whether it had enough input to crash with some of it unread."""
+
+    store: TableStore
+    crashed: bool
+
+
 class _Interruption:
-    """Fails the second micro-batch when its rows are already visible but not yet recorded as done."""
+    """Fails a micro-batch, counted from 1, when its rows are already visible but not yet recorded as done."""
 
-    def __init__(self) -> None:
-        self._seen = 0
+    def __init__(self, micro_batch: int):
+        self._to_go = micro_batch
 
     @property
     def happened(self) -> bool:
-        return self._seen >= 2
+        return self._to_go <= 0
 
-    def __call__(self, tables: Mapping[str, DataFrame], batches: Sequence[int]) -> None:
-        self._seen += 1
+    def __call__(self, tables: Mapping[str, DataFrame], batches: Periods) -> None:
+        self._to_go -= 1
         if self.happened:
             raise RuntimeError("stopped on purpose by the recovery drill")
 
 
-def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, folder: str) -> TableStore:
+def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, folder: str) -> Drill:
     """Crash the job midway, let it resume and finish, and start it once more with nothing left to read.
 
-    Everything is written under ``folder``, which must be new. The returned tables and quarantine equal
+    Everything is written under ``folder``, which must be new. The resulting tables and quarantine equal
     those of an unbroken run.
     """
     cores = spark.sparkContext.defaultParallelism
     reader = spark.read.schema(schemas.TOPIC_RECORDS)
     files = len(reader.parquet(topic).inputFiles())
-    if files < _PARTS:
-        # A micro-batch is made of whole files, and should have one for each core.
+    if files == 1:
+        # A micro-batch is made of whole files, so a single one would leave no input for after the crash.
         reader.parquet(topic).repartition(_PARTS * cores, *schemas.TOPIC_ORDER).write.parquet(f"{folder}/topic")
         topic = f"{folder}/topic"
         files = len(reader.parquet(topic).inputFiles())
 
     config = StreamConfig(topic, f"{folder}/tables", f"{folder}/checkpoint")
-    small_steps = {"maxFilesPerTrigger": str(max(min(files // _PARTS, cores), 1))}
-    _run_until_crash(spark, replace(config, source_options=small_steps), stop_words)
+    small_steps = replace(config, source_options={"maxFilesPerTrigger": str(max(min(files // _PARTS, cores), 1))})
+    crashed = files > 1 and _crashes(spark, small_steps, stop_words, _Interruption(min(files - 1, 2)))
+    if not crashed:
+        _log.warning("no crash was rehearsed: %s has too little input", topic)
     start_result_tables(spark, config, stop_words).awaitTermination()
 
     store = TableStore(spark, config.output)
@@ -56,13 +70,13 @@ def run_recovery_drill(spark: SparkSession, topic: str, stop_words: DataFrame, f
     start_result_tables(spark, config, stop_words).awaitTermination()
     if store.commits() != finished:
         raise RuntimeError("a start without new input changed the tables")
-    return store
+    return Drill(store, crashed)
 
 
-def _run_until_crash(spark: SparkSession, config: StreamConfig, stop_words: DataFrame) -> None:
-    interruption = _Interruption()
+def _crashes(spark: SparkSession, config: StreamConfig, stop_words: DataFrame, interruption: _Interruption) -> bool:
     try:
         start_result_tables(spark, config, stop_words, subscribers=[interruption]).awaitTermination()
     except StreamingQueryException:
         if not interruption.happened:
             raise
+    return interruption.happened

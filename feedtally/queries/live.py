@@ -88,7 +88,7 @@ GROUP BY window_start, name QUALIFY rank <= 10"""
 def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's bursts of activity; a pause of more than five minutes ends one."""
     store = TableStore(spark, replay(spark, data_dir, hashtags.start_sessions))
-    return store.read(hashtags.SESSIONS.name).drop("last_minute")
+    return hashtags.read_sessions(store)
 
 
 STREAM_HASHTAG_SESSIONS_SQL = f"""WITH {TOPIC_POSTS}, {HASHTAG_USES},

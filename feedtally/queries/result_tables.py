@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally.functions.amounts import total
 from feedtally.functions.times import EPOCH, utc_day
 from feedtally.jobs.backfill import backfill
 from feedtally.jobs.recovery_drill import run_recovery_drill
@@ -23,6 +25,7 @@ from feedtally.sources import tables
 from feedtally.streaming.results import start_live_job, start_result_tables
 
 JDBC_URL = "spark.feedtally.jdbcUrl"
+SOURCE = "spark.feedtally.source"
 
 _BATCH_TERMS = f"""{TERMS},
 batch_counts AS (SELECT kind, batch_start, name, count(*) AS count, rule_id FROM terms GROUP BY ALL),
@@ -189,10 +192,12 @@ FROM amounts GROUP BY ALL"""
 def live_topic_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the deployed job until it has caught up; returns control totals read back from its SQL tables.
 
-    The stored topic stands in for the broker. The database is the one at the session setting
-    ``spark.feedtally.jdbcUrl`` or, on a single machine without that setting, an embedded one.
+    It follows the session setting ``spark.feedtally.source``, such as ``kafka://brokers/topic``, or else the
+    stored topic. The database is the one at ``spark.feedtally.jdbcUrl`` or, on a single machine without that
+    setting, an embedded one.
     """
     config, stop_words = replay_config(spark, data_dir), tables.stop_words(spark, data_dir)
+    config = replace(config, source=spark.conf.get(SOURCE, config.source))
     url = spark.conf.get(JDBC_URL, None)
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
         job = start_live_job(spark, config, stop_words, database)
@@ -209,11 +214,11 @@ LIVE_TOPIC_TO_DATABASE_SQL = STREAM_ALL_TABLES_SQL
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and resume the job that fills all tables; returns control totals per table and rule."""
     topic, stop_words = tables.table_path(data_dir, "topic_records"), tables.stop_words(spark, data_dir)
-    store = run_recovery_drill(spark, topic, stop_words, scratch_folder(spark))
+    store = run_recovery_drill(spark, topic, stop_words, scratch_folder(spark)).store
     return (
         control_totals(store.read_all(TABLES))
         .groupBy("table_name", "rule_id")
-        .agg(F.count("*").alias("batches"), *(F.sum(name).alias(name) for name in ("row_count", "total")))
+        .agg(F.count("*").alias("batches"), *(total(name).alias(name) for name in ("row_count", "total")))
     )
 
 
@@ -233,7 +238,7 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         control_totals(store.read_all(TABLES))
         .groupBy("table_name", utc_day(F.timestamp_seconds("batch_start")).alias("day"), "rule_id")
-        .agg(*(F.sum(name).alias(name) for name in ("row_count", "total")))
+        .agg(*(total(name).alias(name) for name in ("row_count", "total")))
     )
 
 

@@ -1,16 +1,18 @@
 """What an operator sees while the stream runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from feedtally.operators.categories import client_preview
+from feedtally.sinks.periods import Periods
 
-_ROWS_PER_BATCH = 10
 
+def print_client_counts(tables: Mapping[str, DataFrame], batches: Periods) -> None:
+    """Print up to ten client counts for each batch that was just written. A revised batch is printed again.
 
-def print_client_counts(tables: Mapping[str, DataFrame], batches: Sequence[int]) -> None:
-    """Print up to ten client counts for each batch that was just written. A revised batch is printed again."""
+    Rows are fetched a partition at a time, since a replay may write any number of batches at once.
+    """
     if batches:
-        preview = client_preview(tables["tweet_sources"], _ROWS_PER_BATCH)
-        preview.sort("batch_start", "category", "rule_id").show(_ROWS_PER_BATCH * len(batches), truncate=False)
+        for row in client_preview(tables["tweet_sources"]).sort("batch_start", "category", "rule_id").toLocalIterator():
+            print(f"batch {row.batch_start}  {row.category:8} rule {row.rule_id:20} {row['count']:>9}")

@@ -3,10 +3,11 @@
 Overwriting a Parquet folder is not atomic, and appending to it doubles rows when a step is retried. So
 every attempt at a step writes ordinary Parquet folders of its own, and one marker then makes them count::
 
-    <root>/<table>/commit=<id>/part-*.parquet
-    <root>/commits/<id>_<first period>_<last period>.json
+    <root>/_attempts/<table>/commit=<id>/part-*.parquet
+    <root>/_commits/<group>/<id>_<first period>_<last period>.json
 
-Nothing is changed in place or deleted, so a reader is never disturbed by a writer. A root has one writing job.
+Nothing is changed in place or deleted, so a reader is never disturbed by a writer. The attempts include replaced
+rows; they are hidden so that a plain Parquet read fails rather than counts those. A root has one writing job.
 """
 
 import logging
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtally.plans.ranking import top_rows
-from feedtally.sinks.commits import Commit, CommitMarkers, current
+from feedtally.sinks.buckets import read_buckets, write_buckets
+from feedtally.sinks.commits import Commit, CommitMarkers, History, current
+from feedtally.sinks.periods import Periods
 
 _log = logging.getLogger(__name__)
 
 # The step that loads a table's history. Changes are the steps after it.
 INITIAL_LOAD = 0
 
-# Gives a condition on a period. Both are SQL text, which takes thousands of periods to the JVM in one call.
-PeriodFilter = Callable[[str], str]
+# Keeps those rows of a frame whose period, given as a SQL expression, is wanted.
+PeriodFilter = Callable[[DataFrame, str], DataFrame]
 
 
 class Mode(StrEnum):
@@ -47,13 +50,15 @@ class Table:
 
     ``UPSERT`` replaces the earlier row with the same ``key``. ``REPLACE_PERIODS`` replaces every earlier
     row of the periods that the step names, even with no rows. ``period`` is the column, or SQL expression,
-    that numbers a row's period.
+    that numbers a row's period. The initial load of a ``bucketed`` table can be joined on its key without a
+    shuffle, and compaction folds later steps into it.
     """
 
     name: str
     mode: Mode = Mode.APPEND
     key: Sequence[str] = ()
     period: str | None = None
+    bucketed: bool = False
 
 
 class TableStore:
@@ -62,21 +67,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.markers = CommitMarkers(spark, f"{self.root}/commits")
+        self.markers = CommitMarkers(spark, f"{self.root}/_commits")
+        self.history = History(self.markers)
 
     def commits(self) -> list[Commit]:
         """The commits that count, oldest first."""
-        return current(self.markers.finished())
+        return self.markers.counting()
 
     def begin(self, step: int | None = None) -> "Step":
         """Start the next step, or the given one, which may be another attempt at the latest."""
-        commits = self.commits()
-        latest = commits[-1].last_step if commits else INITIAL_LOAD
+        self.history.refresh()
+        newest = self.history.latest()
+        latest = newest.last_step if newest else INITIAL_LOAD
         if step is None:
-            step = latest + 1 if commits else INITIAL_LOAD
+            step = latest + 1 if newest else INITIAL_LOAD
         if step not in (latest, latest + 1):
             raise ValueError(f"{self.root} is at step {latest}, so step {step} belongs to another output")
-        return Step(self, Commit.new(step, step), commits)
+        return Step(self, Commit.new(step, step))
 
     def read(self, name: str, after_step: int | None = None) -> DataFrame:
         """A table's current rows, or those that it had after a step that has not been compacted."""
@@ -92,12 +99,12 @@ class TableStore:
 
     def folder(self, name: str, commit: Commit) -> str:
         """Where a commit keeps its rows of a table."""
-        return f"{self.root}/{name}/commit={commit.id}"
+        return f"{self.root}/_attempts/{name}/commit={commit.id}"
 
     def scan(self, name: str, schema: StructType, commits: Sequence[Commit]) -> DataFrame:
         """All rows that some commits wrote to a table, each with the id of its ``commit``."""
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
-        reader = reader.option("basePath", f"{self.root}/{name}")
+        reader = reader.option("basePath", f"{self.root}/_attempts/{name}")
         return reader.parquet(*(self.folder(name, commit) for commit in commits))
 
 
@@ -126,18 +133,23 @@ class Contents:
         else:
             rows = self._latest_per_period(table)
         if self._when:
-            rows = rows.where(self._when(table.period))
+            rows = self._when(rows, table.period)
         return rows.select(self._schemas[name].names)
 
     def _scan(self, table: Table, commits: Sequence[Commit]) -> DataFrame:
-        return self._store.scan(table.name, self._schemas[table.name], commits)
+        store, schema = self._store, self._schemas[table.name]
+        if table.bucketed and [commit.first_step for commit in commits] == [INITIAL_LOAD]:
+            count = store.markers.tables(commits[0])[table.name]["buckets"]
+            return read_buckets(store.spark, store.folder(table.name, commits[0]), schema, table.key, count)
+        return store.scan(table.name, schema, commits)
 
     def _latest_per_key(self, table: Table) -> DataFrame:
         """The oldest commit tends to be by far the largest, so it is filtered instead of sorted."""
         oldest, *later = self._commits
         changes = self._scan(table, later)
         newest = changes if len(later) == 1 else top_rows(changes, table.key, [F.desc("commit")], 1)
-        return self._scan(table, [oldest]).join(changes, list(table.key), "left_anti").unionByName(newest)
+        unchanged = self._scan(table, [oldest]).join(changes, list(table.key), "left_anti")
+        return unchanged.drop("commit").unionByName(newest.drop("commit"))
 
     def _latest_per_period(self, table: Table) -> DataFrame:
         rows = self._scan(table, self._owning_commits).withColumn("period", F.expr(table.period))
@@ -146,7 +158,7 @@ class Contents:
     @cached_property
     def _owners(self) -> DataFrame:
         owners = self._store.markers.latest_per_period(self._commits)
-        return owners.where(self._when("period")) if self._when else owners
+        return self._when(owners, "period") if self._when else owners
 
     @cached_property
     def _owning_commits(self) -> Sequence[Commit]:
@@ -158,59 +170,55 @@ class Contents:
 class Step:
     """One attempt at a step. It sees earlier steps only, and nobody sees it before :meth:`commit`."""
 
-    def __init__(self, store: TableStore, commit: Commit, known: Sequence[Commit]):
+    def __init__(self, store: TableStore, commit: Commit):
         self._store = store
         self._commit = commit
-        self._known = known
-        self._earlier = [other for other in known if other.last_step < commit.first_step]
+        self._previous = store.history.latest(before=commit.first_step)
+        self._replaced = store.history.latest(before=commit.last_step + 1)
         self._written: dict[str, dict] = {}
 
     def earlier(self, table: Table) -> DataFrame | None:
         """The table as the earlier steps left it; ``None`` in the first step."""
-        return self._read(table, self._earlier, None)
+        if self._previous and table.mode == Mode.REPLACE_ALL:
+            return self._read(table, [self._previous], None)
+        return self._read(table, self._store.history.earlier(self._commit.first_step), None)
 
-    def earlier_in(self, table: Table, periods: Iterable[int]) -> DataFrame | None:
+    def earlier_in(self, table: Table, periods: Periods) -> DataFrame | None:
         """Its rows in some periods, read from the commits that span them; ``None`` if none does."""
-        periods = sorted(periods)
-        commits = [commit for commit in self._earlier if commit.spans_any(periods)]
-        return self._read(table, commits, lambda period: among(period, periods))
+        recent = self._store.history.earlier(self._commit.first_step, periods.first) if periods else []
+        return self._read(table, [commit for commit in recent if commit.spans_any(periods)], periods.select)
 
     def earlier_since(self, table: Table, first_period: int) -> DataFrame | None:
         """Its rows from a period on, read from the commits that reach it; ``None`` if none does."""
-        commits = [commit for commit in self._earlier if commit.reaches(first_period)]
-        return self._read(table, commits, lambda period: f"{period} >= {first_period}")
+        commits = self._store.history.earlier(self._commit.first_step, first_period)
+        return self._read(table, commits, lambda rows, period: rows.where(f"{period} >= {first_period}"))
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write the step's rows of a table."""
-        rows.write.parquet(self._store.folder(table.name, self._commit))
-        self._written[table.name] = {"table": asdict(table), "schema": rows.schema.jsonValue()}
+        folder = self._store.folder(table.name, self._commit)
+        described = {"table": asdict(table), "schema": rows.schema.jsonValue()}
+        if table.bucketed and self._commit.first_step == INITIAL_LOAD:
+            described["buckets"] = write_buckets(rows, folder, table.key)
+        else:
+            rows.write.parquet(folder)
+        self._written[table.name] = described
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this step wrote to a table, read back from storage rather than computed again."""
         schema = StructType.fromJson(self._written[table.name]["schema"])
         return self._store.scan(table.name, schema, [self._commit]).select(schema.names)
 
-    def commit(self, periods: Iterable[int] = ()) -> None:
+    def commit(self, periods: Periods = Periods()) -> None:
         """Make everything written visible at once. ``periods`` are those that the step wrote or replaces."""
-        if self._earlier and set(self._store.markers.tables(self._earlier[-1])) != set(self._written):
+        markers, step = self._store.markers, self._commit.last_step
+        if self._previous and set(markers.tables(self._previous)) != set(self._written):
             raise ValueError(f"{self._store.root} holds other tables than {sorted(self._written)}")
-        newcomers = set(self._store.commits()).difference(self._known)
-        if any(other.last_step == self._commit.last_step for other in newcomers):
+        rivals = current([other for other in markers.finished_since(step) if other.last_step == step])
+        if rivals not in ([], [self._replaced]):
             raise RuntimeError(f"another job has written to {self._store.root} meanwhile; run this one again")
-        self._store.markers.create(self._commit, sorted(periods), self._written)
+        markers.create(self._commit, periods, self._written)
         seconds = (time.time_ns() - self._commit.attempt) / 1e9
         _log.info("committed step %d to %s after %.1f s", self._commit.last_step, self._store.root, seconds)
 
     def _read(self, table: Table, commits: Sequence[Commit], when: PeriodFilter | None) -> DataFrame | None:
         return Contents(self._store, commits, when).read(table.name) if commits else None
-
-
-def among(period: str, periods: Iterable[int]) -> str:
-    """SQL for whether ``period`` is one of ``periods``."""
-    listed = ", ".join(map(str, periods))
-    return f"{period} IN ({listed})" if listed else "false"
-
-
-def distinct_periods(rows: DataFrame, column: str) -> list[int]:
-    """The sorted periods in a column. Their number depends on the time covered, not on the number of rows."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())

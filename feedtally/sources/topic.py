@@ -12,8 +12,9 @@ from feedtally.plans.spread import leaves_cores_idle, over_all_cores
 
 KAFKA_PREFIX = "kafka://"
 
-# A replay is cut into micro-batches that the cluster can cache, so a failure loses little work.
+# A replay or a backlog is cut into micro-batches that the cluster can cache, so a failure loses little work.
 _REPLAY_BYTES_PER_CORE = 256 * 2**20
+_BACKLOG_RECORDS_PER_CORE = 250_000
 
 # By default Spark skips a new file whose time of modification is a week before that of the newest.
 _ANY_AGE = "36500d"
@@ -57,8 +58,9 @@ def stream_topic(spark: SparkSession, source: str, options: Mapping[str, str]) -
     """Topic records from ``kafka://brokers/topic`` or a Parquet path; ``options`` go to Spark's reader."""
     cores = spark.sparkContext.defaultParallelism
     if source.startswith(KAFKA_PREFIX):
-        # Records are routed by rule, so one partition may hold a large share. This splits it by offsets.
-        options = kafka_options(source, {"minPartitions": str(cores), **options})
+        # Records are routed by rule, so one partition may hold a large share. minPartitions splits it by offsets.
+        sized = {"minPartitions": str(cores), "maxOffsetsPerTrigger": str(cores * _BACKLOG_RECORDS_PER_CORE)}
+        options = kafka_options(source, {**sized, **options})
         return records_from_kafka(spark.readStream.format("kafka").options(**options).load())
     if "maxFilesPerTrigger" not in options:
         options = {"maxBytesPerTrigger": str(cores * _REPLAY_BYTES_PER_CORE), **options}

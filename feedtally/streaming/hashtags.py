@@ -9,16 +9,18 @@ from feedtally.functions.times import MINUTE, period_start
 from feedtally.operators import hashtags
 from feedtally.operators.deliveries import countable_posts
 from feedtally.plans.scratch import cached
-from feedtally.sinks.store import Mode, Step, Table, TableStore, among, distinct_periods
+from feedtally.sinks.periods import Periods
+from feedtally.sinks.store import Mode, Step, Table, TableStore
 from feedtally.sources.messages import parse_posts
 from feedtally.sources.topic import stream_parquet
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
 SLIDING_TOP = Table("sliding_hashtags", Mode.REPLACE_PERIODS, period="window_start")
-SESSIONS = Table("hashtag_sessions", Mode.REPLACE_PERIODS, period="last_minute")
 
+_SESSIONS = Table("session_versions", Mode.UPSERT, key=("name", "first_arrived_at"), period="last_minute")
 _MINUTE_COUNTS = Table("partial_minutes", period="minute_start")
 _STREAMED_HASHTAGS = Table("streamed_hashtags", Mode.UPSERT, key=("rule_id", "name"))
+_KNOWN_HASHTAGS = Table("known_hashtags")
 
 
 def start_sliding_top(
@@ -28,16 +30,13 @@ def start_sliding_top(
 
     Posts are counted once, per minute. A step ranks again only the windows that hold one of its minutes.
     """
-    offsets = range(0, minutes * MINUTE, MINUTE)
 
     def write_step(records: DataFrame, step: Step) -> None:
         step.write(_MINUTE_COUNTS, hashtags.minute_counts(parse_posts(records)))
         new = step.written(_MINUTE_COUNTS)
-        windows = {minute - offset for minute in distinct_periods(new, "minute_start") for offset in offsets}
-        their_minutes = {window + offset for window in windows for offset in offsets}
-        counts = plus_earlier(new, step.earlier_in(_MINUTE_COUNTS, their_minutes))
-        leaders = hashtags.sliding_top(counts, minutes, limit)
-        step.write(SLIDING_TOP, leaders.where(among("window_start", windows)))
+        windows = Periods.of(new, "minute_start", MINUTE).widened(before=minutes - 1)
+        counts = plus_earlier(new, step.earlier_in(_MINUTE_COUNTS, windows.widened(after=minutes - 1)))
+        step.write(SLIDING_TOP, windows.select(hashtags.sliding_top(counts, minutes, limit), "window_start"))
         step.commit(windows)
 
     return start_steps(config.records(spark), config, write_step)
@@ -48,44 +47,66 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep each hashtag's sessions, open or closed: runs of posts at most ``gap_seconds`` apart.
 
-    Sessions are stored by the minute of their last post. A step takes up only those that its earliest
-    record could extend or join, so a late record can still merge two sessions that had seemed closed.
+    A step takes up only the sessions that its own records could extend or join, and writes only those. A late
+    record can still merge two sessions that had seemed closed; the one that is absorbed is left with no posts.
     """
     last_minute = period_start(MINUTE, "last_arrived_at")
+    reach = (F.min(F.unix_seconds("first_arrived_at")) - gap_seconds).alias("reach")
+
+    def revised(new: DataFrame, recent: DataFrame | None) -> DataFrame:
+        if recent is None:
+            return hashtags.stitch_sessions(new, gap_seconds)
+        touched = recent.join(new.groupBy("name").agg(reach), "name")
+        touched = touched.where(F.unix_seconds("last_arrived_at") >= F.col("reach")).select(new.columns)
+        sessions = hashtags.stitch_sessions(new.union(touched), gap_seconds)
+        versions = sessions.union(touched.withColumn("posts", F.lit(0))).groupBy(*_SESSIONS.key)
+        return versions.agg(*(F.max(name).alias(name) for name in ("last_arrived_at", "posts")))
 
     def write_step(records: DataFrame, step: Step) -> None:
         with cached(hashtags.session_fragments(parse_posts(records), gap_seconds)) as new:
-            reach = new.agg(F.min(F.unix_seconds("first_arrived_at")) - gap_seconds).first()[0]
-            stored = None if reach is None else step.earlier_since(SESSIONS, reach - reach % MINUTE)
-            pieces = plus_earlier(new, stored).withColumn("last_minute", last_minute)
-            sessions = hashtags.stitch_sessions(pieces, gap_seconds)
-            step.write(SESSIONS, sessions.withColumn("last_minute", last_minute))
-            step.commit(distinct_periods(pieces, "last_minute"))
+            earliest = new.agg(reach).first()[0]
+            recent = None if earliest is None else step.earlier_since(_SESSIONS, earliest - earliest % MINUTE)
+            step.write(_SESSIONS, revised(new, recent).withColumn("last_minute", last_minute))
+        step.commit(Periods.of(step.written(_SESSIONS), "last_minute", MINUTE))
 
     return start_steps(config.records(spark), config, write_step)
 
 
+def read_sessions(store: TableStore) -> DataFrame:
+    """The sessions that :func:`start_sessions` has found."""
+    return store.read(_SESSIONS.name).where(F.col("posts") > 0).drop("last_minute")
+
+
 def start_new_hashtags(spark: SparkSession, config: StreamConfig, archive: str) -> StreamingQuery:
-    """Follow each rule's hashtags in the stream, and whether the post archive at ``archive`` knows them.
+    """Note which hashtags the post archive at ``archive`` knows, and follow each rule's hashtags in the stream.
 
-    A join with the archive would scan it for every micro-batch. Instead it is a second input of the same
-    aggregation: each of its files is read once, and marks its hashtags as known in the keyed state.
+    The keyed state holds only what the stream has seen, and no micro-batch reads the archive.
     """
-    archived = countable_posts(stream_parquet(spark, archive, schemas.POST_ARCHIVE, {}))
-    known_uses = hashtags.hashtag_uses(archived, "rule_id")
-    live_uses = hashtags.hashtag_uses(parse_posts(config.records(spark)), "rule_id", "arrived_at")
-    seen = (
-        live_uses.unionByName(known_uses, allowMissingColumns=True)
-        .groupBy("rule_id", "name")
-        .agg(
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.count("arrived_at").alias("posts"),
-            F.bool_or(F.isnull("arrived_at")).alias("known"),
-        )
-    )
-    return start_upserts(seen.where(F.col("posts") > 0), config, _STREAMED_HASHTAGS)
+    note_known_hashtags(spark, archive, config.output)
+    uses = hashtags.hashtag_uses(parse_posts(config.records(spark)), "rule_id", "arrived_at")
+    measures = [F.min("arrived_at").alias("first_arrived_at"), F.count("*").alias("posts")]
+    return start_upserts(uses.groupBy("rule_id", "name").agg(*measures), config, _STREAMED_HASHTAGS)
+
+
+def note_known_hashtags(spark: SparkSession, archive: str, output: str) -> None:
+    """Store the rules and hashtags of the archive's files that no earlier call has read. It keeps no state."""
+
+    def write_step(deliveries: DataFrame, step: Step) -> None:
+        step.write(_KNOWN_HASHTAGS, hashtags.hashtag_uses(countable_posts(deliveries), "rule_id").distinct())
+        step.commit()
+
+    known = _known_store(TableStore(spark, output)).root
+    files = stream_parquet(spark, archive, schemas.POST_ARCHIVE, {})
+    start_steps(files, StreamConfig(archive, known, f"{known}/_checkpoint"), write_step).awaitTermination()
 
 
 def read_new_hashtags(store: TableStore) -> DataFrame:
     """The hashtags that :func:`start_new_hashtags` has found in a rule's stream but not in its archive."""
-    return store.read(_STREAMED_HASHTAGS.name).where(~F.col("known")).drop("known")
+    streamed, known = store.read(_STREAMED_HASHTAGS.name), _known_store(store)
+    if not known.commits():
+        return streamed
+    return streamed.join(known.read(_KNOWN_HASHTAGS.name), list(_STREAMED_HASHTAGS.key), "left_anti")
+
+
+def _known_store(store: TableStore) -> TableStore:
+    return TableStore(store.spark, f"{store.root}/_archive")

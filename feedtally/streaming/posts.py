@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.functions.posts import popularity
 from feedtally.operators import conversations
 from feedtally.operators.deliveries import identified_posts
-from feedtally.sinks.store import Mode, Step, Table, TableStore, distinct_periods
+from feedtally.sinks.periods import Periods
+from feedtally.sinks.store import Mode, Step, Table, TableStore
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
@@ -48,13 +49,10 @@ def start_early_reactions(
     def write_step(records: DataFrame, step: Step) -> None:
         step.write(_SIGHTINGS, conversations.sightings(parse_posts(records), within_seconds))
         new = step.written(_SIGHTINGS)
-        slots = distinct_periods(new, "slot")
-
-        def stored(shift: int) -> DataFrame | None:
-            return step.earlier_in(_SIGHTINGS, {*slots, *(slot + shift for slot in slots)})
-
-        matches = conversations.early_reactions(new, plus_earlier(new, stored(-within_seconds)), within_seconds)
-        if (waiting := stored(within_seconds)) is not None:
+        slots = Periods.of(new, "slot", within_seconds)
+        targets = plus_earlier(new, step.earlier_in(_SIGHTINGS, slots.widened(before=1)))
+        matches = conversations.early_reactions(new, targets, within_seconds)
+        if (waiting := step.earlier_in(_SIGHTINGS, slots.widened(after=1))) is not None:
             matches = matches.union(conversations.early_reactions(waiting, new, within_seconds))
         step.write(_MATCHES, matches)
         step.commit(slots)

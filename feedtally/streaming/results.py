@@ -17,17 +17,18 @@ from feedtally.functions.times import BATCH_SECONDS
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
 from feedtally.plans.scratch import cached
-from feedtally.schemas import TOPIC_ORDER
+from feedtally.schemas import INGESTED_POSTS, TOPIC_ORDER
 from feedtally.sinks.console import print_client_counts
 from feedtally.sinks.database import Database
-from feedtally.sinks.store import Mode, Step, Table, distinct_periods
+from feedtally.sinks.periods import Periods
+from feedtally.sinks.store import Mode, Step, Table
 from feedtally.sources.messages import accepted_posts, malformed_records, parse_records
 from feedtally.streaming.runner import StreamConfig, start_steps
 
 QUARANTINE = Table("quarantine")
 
-# Gets each table's complete rows for the batches that were just written, and the starts of those batches.
-Subscriber = Callable[[Mapping[str, DataFrame], Sequence[int]], None]
+# Gets each table's complete rows for the batches that were just written, and those batches.
+Subscriber = Callable[[Mapping[str, DataFrame], Periods], None]
 
 # No result table needs these, so they are not cached.
 _UNUSED_FIELDS = ("delivery_id", "created_at", "author_id", "matching_rules")
@@ -66,14 +67,34 @@ def start_result_tables(
 
 
 def start_live_job(
-    spark: SparkSession, config: StreamConfig, stop_words: DataFrame, database: Database, preview: bool = False
+    spark: SparkSession,
+    config: StreamConfig,
+    stop_words: DataFrame,
+    database: Database | None,
+    *,
+    interval_seconds: int | None = BATCH_SECONDS,
+    tables: Collection[str] = TABLES,
+    caps: Caps = DEFAULT_CAPS,
+    preview: bool = False,
 ) -> StreamingQuery:
-    """The deployed form: every ten seconds on the clock, commit the new rows to the ten database tables.
+    """The deployed form: every ten seconds on the clock, commit the new rows to the store and the database.
 
-    It runs until it is stopped. ``config.output`` keeps the partial summaries and the quarantine.
+    It runs until it is stopped or, without an interval, until it has caught up. The database's tables are
+    checked before anything is read or written.
     """
-    on_the_clock = replace(config, interval_seconds=BATCH_SECONDS)
-    return start_result_tables(spark, on_the_clock, stop_words, preview=preview, subscribers=[database.replace])
+    if database:
+        database.prepare(empty_tables(spark, tables))
+    on_the_clock = replace(config, interval_seconds=interval_seconds)
+    subscribers = [database.replace] if database else []
+    return start_result_tables(
+        spark, on_the_clock, stop_words, tables=tables, caps=caps, preview=preview, subscribers=subscribers
+    )
+
+
+def empty_tables(spark: SparkSession, tables: Collection[str] = TABLES) -> dict[str, DataFrame]:
+    """The result tables without rows, which tells their columns."""
+    nothing, needed = spark.createDataFrame([], INGESTED_POSTS), summaries(tables, None, TOPIC_ORDER)
+    return {name: view(summary.build(nothing)) for summary in needed for name, view in summary.tables.items()}
 
 
 def _parts_table(summary: Summary) -> Table:
@@ -84,7 +105,7 @@ def _result_table(name: str) -> Table:
     return Table(name, Mode.REPLACE_PERIODS, period="batch_start")
 
 
-def _write_parts(parsed: DataFrame, needed: Sequence[Summary], quarantine: bool, step: Step) -> list[int]:
+def _write_parts(parsed: DataFrame, needed: Sequence[Summary], quarantine: bool, step: Step) -> Periods:
     """Write the micro-batch's own summaries and malformed records, and return the batches that it touches."""
 
     def write_part(summary: Summary, posts: DataFrame) -> None:
@@ -92,12 +113,12 @@ def _write_parts(parsed: DataFrame, needed: Sequence[Summary], quarantine: bool,
 
     if len(needed) == 1 and not quarantine:
         write_part(needed[0], accepted_posts(parsed))
-        return distinct_periods(step.written(_parts_table(needed[0])), "batch_start")
+        return Periods.of(step.written(_parts_table(needed[0])), "batch_start", BATCH_SECONDS)
 
     with cached(parsed.drop(*_UNUSED_FIELDS)) as shared:
         posts = accepted_posts(shared)
         # This also fills the cache, so each record is parsed once however many tables it feeds.
-        batches = distinct_periods(posts, "batch_start")
+        batches = Periods.of(posts, "batch_start", BATCH_SECONDS)
         writes = [partial(write_part, summary, posts) for summary in needed]
         if quarantine:
             writes.append(partial(step.write, QUARANTINE, malformed_records(shared).hint("rebalance")))
@@ -105,7 +126,7 @@ def _write_parts(parsed: DataFrame, needed: Sequence[Summary], quarantine: bool,
     return batches
 
 
-def _write_tables(summary: Summary, batches: Sequence[int], step: Step) -> None:
+def _write_tables(summary: Summary, batches: Periods, step: Step) -> None:
     """Write the complete rows of the touched batches to the tables that a summary feeds."""
     whole = step.written(_parts_table(summary))
     if (earlier := step.earlier_in(_parts_table(summary), batches)) is not None:

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtally.functions.amounts import added, exact, saturated
 from feedtally.functions.posts import popularity
-from feedtally.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_start, whole_millis
+from feedtally.functions.times import (
+    BATCH_SECONDS,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_start,
+    whole_millis,
+)
 from feedtally.operators.deliveries import countable_posts
 from feedtally.operators.rules import daily_totals
 from feedtally.plans.scratch import cached
 from feedtally.schemas import METRICS, POST_ARCHIVE
-from feedtally.sinks.store import INITIAL_LOAD, Mode, Step, Table, TableStore, distinct_periods
+from feedtally.sinks.periods import Periods
+from feedtally.sinks.store import INITIAL_LOAD, Mode, Step, Table, TableStore
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming.runner import StreamConfig, plus_earlier, start_steps, start_upserts
 
-RUNNING_TOTALS = Table("running_totals", Mode.REPLACE_PERIODS, period="batch_start")
+RUNNING_TOTALS = Table("running_totals", Mode.UPSERT, key=("rule_id", "batch_start"), period="batch_start")
 GRAND_TOTALS = Table("grand_totals", Mode.REPLACE_ALL)
 DAILY_TOTALS = Table("daily_totals", Mode.UPSERT, key=("day", "rule_id"))
 EVENT_TIME_COUNTS = Table("event_time_counts", Mode.UPSERT, key=("rule_id", "minute_start"))
@@ -26,22 +35,23 @@ def start_running_totals(spark: SparkSession, config: StreamConfig) -> Streaming
     """Keep each rule's posts and popularity per batch, with their totals up to and including that batch.
 
     One row of grand totals per rule is carried from step to step. A batch's running total is the grand
-    total less the batches after it, so a step rewrites only the batches from its earliest record on.
+    total less the batches after it, so a step rewrites only its own rules, each from its earliest record on.
     """
     sums = [F.sum(name).alias(name) for name in _RUNNING_MEASURES]
 
     def write_step(records: DataFrame, step: Step) -> None:
-        posts = parse_posts(records).withColumns({"posts": F.lit(1), "popularity": popularity()})
+        posts = parse_posts(records).withColumns({"posts": F.lit(1), "popularity": exact(popularity())})
         with cached(posts.groupBy("rule_id", "batch_start").agg(*sums)) as new:
-            batches = distinct_periods(new, "batch_start")
+            earliest = new.agg(F.min("batch_start")).first()[0]
             everything = plus_earlier(new.drop("batch_start"), step.earlier(GRAND_TOTALS))
             step.write(GRAND_TOTALS, everything.groupBy("rule_id").agg(*sums))
-            stored = step.earlier_since(RUNNING_TOTALS, batches[0]) if batches else None
-            revised = plus_earlier(new, stored).groupBy("rule_id", "batch_start").agg(*sums)
+            touched = None if earliest is None else step.earlier_since(RUNNING_TOTALS, earliest)
+            if touched is not None:
+                starts = new.groupBy("rule_id").agg(F.min("batch_start").alias("earliest"))
+                touched = touched.join(starts, "rule_id").where(F.col("batch_start") >= F.col("earliest"))
+            revised = plus_earlier(new, touched).groupBy("rule_id", "batch_start").agg(*sums)
             step.write(RUNNING_TOTALS, _with_running_totals(revised, step.written(GRAND_TOTALS)))
-        if stored is not None:
-            batches = distinct_periods(step.written(RUNNING_TOTALS), "batch_start")
-        step.commit(batches)
+        step.commit(Periods.of(step.written(RUNNING_TOTALS), "batch_start", BATCH_SECONDS))
 
     return start_steps(config.records(spark), config, write_step)
 
@@ -50,7 +60,7 @@ def _with_running_totals(last_batches: DataFrame, grand_totals: DataFrame) -> Da
     """The window sees one row per batch of a rule, so its size does not depend on the rule's volume."""
     newest_first = Window.partitionBy("rule_id").orderBy(F.desc("batch_start"))
     running = [
-        (F.col(f"grand.{name}") - F.sum(name).over(newest_first) + F.col(name)).alias(f"running_{name}")
+        saturated(F.col(f"grand.{name}") - F.sum(name).over(newest_first) + F.col(name)).alias(f"running_{name}")
         for name in _RUNNING_MEASURES
     ]
     grand = grand_totals.select("rule_id", F.struct(*_RUNNING_MEASURES).alias("grand"))
@@ -73,7 +83,7 @@ def start_daily_totals(spark: SparkSession, config: StreamConfig, archive: str)
 
     def with_history(streamed: DataFrame) -> DataFrame:
         totals = [
-            (F.col(f"streamed.{name}") + F.coalesce(f"loaded.{name}", F.lit(0))).alias(name)
+            added(F.col(f"streamed.{name}"), F.zeroifnull(f"loaded.{name}")).alias(name)
             for name in ("posts", *METRICS)
         ]
         key = list(DAILY_TOTALS.key)

@@ -77,6 +77,12 @@ def test_backfill_one_day(spark, run, tmp_path):
     assert {(batch - T0) // 86_400 for (batch,) in batches} == {-1}
 
 
+def test_a_drill_that_could_not_crash_says_so(run, config):
+    feed.add_file(config.source, [])
+    with pytest.raises(SystemExit, match="no crash was rehearsed"):
+        run("drill --topic {tmp}/topic --stop-words {stop_words} --output {tmp}/output")
+
+
 def test_merge_posts(awkward_dir, run, export):
     run("merge-posts --archive {post_archive} --topic {topic_records} --output {tmp}/output")
     assert_matches_sql(export("current_posts"), live.MERGE_LATEST_POSTS_SQL, awkward_dir)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedtally import schemas
 from feedtally.sinks.store import TableStore
-from feedtally.sources.topic import kafka_options
+from feedtally.sources.topic import kafka_options, stream_topic
 from feedtally.streaming.results import start_result_tables
 from tests import feed
 from tests.compare import rows_of
@@ -29,6 +29,19 @@ def test_a_source_needs_brokers_and_a_topic(source):
         kafka_options(source, {})
 
 
+@pytest.mark.parametrize("limit", [None, "5"])
+def test_a_backlog_is_read_in_bounded_micro_batches(spark, monkeypatch, limit):
+    def refuse(reader, **options):
+        raise LookupError(options)
+
+    monkeypatch.setattr(DataStreamReader, "options", refuse)
+    with pytest.raises(LookupError) as asked:
+        stream_topic(spark, "kafka://one:9092/posts", {"maxOffsetsPerTrigger": limit} if limit else {})
+    (options,), cores = asked.value.args, spark.sparkContext.defaultParallelism
+    assert options["maxOffsetsPerTrigger"] == (limit or str(250_000 * cores))
+    assert (options["startingOffsets"], options["minPartitions"]) == ("latest", str(cores))
+
+
 def stand_in_connector(rows_by_topic):
     class Reader(SimpleDataSourceStreamReader):
         def __init__(self, rows):

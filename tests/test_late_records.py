@@ -24,6 +24,10 @@ def deliver(spark, config):
     return run
 
 
+def last_written(store, table, *columns):
+    return rows_of(store.spark.read.parquet(store.folder(table, store.commits()[-1])), *columns)
+
+
 def test_a_name_that_leads_no_part_of_a_batch_can_lead_the_whole(deliver):
     options = {"tables": ["tweet_hashtags"], "caps": Caps(top_terms=1), "quarantine": False}
 
@@ -60,17 +64,30 @@ def test_a_late_post_raises_all_later_running_totals(deliver):
         ("7", T0 + 20, 3, 7),
         ("8", T0 + 20, 1, 0),
     ]
+    assert last_written(store, "running_totals", "rule_id", "batch_start") == [("7", T0 + 10), ("7", T0 + 20)]
 
 
 def test_a_late_post_joins_two_sessions_that_are_exactly_one_gap_away(deliver):
     def sessions_after(*times):
         store = deliver(hashtags.start_sessions, *(post(at=at, tags=["Sun"]) for at in times))
-        return rows_of(store.read("hashtag_sessions"), "first_arrived_at", "posts")
+        return rows_of(hashtags.read_sessions(store), "first_arrived_at", "posts")
 
     assert sessions_after(0, 600, 900.000001) == [(instant(0), 1), (instant(600), 1), (instant(900.000001), 1)]
     assert sessions_after(300) == [(instant(0), 3), (instant(900.000001), 1)]
 
 
+def test_a_late_post_rewrites_only_the_sessions_of_its_own_hashtags(deliver):
+    deliver(hashtags.start_sessions, post(at=0, tags=["sun"]), post(at=1000, tags=["sun", "rain"]))
+    store = deliver(hashtags.start_sessions, post(at=900, tags=["sun"]))
+    columns = ("name", "first_arrived_at", "posts")
+    assert last_written(store, "session_versions", *columns) == [("sun", instant(900), 2), ("sun", instant(1000), 0)]
+    assert rows_of(hashtags.read_sessions(store), *columns) == [
+        ("rain", instant(1000), 1),
+        ("sun", instant(0), 1),
+        ("sun", instant(900), 2),
+    ]
+
+
 def test_an_earlier_delivery_that_is_read_later_becomes_the_first(deliver):
     deliver(posts.start_distinct_posts, post("a", 10**6, counts=[5]))
     store = deliver(posts.start_distinct_posts, post("a", 0, rules=["8"]), post("", 0), partition=1)

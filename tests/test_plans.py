@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from feedtally import schemas
 from feedtally.functions.times import utc_day
+from feedtally.jobs import current_posts
+from feedtally.jobs.compaction import compact
 from feedtally.operators.deliveries import arrived_between
 from feedtally.plans.scratch import materialize, scratch_folder
 from feedtally.plans.spread import leaves_cores_idle
 from feedtally.queries.catalog import QUERIES
-from feedtally.sources import tables
+from feedtally.sinks.store import Step, TableStore
+from feedtally.sources import messages, tables
 from tests import feed
 
 
@@ -48,9 +51,28 @@ def test_leading_rows_are_picked_before_the_shuffle(spark, awkward_dir, plan_of,
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
-def test_a_record_is_parsed_once_however_many_filters_follow(spark, awkward_dir, plan_of):
-    posts = tables.topic_posts(spark, awkward_dir).where(F.col("lang") == "en").where(F.col("text") != "")
-    assert plan_of(posts).count("from_json(") == 1
+def test_a_good_record_is_parsed_once_however_many_filters_follow(spark, plan_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(messages, "_second_reading", lambda: "raise_error(concat('read again: ', record_value))")
+    folder = feed.write_tables(tmp_path, [feed.records(feed.post(lang="en", text="sun"))])
+    posts = tables.topic_posts(spark, folder).where(F.col("lang") == "en").where(F.col("text") != "")
+    assert plan_of(posts).count("from_json(") == 1 and posts.count() == 1
+
+
+def test_a_merge_does_not_shuffle_the_stored_posts(spark, archived, as_if_huge, plan_of, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    for at in range(3):
+        current_posts.merge_archive(store, archived(feed.post("a", at), feed.post(f"new{at}")))
+    compact(store)
+    assert [(commit.first_step, commit.last_step) for commit in store.commits()] == [(0, 1), (2, 2)]
+    assert current_posts.read_current_posts(store).count() == 4
+
+    plans, write = [], Step.write
+    monkeypatch.setattr(Step, "write", lambda *args: plans.append(plan_of(args[-1])) or write(*args))
+    current_posts.merge_archive(store, archived(feed.post("a", 9)))
+    tree = plans[0].split("\n\n")[0].splitlines()
+    scan = next(at for at, line in enumerate(tree) if "feedtally_" in line)
+    matching = max(at for at in range(scan) if "LeftSemi" in tree[at])
+    assert "Bucketed: true" in plans[0] and not any("Exchange" in line for line in tree[matching:scan])
 
 
 def test_a_range_of_days_reaches_the_scan_and_prunes_folders(spark, archived, plan_of, tmp_path):

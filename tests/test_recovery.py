@@ -10,6 +10,7 @@ from feedtally.jobs.compaction import compact
 from feedtally.jobs.recovery_drill import run_recovery_drill
 from feedtally.queries import ingest, live, result_tables
 from feedtally.queries.catalog import QUERIES, sql_of
+from feedtally.sinks.periods import Periods
 from feedtally.sinks.store import TableStore
 from feedtally.sources import tables
 from feedtally.streaming.results import start_result_tables
@@ -63,7 +64,8 @@ def test_a_job_survives_restarts_a_crash_and_a_compaction(spark, awkward_dir, co
 
 def test_the_drill_repeats_one_step_and_quarantines_each_record_once(spark, awkward_dir, tmp_path):
     topic = tables.table_path(awkward_dir, "topic_records")
-    store = run_recovery_drill(spark, topic, tables.stop_words(spark, awkward_dir), str(tmp_path))
+    store, crashed = run_recovery_drill(spark, topic, tables.stop_words(spark, awkward_dir), str(tmp_path))
+    assert crashed and not (tmp_path / "topic").exists()
     assert sorted(commit.last_step for commit in store.markers.finished()) == [1, 2, 2, 3]
     assert_matches_sql(store.read("quarantine"), ingest.INGEST_QUARANTINE_SQL, awkward_dir)
 
@@ -85,7 +87,7 @@ def test_a_subscriber_that_failed_gets_the_same_rows_again(spark, config):
     with pytest.raises(StreamingQueryException, match="the database is away"):
         count_types(spark, config, subscribers=[flaky])
     assert count_types(spark, config, subscribers=[flaky]) == [(T0, 2)]
-    assert received == [([(T0, 2, 0, 0, 0, "7")], [T0])] * 2
+    assert received == [([(T0, 2, 0, 0, 0, "7")], Periods.starting([T0], 10))] * 2
 
 
 def test_a_file_that_was_written_long_ago_is_read_when_it_appears(spark, config):

@@ -1,10 +1,16 @@
 """Steps show whole or not at all, and doing one again replaces it."""
 
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from feedtally.filesystem import FileSystem
 from feedtally.jobs.compaction import compact, obsolete_paths
+from feedtally.sinks import commits
+from feedtally.sinks.commits import Commit
+from feedtally.sinks.periods import Periods
 from feedtally.sinks.store import Mode, Table, TableStore
 from tests.compare import rows_of
 
@@ -28,6 +34,18 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
+@pytest.fixture
+def listed(monkeypatch):
+    """The names that were fetched from folders."""
+    names, fetch = [], FileSystem.names
+    monkeypatch.setattr(FileSystem, "names", lambda *args: names.extend(found := fetch(*args)) or found)
+    return names
+
+
+def hours(*numbers):
+    return Periods.starting(numbers, 1)
+
+
 def write(store, table, rows, number=None):
     step = store.begin(number)
     step.write(table, store.spark.createDataFrame(rows, "hour BIGINT, name STRING, value BIGINT").coalesce(1))
@@ -36,7 +54,7 @@ def write(store, table, rows, number=None):
 
 def write_steps(store, table):
     for rows, periods in STEPS:
-        write(store, table, rows).commit(periods)
+        write(store, table, rows).commit(hours(*periods))
 
 
 @pytest.mark.parametrize("mode", Mode)
@@ -60,18 +78,18 @@ def test_obsolete_paths_are_reported_but_neither_read_nor_removed(store):
 
 
 def test_an_unfinished_step_stays_invisible(store):
-    write(store, LOG, [(1, "kept", 1)]).commit([1])
+    write(store, LOG, [(1, "kept", 1)]).commit(hours(1))
     write(store, LOG, [(1, "crashed", 1)])
     assert rows_of(store.read("log"), "name") == [("kept",)]
 
 
 def test_a_repeated_step_neither_sees_nor_keeps_its_first_attempt(store):
-    write(store, LOG, [(1, "before", 1)]).commit([1])
-    write(store, LOG, [(1, "first attempt", 1)], 1).commit([1])
+    write(store, LOG, [(1, "before", 1)]).commit(hours(1))
+    write(store, LOG, [(1, "first attempt", 1)], 1).commit(hours(1))
     reader = store.read("log")
     again = write(store, LOG, [(1, "second attempt", 1)], 1)
     assert rows_of(again.earlier(LOG), "name") == [("before",)]
-    again.commit([1])
+    again.commit(hours(1))
     assert rows_of(store.read("log"), "name") == [("before",), ("second attempt",)]
     assert rows_of(reader, "name") == [("before",), ("first attempt",)]
 
@@ -79,17 +97,17 @@ def test_a_repeated_step_neither_sees_nor_keeps_its_first_attempt(store):
 def test_a_step_opens_only_the_commits_that_concern_its_periods(store):
     write_steps(store, LOG)
     step = store.begin()
-    for recent in (step.earlier_in(LOG, [4, 9]), step.earlier_since(LOG, 4)):
+    for recent in (step.earlier_in(LOG, hours(4, 9)), step.earlier_since(LOG, 4)):
         assert rows_of(recent) == [(4, "a", 4)]
         assert len(recent.inputFiles()) == 1
-    assert step.earlier_in(LOG, [0, 5]) is None
+    assert step.earlier_in(LOG, hours(0, 5)) is None
 
 
 def test_of_two_runs_at_once_the_slower_fails_instead_of_hiding_the_other(store):
     slower, faster = (write(store, LOG, [(1, name, 1)]) for name in ("slower", "faster"))
-    faster.commit([1])
+    faster.commit(hours(1))
     with pytest.raises(RuntimeError, match="another job"):
-        slower.commit([1])
+        slower.commit(hours(1))
     assert rows_of(store.read("log"), "name") == [("faster",)]
 
 
@@ -97,7 +115,7 @@ def test_a_compaction_does_not_disturb_a_step_in_progress(store):
     write_steps(store, LOG)
     step = write(store, LOG, [(5, "a", 5)])
     compact(store)
-    step.commit([5])
+    step.commit(hours(5))
     assert rows_of(store.read("log")) == [*RESULTS[Mode.APPEND], (5, "a", 5)]
 
 
@@ -109,3 +127,58 @@ def test_a_store_belongs_to_one_job(store):
         store.read("other")
     with pytest.raises(ValueError, match="other tables"):
         write(store, Table("other"), []).commit()
+
+
+def test_a_plain_read_fails_rather_than_counting_replaced_rows(spark, store):
+    write_steps(store, Table("rows", Mode.REPLACE_PERIODS, period="hour"))
+    for folder in (f"{store.root}/rows", store.root):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(folder)
+
+
+def test_a_running_job_does_not_list_a_week_of_old_markers_again(store, listed):
+    write(store, LOG, [(0, "a", 0)]).commit(hours(0))
+    marker = Path(store.markers.path(store.commits()[0]))
+    for number in range(1, 60_000):
+        path = Path(store.markers.path(Commit(number, number, 0, number, number)))
+        path.parent.mkdir(exist_ok=True)
+        path.hardlink_to(marker)
+    write(store, LOG, [(60_000, "a", 1)]).commit(hours(60_000))
+
+    listed.clear()
+    step = write(store, LOG, [(60_000, "b", 2)], 60_001)
+    assert rows_of(step.earlier_in(LOG, hours(60_000))) == [(60_000, "a", 1)]
+    step.commit(hours(60_000))
+    assert len(listed) <= 2 * commits.STEPS_PER_FOLDER
+
+
+def test_compactions_merge_like_a_binary_counter_and_readers_skip_what_they_cover(store, listed, monkeypatch):
+    monkeypatch.setattr(commits, "STEPS_PER_FOLDER", 2)
+    for number in range(12):
+        write(store, LOG, [(number, "a", 1)]).commit(hours(number))
+        if number % 2:
+            compact(TableStore(store.spark, store.root))
+    listed.clear()
+    assert [(c.first_step, c.last_step) for c in store.commits()] == [(0, 0), (1, 8), (9, 10), (11, 11)]
+    assert {Commit.parse(name).last_step for name in listed if name.endswith(".json")} == {0, 1, 8, 9, 10, 11}
+    assert rows_of(store.read("log"), "hour") == [(number,) for number in range(12)]
+
+
+def test_a_running_job_notices_a_compaction_whose_inputs_are_gone(store):
+    write_steps(store, LOG)
+    compact(TableStore(store.spark, store.root))
+    for path in map(Path, obsolete_paths(store)):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert rows_of(store.begin().earlier_in(LOG, hours(3))) == [(3, "a", 2), (3, "a", 3)]
+
+
+def test_neighbouring_periods_travel_as_one_range(spark):
+    assert Periods.starting([50, 0, 10, 30, 40], 10).ranges == ((0, 20), (30, 60))
+    year = spark.range(-20, 31_536_000, 10).where("id <> 500")
+    assert Periods.of(year.union(year), "id", 10) == Periods(10, ((-20, 500), (510, 31_536_000)))
+
+
+@pytest.mark.parametrize("count", [0, 3, 2000])
+def test_rows_are_selected_by_any_number_of_ranges(spark, count):
+    chosen = Periods.starting(range(0, 30 * count, 30), 10).widened(after=1).select(spark.range(0, 70_000, 10), "id")
+    assert rows_of(chosen) == [(start,) for start in range(0, 30 * count, 10) if start % 30 < 20]
