@@ -81,7 +81,8 @@ AWKWARD_TEXTS = [
     "MIT-license, apache\nLicense; GNU general  public license mit mit license mit licensed general license",
     "Licensed under the Apache License, Version 2.0. All rights reserved. MİT license, mit licenseé",
     "😀 a@b.cc+d@e.ff x@y a.b@c..d 10.0.0.1.2 256.1.1.1 000000000000000000001.2.3.255 1.2.3 1234.5.6.7.8.9.1.2",
-    "4111 1111-1111 1111, 4111111111111112; 4111  1111 1111 1111 +1 (555) 010-0000. +12 3 +4111111111111111 +1.22.33.144",
+    "4111 1111-1111 1111, 4111111111111112; 4111  1111 1111 1111",
+    "+1 (555) 010-0000. +12 3 +4111111111111111 +1.22.33.144",
     " | ".join(prose(5, 60).split()),
     "a b c d a b c\nsame\nsame\n same\n \n \n#$%",
 ]
@@ -120,4 +121,5 @@ def write_awkward_tables(folder: Path) -> str:
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a table in a data folder."""
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))

@@ -37,7 +37,8 @@ def test_the_automaton_finds_every_window(specimens, text):
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_leaks_equal_those_of_every_window(spark, folder, texts, monkeypatch, blocks):
     stored = set(table_rows(folder, "benchmark", "item_id", "text"))
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", sum(len((text or "").encode()) for _, text in stored) / blocks + 1)
+    size = sum(len((text or "").encode()) for _, text in stored)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", size / blocks + 1)
     items = [Item(str(number), words, min(len(words), 10)) for number, text in stored if (words := bare_words(text))]
     expected = []
     for doc_id, text in sorted(texts.items()):

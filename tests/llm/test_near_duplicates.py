@@ -38,7 +38,7 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(documents, monkeypatch,
     monkeypatch.setattr(near_links, "GUESTS_PER_SITTING", 20)
     rng, original = random.Random(3), prose(1, 120)
     strangers = [edited(original, *rng.sample(range(5, 115, 5), 4), mark=f"s{n}") for n in range(60)]
-    partners = [edited(text, *rng.sample(range(120), rng.randint(3, 4)), mark=f"p{n}") for n, text in enumerate(strangers)]
+    partners = [edited(strangers[n], *rng.sample(range(120), rng.randint(3, 4)), mark=f"p{n}") for n in range(60)]
     family = [edited(original, rng.randrange(120), mark=f"f{n}") for n in range(100)]
     at_threshold = [" ".join(prose(seed, 104).split()[:end]) for seed in range(10, 30) for end in (104, 79 - seed % 2)]
     texts = strangers + partners + family + at_threshold
