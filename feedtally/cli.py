@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally import schemas
 from feedtally.functions.times import BATCH_SECONDS
-from feedtally.jobs import author_reach, compaction, current_posts
+from feedtally.jobs import author_reach, compaction, current_posts, upgrade
 from feedtally.jobs.backfill import backfill
+from feedtally.jobs.quarantine_replay import submit_repairs
 from feedtally.jobs.recovery_drill import run_recovery_drill
 from feedtally.operators.deliveries import arrived_between, countable_posts
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps
@@ -22,7 +23,7 @@ from feedtally.sinks.database import Database
 from feedtally.sinks.store import TableStore
 from feedtally.sources.messages import parse_posts
 from feedtally.streaming import hashtags, ingest, posts, totals
-from feedtally.streaming.results import start_live_job
+from feedtally.streaming.results import read_quarantine, start_live_job
 from feedtally.streaming.runner import StreamConfig
 
 # An argument would show in process lists and in Spark's event log.
@@ -44,6 +45,7 @@ _VIEWS_WITH_HISTORY = ("daily_totals", "new_hashtags")
 
 # Results that are finished when they are read, from tables of another shape.
 _READERS = {
+    "quarantine": read_quarantine,
     "hashtag_sessions": hashtags.read_sessions,
     "new_hashtags": hashtags.read_new_hashtags,
     "early_reactions": posts.read_early_reactions,
@@ -64,6 +66,8 @@ def _stream(args: Namespace) -> None:
     """Fill the ten result tables and the quarantine for every ten-second batch of the topic."""
     spark = build_session()
     config = _stream_config(args)
+    if args.existing:
+        upgrade.require_upgraded(spark, args.existing, config.output)
     start_live_job(
         spark,
         config,
@@ -72,6 +76,7 @@ def _stream(args: Namespace) -> None:
         interval_seconds=config.interval_seconds,
         tables=args.tables,
         caps=_caps(args),
+        repairs=args.accept_repairs,
         preview=args.preview,
     ).awaitTermination()
 
@@ -98,6 +103,16 @@ def _backfill(args: Namespace) -> None:
     )
 
 
+def _repair(args: Namespace) -> None:
+    """Submit the repairable records of the quarantine to the job that set them aside."""
+    print(f"submitted {submit_repairs(TableStore(build_session(), args.store))} records")
+
+
+def _upgrade(args: Namespace) -> None:
+    """Take over the Parquet result tables of an earlier deployment, which have no batch column."""
+    upgrade.upgrade_tables(build_session(), args.existing, args.output, args.accept_repairs)
+
+
 def _merge_posts(args: Namespace) -> None:
     """Merge the archive, a stored topic or both into the table of current posts."""
     if not (args.archive or args.topic):
@@ -203,7 +218,8 @@ def _parser() -> ArgumentParser:
     output = _path_option("--output", "folder for this job's tables")
     store = _path_option("--store", "the --output of another command")
 
-    stream = command("stream", _stream, _source_options, output, stop_words, _result_options)
+    stream = command("stream", _stream, _source_options, output, stop_words, _result_options, _repairs_option)
+    stream.add_argument("--existing", metavar="PATH", help="earlier tables that upgrade must have taken over")
     stream.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, help="fill only these")
     stream.add_argument("--preview", action="store_true", help="print up to ten client counts per batch")
 
@@ -219,6 +235,8 @@ def _parser() -> ArgumentParser:
 
     command("sketch-authors", _sketch_authors, archive, _day_options, output)
     command("drill", _drill, topic, stop_words, output)
+    command("repair", _repair, store)
+    command("upgrade", _upgrade, _path_option("--existing", "folder of the earlier tables"), output, _repairs_option)
     command("compact", _compact, store)
     command("export", _export, store, _delivery_options).add_argument("table")
 
@@ -251,6 +269,10 @@ def _source_options(parser: ArgumentParser) -> None:
     add("--once", action="store_true", help="work through what is there, then end")
 
 
+def _repairs_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--accept-repairs", action="store_true", help="the stream also reads what repair submits")
+
+
 def _day_options(parser: ArgumentParser) -> None:
     for flag in ("--first-day", "--last-day"):
         parser.add_argument(flag, required=True, type=date.fromisoformat, help="UTC date, inclusive")

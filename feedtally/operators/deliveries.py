@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.posts import first_rule_id
-from feedtally.functions.times import batch_start, day_starts
+from feedtally.functions.times import EPOCH, batch_start, day_starts, utc_day
 from feedtally.plans.joins import narrowed
 from feedtally.plans.ranking import top_rows
 
@@ -22,6 +22,12 @@ def countable_posts(deliveries: DataFrame) -> DataFrame:
     return credited.where(F.col("rule_id").isNotNull())
 
 
+def days_covered(posts: DataFrame) -> tuple[date, date]:
+    """The first and the last UTC day on which a post arrived; without posts, the day of the epoch."""
+    first_day, last_day = posts.agg(F.min(utc_day()), F.max(utc_day())).first()
+    return first_day or EPOCH, last_day or EPOCH
+
+
 def arrived_between(posts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The posts of a range of UTC days, by conditions that reach the Parquet scan.
 

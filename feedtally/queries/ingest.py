@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.operators import audits
+from feedtally.operators import audits, schema_drift
 from feedtally.queries.common_sql import ARCHIVED, RECORDS, TOPIC_POSTS, TYPE_CHECKS
 from feedtally.queries.replay import replay
 from feedtally.sources import tables
@@ -43,6 +43,11 @@ SELECT partition_id, record_offset, arrived_at, record_value
 FROM records WHERE long_enough AND NOT well_formed"""
 
 
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that the feed really sends, to spot changes and fields that the schema ignores."""
+    return schema_drift.field_census(tables.topic_values(spark, data_dir))
+
+
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why records are quarantined, to tell transport errors from a change in the feed's schema."""
     return audits.quarantine_reasons(malformed_records(tables.parsed_topic(spark, data_dir)))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.amounts import total
-from feedtally.functions.times import EPOCH, utc_day
+from feedtally.functions.times import batch_start, utc_day
 from feedtally.jobs.backfill import backfill
+from feedtally.jobs.quarantine_replay import submit_repairs
 from feedtally.jobs.recovery_drill import run_recovery_drill
 from feedtally.operators import terms
 from feedtally.operators.categories import client_preview
-from feedtally.operators.deliveries import BY_BATCH
+from feedtally.operators.deliveries import BY_BATCH, days_covered
 from feedtally.operators.result_tables import TABLES, control_totals
 from feedtally.plans.scratch import materialize, scratch_folder
 from feedtally.queries.common_sql import ARCHIVE_POSTS, TERMS, TOPIC_POSTS, select_counters
@@ -22,7 +23,7 @@ from feedtally.sinks.database import Database
 from feedtally.sinks.embedded import embedded_database
 from feedtally.sinks.store import TableStore
 from feedtally.sources import tables
-from feedtally.streaming.results import start_live_job, start_result_tables
+from feedtally.streaming.results import read_quarantine, start_live_job, start_result_tables
 
 JDBC_URL = "spark.feedtally.jdbcUrl"
 SOURCE = "spark.feedtally.source"
@@ -228,10 +229,21 @@ SELECT table_name, rule_id, count(DISTINCT batch_start) AS batches, count(*) AS
 FROM amounts GROUP BY ALL"""
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all tables, then recover the posts in the quarantine; returns control totals, also of what stays there."""
+    config, stop_words = replay_config(spark, data_dir), tables.stop_words(spark, data_dir)
+    store = TableStore(spark, config.output)
+    start_result_tables(spark, config, stop_words, repairs=True).awaitTermination()
+    if submit_repairs(store):
+        start_result_tables(spark, config, stop_words, repairs=True).awaitTermination()
+    remaining = read_quarantine(store).select(batch_start().alias("batch_start"), F.lit("").alias("rule_id"))
+    return control_totals({**store.read_all(TABLES), "quarantine": remaining})
+
+
 def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables from the archive, then its latest day again; returns daily control totals."""
     posts, stop_words = tables.archived_posts(spark, data_dir), tables.stop_words(spark, data_dir)
-    first_day, last_day = (day or EPOCH for day in posts.agg(F.min(utc_day()), F.max(utc_day())).first())
+    first_day, last_day = days_covered(posts)
     output = scratch_folder(spark)
     backfill(posts, stop_words, output, first_day, last_day)
     store = backfill(posts, stop_words, output, last_day, last_day)

@@ -91,11 +91,15 @@ class TableStore:
 
     def read_all(self, names: Iterable[str], after_step: int | None = None) -> dict[str, DataFrame]:
         """Several tables as of the same step."""
+        contents = self.contents(after_step)
+        return {name: contents.read(name) for name in names}
+
+    def contents(self, after_step: int | None = None) -> "Contents":
+        """All tables as of the same step."""
         commits = [c for c in self.commits() if after_step is None or c.last_step <= after_step]
         if not commits:
             raise LookupError(f"nothing has been written to {self.root} yet")
-        contents = Contents(self, commits)
-        return {name: contents.read(name) for name in names}
+        return Contents(self, commits)
 
     def folder(self, name: str, commit: Commit) -> str:
         """Where a commit keeps its rows of a table."""
@@ -153,7 +157,11 @@ class Contents:
 
     def _latest_per_period(self, table: Table) -> DataFrame:
         rows = self._scan(table, self._owning_commits).withColumn("period", F.expr(table.period))
-        return rows.join(self._owners, ["period", "commit"], "left_semi")
+        owned, oldest = rows.join(self._owners, ["period", "commit"], "left_semi").drop("period"), self._commits[0]
+        if oldest.first_step == INITIAL_LOAD and oldest.first_period is None:
+            # History that was loaded without periods is never replaced.
+            return owned.unionByName(self._scan(table, [oldest]))
+        return owned
 
     @cached_property
     def _owners(self) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 # Stands at the start of every string and key of marked JSON.
 STRING_MARK = "~"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Options that turn off the parser's extensions of JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT.items()) + ")"
 
 
 def marked(json: str) -> str:

@@ -27,12 +27,7 @@ _OFFSET_BITS = 48
 
 _RECORD_COLUMNS = ("partition_id", "record_offset", "arrived_at")
 _UNPARSED = "_unparsed"
-_STRICT_JSON = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _UNPARSED,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED, **json_levels.STRICT}
 
 
 def _parse(value: Column, schema: str) -> Column:
@@ -110,6 +105,24 @@ def parse_posts(records: DataFrame) -> DataFrame:
     return accepted_posts(parse_records(records))
 
 
+def repaired_records(malformed: DataFrame) -> DataFrame:
+    """Well-formed copies of the malformed records that are a valid JSON object, alone or alone in an array.
+
+    Each field or list element of the wrong type becomes null, and everything around it stays.
+    """
+    listed = F.expr(json_levels.elements("json"))
+    unwrapped = F.when(F.size(listed) == 1, listed[0]).otherwise(F.col("json"))
+    message = F.expr(json_levels.typed("json", StructType.fromDDL(schemas.MESSAGE)))
+    return (
+        malformed.withColumn("json", F.expr(json_levels.marked("record_value")))
+        .withColumn("json", F.explode(F.array(unwrapped)))
+        .where(F.expr(json_levels.members("json")).isNotNull())
+        .select(*_RECORD_COLUMNS, F.explode(F.array(F.to_json(message))).alias("record_value"))
+        # A number beyond the range of DOUBLE cannot be written back.
+        .where(_parse(F.col("record_value"), schemas.MESSAGE)[_UNPARSED].isNull())
+    )
+
+
 def defect() -> Column:
     """What is wrong with a malformed record: ``blank``, ``not_an_object``, ``broken_json``, or a field.
 

@@ -56,9 +56,14 @@ def archived_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return countable_posts(_for_heavy_work(post_archive(spark, data_dir), *schemas.ARCHIVE_ORDER))
 
 
+def topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`topic_records` for a job that parses every value, where even a small topic needs all cores."""
+    return _for_heavy_work(topic_records(spark, data_dir), *schemas.TOPIC_ORDER)
+
+
 def parsed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the stored topic, parsed and with its outcome."""
-    return parse_records(_for_heavy_work(topic_records(spark, data_dir), *schemas.TOPIC_ORDER))
+    return parse_records(topic_values(spark, data_dir))
 
 
 def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,22 +11,27 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.times import BATCH_SECONDS
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
 from feedtally.plans.scratch import cached
-from feedtally.schemas import INGESTED_POSTS, TOPIC_ORDER
+from feedtally.schemas import INGESTED_POSTS, TOPIC_ORDER, TOPIC_RECORDS
 from feedtally.sinks.console import print_client_counts
 from feedtally.sinks.database import Database
 from feedtally.sinks.periods import Periods
-from feedtally.sinks.store import Mode, Step, Table
+from feedtally.sinks.store import Mode, Step, Table, TableStore
 from feedtally.sources.messages import accepted_posts, malformed_records, parse_records
+from feedtally.sources.topic import stream_parquet
 from feedtally.streaming.runner import StreamConfig, start_steps
 
 QUARANTINE = Table("quarantine")
 
+# The positions of quarantined records whose repairs have been counted.
+RELEASED = Table("released")
+
 # Gets each table's complete rows for the batches that were just written, and those batches.
 Subscriber = Callable[[Mapping[str, DataFrame], Periods], None]
 
@@ -42,6 +47,7 @@ def start_result_tables(
     tables: Collection[str] = TABLES,
     caps: Caps = DEFAULT_CAPS,
     quarantine: bool = True,
+    repairs: bool = False,
     preview: bool = False,
     subscribers: Sequence[Subscriber] = (),
 ) -> StreamingQuery:
@@ -49,6 +55,9 @@ def start_result_tables(
 
     ``preview`` prints up to ten client counts per batch. ``subscribers`` are called before a micro-batch
     is recorded as done, so one that fails is called again with the same rows after a restart.
+
+    With ``repairs`` the job also reads the repaired records that are submitted to its output. A checkpoint
+    keeps that choice.
     """
     needed = summaries(tables, stop_words, TOPIC_ORDER, caps)
     if preview:
@@ -59,11 +68,17 @@ def start_result_tables(
     def write_step(records: DataFrame, step: Step) -> None:
         batches = _write_parts(parse_records(records), needed, quarantine, step)
         run_together(spark, [partial(_write_tables, summary, batches, step) for summary in needed])
+        if repairs:
+            step.write(RELEASED, records.where("repaired").select(*TOPIC_ORDER))
         step.commit(batches)
         for notify in subscribers:
             notify({name: step.written(_result_table(name)) for name in tables}, batches)
 
-    return start_steps(config.records(spark), config, write_step)
+    stream = config.records(spark)
+    if repairs:
+        submitted = stream_parquet(spark, f"{repairs_folder(config.output)}/*", TOPIC_RECORDS, {})
+        stream = stream.withColumn("repaired", F.lit(False)).union(submitted.withColumn("repaired", F.lit(True)))
+    return start_steps(stream, config, write_step)
 
 
 def start_live_job(
@@ -74,21 +89,32 @@ def start_live_job(
     *,
     interval_seconds: int | None = BATCH_SECONDS,
     tables: Collection[str] = TABLES,
-    caps: Caps = DEFAULT_CAPS,
-    preview: bool = False,
+    **options: object,
 ) -> StreamingQuery:
     """The deployed form: every ten seconds on the clock, commit the new rows to the store and the database.
 
     It runs until it is stopped or, without an interval, until it has caught up. The database's tables are
-    checked before anything is read or written.
+    checked before anything is read or written. ``options`` are those of :func:`start_result_tables`.
     """
     if database:
         database.prepare(empty_tables(spark, tables))
     on_the_clock = replace(config, interval_seconds=interval_seconds)
     subscribers = [database.replace] if database else []
-    return start_result_tables(
-        spark, on_the_clock, stop_words, tables=tables, caps=caps, preview=preview, subscribers=subscribers
-    )
+    return start_result_tables(spark, on_the_clock, stop_words, tables=tables, subscribers=subscribers, **options)
+
+
+def read_quarantine(store: TableStore) -> DataFrame:
+    """The malformed records that no repair has replaced."""
+    contents = store.contents()
+    records = contents.read(QUARANTINE.name)
+    if RELEASED.name not in contents.tables:
+        return records
+    return records.join(contents.read(RELEASED.name), list(TOPIC_ORDER), "left_anti")
+
+
+def repairs_folder(output: str) -> str:
+    """Where repaired records are submitted to the job that writes ``output``, each set in a folder of its own."""
+    return f"{output.rstrip('/')}/_repairs"
 
 
 def empty_tables(spark: SparkSession, tables: Collection[str] = TABLES) -> dict[str, DataFrame]:
@@ -97,6 +123,15 @@ def empty_tables(spark: SparkSession, tables: Collection[str] = TABLES) -> dict[
     return {name: view(summary.build(nothing)) for summary in needed for name, view in summary.tables.items()}
 
 
+def empty_step(spark: SparkSession, repairs: bool) -> dict[Table, DataFrame]:
+    """Everything that a step of the whole job writes, without rows."""
+    parsed = parse_records(spark.createDataFrame([], TOPIC_RECORDS)).limit(0)
+    written = {_parts_table(each): each.build(accepted_posts(parsed)) for each in summaries(TABLES, None, TOPIC_ORDER)}
+    written |= {_result_table(name): rows for name, rows in empty_tables(spark).items()}
+    written[QUARANTINE] = malformed_records(parsed)
+    return written | {RELEASED: parsed.select(*TOPIC_ORDER)} if repairs else written
+
+
 def _parts_table(summary: Summary) -> Table:
     return Table(f"partial_{summary.name}", period="batch_start")
 
