@@ -1,3 +1,3 @@
 """Streaming and batch analytics for a filtered feed of social posts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
