@@ -55,8 +55,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     - ``item_ids``, those of all items with a leak in the text, sorted as strings;
     - ``clean_text``, without the leaks and any that closing their gaps would make.
 
-    A null or empty text or item has no words. Items may repeat or share an id; one without an id is found but
-    not listed. Repeated rows and other columns are treated as the package describes.
+    A null or empty text or item has no words. Items may repeat or share an id; one without an id is found but not
+    listed. Long texts are read whole. A repeated row gets the same result again, and an empty table gives no rows.
+    Other columns pass through, unless a result has their name.
     """
     *earlier, last = _blocks(benchmark)
     nothing = {"leaks": F.array().cast(_LEAKS_TYPE), "item_ids": F.array().cast("array<string>")}

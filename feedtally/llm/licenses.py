@@ -37,8 +37,9 @@ def scan_licenses(
     ``first_word`` is where the indexed key phrase starts, counted from 0; notices are sorted by it and then by
     template. All key phrases must stand within ``slack_words`` of the notice's place, and so must words with
     ``min_coverage`` of its IDF weight. The score is that share times the template's confidence. Notices may
-    overlap, and each is reported. A null or empty text has no words and no notices. Repeated rows and other
-    columns are treated as the package describes.
+    overlap, and each is reported. A null or empty text has no words and no notices. Long texts are read whole. A
+    repeated row counts again and gets the same result, and an empty table gives no rows. Other columns pass
+    through, unless a result has their name.
     """
     index = _Index(templates, word_rarity(docs, templates))
 

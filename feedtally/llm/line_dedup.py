@@ -71,8 +71,9 @@ def find_repeated_lines(docs: DataFrame, min_documents: int = 10, index: LineInd
     surrounding white space and with A to Z lower-cased. Repeats within a document count once, and blank lines
     stay. ``index`` may come from another corpus; by default it is built from ``docs``.
 
-    A null or empty text is one empty line. Ids may be null or repeated. Repeated rows and other columns are
-    treated as the package describes.
+    A null or empty text is one empty line. Ids may be null or repeated. Long texts are read whole. A repeated row
+    counts again and gets the same result, and an empty table gives no rows. Other columns pass through, unless a
+    result has their name.
     """
     if not 1 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be from 1 to {MAX_COUNT}")

@@ -35,7 +35,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian 32-bit integers. Only a document's first piece may be shorter than ``capacity``. A null or
     empty text is the end id alone. Each row is cut by itself, whether its ``doc_id`` is repeated or null.
-    Other columns are left behind.
+    Other columns are left behind, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     end = end_id.to_bytes(_ID_BYTES, "little")

@@ -85,11 +85,12 @@ class Policy:
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``personal_data`` and ``sanitized_text``, in which each of its spans is replaced.
 
-    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` and a ``replacement``, and spans
-    are sorted by these. Identifiers of one kind are leftmost and do not overlap; those of different kinds may,
-    and all are reported. A revealing term is a span wherever it stands, in any ASCII case, unless it lies
-    within an identifier. A null or empty text has no spans and an empty sanitized text. Ids may be null or
-    repeated. Repeated rows and other columns are treated as the package describes.
+    A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` and a ``replacement``, and spans are
+    sorted by these. Identifiers of one kind are leftmost and do not overlap; those of different kinds may, and all
+    are reported. A revealing term is a span wherever it stands, in any ASCII case, unless it lies within an
+    identifier. A null or empty text has no spans and an empty sanitized text. Ids may be null or repeated. Long
+    texts are read whole. A repeated row counts again and gets the same result, and an empty table gives no rows.
+    Other columns pass through, unless a result has their name.
     """
     texts = docs.select(row_key().alias("row"), text_or_empty().alias("text"))
     mentions = stored(_mentions(texts, policy.context_chars))

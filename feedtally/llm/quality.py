@@ -95,8 +95,8 @@ def assess_quality(docs: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES,
     - ``base_failed`` tells that it is too short or too repetitive as a whole. ``kept`` is false then, and if
       it loses too much. A document exactly at a limit is kept.
 
-    A null or empty text has no words and is not kept. Repeated rows and other columns are treated as the
-    package describes.
+    A null or empty text has no words and is not kept. Long texts are read whole. A repeated row gets the same
+    result again, and an empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     text = text_or_empty()
 

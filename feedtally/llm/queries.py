@@ -45,7 +45,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work on texts is heavy, so even a table of one small file is dealt to all cores."""
+    """Work on texts in Python is heavy, so even a table of one small file is dealt to all cores."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return over_all_cores(docs, "doc_id") if leaves_cores_idle(docs) else docs
 
@@ -77,7 +77,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     notices = F.col("licenses")
     names = F.filter(notices, lambda notice: notice.template.isin([template.name for template in MENTIONS]))
-    return scan_licenses(_documents(spark, data_dir)).select(
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(names).cast("long").alias("n_base"),
@@ -116,7 +116,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(*kinds: str) -> Column:
         return F.array_join(F.concat(*map(spans, kinds)), ",")
 
-    return sanitize(_documents(spark, data_dir)).select(
+    return sanitize(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(spans(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIERS),
         F.sha2(listed(*IDENTIFIERS), 256).alias("base_sha256"),

@@ -134,7 +134,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` and ``log_probability``, the natural-log score of the best segmentation.
 
     No begin or end token is counted, so a null or empty text has 0 tokens and score 0. Invalid UTF-8 counts as
-    replacement characters. Repeated rows and other columns are treated as the package describes.
+    replacement characters. Long texts are read whole. A repeated row gets the same result again, and an empty table
+    gives no rows. Other columns pass through, unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     result_type = pa.struct({"n_tokens": pa.int64(), "log_probability": pa.float64()})

@@ -59,8 +59,9 @@ def judge_urls(
     does. A host is a seed if it is in ``seeds`` (``host``, ``verdict``; a list of any size), else a blocked one
     if its name holds one of ``blocked_words``, and else as the rules decide most of its pages, ties left out.
 
-    A URL that is null or has no ``://`` has an empty host and path and no reputation, and is allowed. Null HTML
-    has no links. Repeated rows and other columns are treated as the package describes.
+    A URL that is null or has no ``://`` has an empty host and path and no reputation, and is allowed. Null HTML has
+    no links. Long pages are read whole. A repeated row counts again and gets the same result, and an empty table
+    gives no rows. Other columns pass through, unless a result has their name.
     """
     url = text_or_empty("url")
     host, path = ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
