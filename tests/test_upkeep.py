@@ -1,17 +1,25 @@
 """Recovering quarantined posts, and taking over earlier tables. The broken records are made up."""
 
+import json
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from feedtally import schemas
 from feedtally.jobs import upgrade
 from feedtally.jobs.quarantine_replay import submit_repairs
 from feedtally.operators.result_tables import Caps
+from feedtally.queries.ingest import INGEST_QUARANTINE_SQL
+from feedtally.queries.result_tables import STREAM_ALL_TABLES_SQL, replay_quarantine
 from feedtally.sinks.store import TableStore
+from feedtally.sources.tables import table_path
 from feedtally.streaming.results import empty_tables, read_quarantine, start_result_tables
 from tests import feed
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.feed import T0, post
 
 
@@ -41,6 +49,31 @@ def test_repaired_records_correct_their_own_batches_once_and_leave_the_quarantin
     assert (store.commits()[-1].first_period, store.commits()[-1].last_period) == (T0, T0)
 
 
+def repaired(value, kind):
+    """A parsed JSON value with everything that is not of its declared type made null."""
+    if isinstance(kind, StructType):
+        return {f.name: repaired(value.get(f.name), f.dataType) for f in kind} if isinstance(value, dict) else None
+    if isinstance(kind, ArrayType):
+        return [repaired(element, kind.elementType) for element in value] if isinstance(value, list) else None
+    allowed = {"string": (str, int), "bigint": (int,), "double": (int, float)}[kind.simpleString()]
+    return value if type(value) in allowed else None
+
+
+def test_a_replay_ends_as_if_the_topic_had_held_the_repairs(spark, sample_dir, tmp_path):
+    folder, schema = sample_dir(0.01), StructType.fromDDL(schemas.MESSAGE)
+    records, stopped = (pq.read_table(table_path(folder, name)).to_pylist() for name in ("topic_records", "stop_words"))
+    for record in records:
+        with suppress(ValueError):
+            match json.loads(record["record_value"] or ""):
+                case (dict() as message) | [dict() as message]:
+                    record["record_value"] = json.dumps(repaired(message, schema))
+    expected = f"""({STREAM_ALL_TABLES_SQL}) UNION ALL
+        SELECT 'quarantine', floor(epoch_us(arrived_at) / 1e7)::BIGINT * 10, '', count(*), NULL
+        FROM ({INGEST_QUARANTINE_SQL}) GROUP BY 2"""
+    mended = feed.write_tables(tmp_path, [records], stop_words=stopped)
+    assert_matches_sql(replay_quarantine(spark, folder), expected, mended)
+
+
 def test_earlier_rows_stay_as_they_are_beside_the_streams(spark, config, tmp_path):
     existing = str(tmp_path / "existing")
     for name, empty in empty_tables(spark).items():
