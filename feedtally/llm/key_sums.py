@@ -22,9 +22,10 @@ from feedtally.plans.scratch import stored
 # The most keys of one table that are broadcast, at 8 bytes each and as much per value.
 COMMON_KEYS = 2**20
 
-# A task merges its counts at this many rows, and hands them to Spark if that frees under a quarter of them.
-_ROWS_HELD = 1_500_000
+# A task hands its counts to Spark when it has this many distinct keys.
+_KEYS_HELD = 1_000_000
 
+# Gives every text at least one key.
 KeysOf = Callable[[list[bytes]], Keys]
 
 
@@ -43,33 +44,44 @@ class KeyTable(NamedTuple):
 def count_keys(docs: DataFrame, keys_of: KeysOf, learn_from: Column) -> DataFrame:
     """Every ``key``, with its ``uses`` in all documents and how often it is ``seen`` where ``learn_from`` is true."""
 
-    def tally(keys: np.ndarray, learnt: bool) -> pa.Table:
-        distinct, uses = np.unique(keys.view(np.int64), return_counts=True)
-        return pa.table({"key": distinct, "seen": uses * learnt, "uses": uses})
-
-    def merged(tallies: list[pa.Table]) -> pa.Table:
-        by_key = pa.concat_tables(tallies).group_by("key", use_threads=False)
-        return by_key.aggregate([("seen", "sum"), ("uses", "sum")]).rename_columns(["key", "seen", "uses"])
-
     def count(batches: Batches) -> Batches:
-        held: list[pa.Table] = []
+        tally = _Tally()
         for rows, texts in text_slices(batches):
-            flags = rows["learnt"].to_pylist()
-            for learnt in set(flags):
-                chosen = [text for text, flag in zip(texts, flags, strict=True) if flag == learnt]
-                held.append(tally(keys_of(chosen).values, learnt))
-            if sum(map(len, held)) > _ROWS_HELD:
-                held = [merged(held)]
-                if len(held[0]) > 0.75 * _ROWS_HELD:
-                    yield from held.pop().to_batches()
-        if held:
-            yield from merged(held).to_batches()
+            keys = keys_of(texts)
+            learnt = np.repeat(rows["learnt"].to_numpy(zero_copy_only=False), np.diff(keys.bounds))
+            tally.add(keys.values.view(np.int64), learnt)
+            if len(tally.keys) > _KEYS_HELD:
+                yield tally.rows()
+                tally = _Tally()
+        yield tally.rows()
 
     rows = docs.select(learn_from.eqNullSafe(True).alias("learnt"), text_bytes())
     partial = map_batches(rows, count, "key long, seen long, uses long")
     return partial.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses"))
 
 
+class _Tally:
+    """Sorted distinct keys, with how often each was used and how often that was in a text not learnt from."""
+
+    def __init__(self) -> None:
+        self.keys, self._uses, self._unlearnt = np.empty((3, 0), np.int64)
+
+    def add(self, keys: np.ndarray, learnt: np.ndarray) -> None:
+        """Count some more occurrences."""
+        distinct, uses = np.unique(keys, return_counts=True)
+        places = np.searchsorted(self.keys, distinct)
+        new = places == np.searchsorted(self.keys, distinct, side="right")
+        self.keys = np.insert(self.keys, places[new], distinct[new])
+        self._uses, self._unlearnt = (np.insert(counts, places[new], 0) for counts in (self._uses, self._unlearnt))
+        self._uses[places + np.cumsum(new) - new] += uses
+        distinct, uses = np.unique(keys[~learnt], return_counts=True)
+        self._unlearnt[np.searchsorted(self.keys, distinct)] += uses
+
+    def rows(self) -> pa.RecordBatch:
+        """The counts so far."""
+        return pa.record_batch({"key": self.keys, "seen": self._uses - self._unlearnt, "uses": self._uses})
+
+
 class _CommonKeys:
     """The most used keys of a table with their values, ``COMMON_KEYS`` of them at most."""
 
@@ -81,7 +93,7 @@ class _CommonKeys:
         rows = table.rows.where(band.isin(chosen)).drop("uses").toArrow()
         self._keys = rows["key"].to_numpy()
         # A key that is not found gets position -1, and so the zero at the end.
-        self._values = {name: np.append(rows[name].to_numpy(), 0.0) for name in table.values}
+        self._values = {name: np.pad(rows[name].to_numpy(), (0, 1)) for name in table.values}
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -89,11 +101,11 @@ class _CommonKeys:
 
     def sums(self, keys: Keys) -> pa.StructArray:
         """Per text: the ``rare`` keys that are not here, and the sum of each value over the others."""
-        values, owners = keys.values.view(np.int64), keys.owners()
+        values = keys.values.view(np.int64)
         positions = self._index.get_indexer(values)
         missing = np.flatnonzero(positions < 0)
         rare = pa.ListArray.from_arrays(np.searchsorted(missing, keys.bounds), values[missing])
-        sums = [np.bincount(owners, column[positions], len(rare)).astype(float) for column in self._values.values()]
+        sums = [np.add.reduceat(column[positions], keys.bounds[:-1], dtype=float) for column in self._values.values()]
         return pa.StructArray.from_arrays([rare, *sums], ["rare", *self._values])
 
 

@@ -70,7 +70,7 @@ def _byte_model(docs: DataFrame, learn_from: Column, order: int) -> KeyTable:
     keys_of = partial(byte_grams, order=order)
     levels = [stored(count_keys(docs, keys_of, learn_from))]
     for _ in range(order):
-        levels.insert(0, levels[0].groupBy(_parent().alias("key")).agg(F.sum("seen").alias("seen")))
+        levels.insert(0, stored(levels[0].groupBy(_parent().alias("key")).agg(F.sum("seen").alias("seen"))))
 
     uniform = {"parent_seen": F.lit(1), "parent_mass": F.lit(ALPHABET), "parent_score": F.lit(-math.log10(ALPHABET))}
     nodes = _predict(levels[0].withColumns(uniform), depth=0)

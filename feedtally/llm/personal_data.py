@@ -177,7 +177,9 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     pairs = lookup(pairs, stored(entity_counts.toDF("entity", "with_entity")), ["entity"])
 
     information = F.log(texts.count() / F.col("with_entity"))
-    shared_information = F.log(F.col("with_both") / F.col("with_term")) + information
+    # Copies of a passage are one observation. Else any rare word in a much-copied text would seem to reveal.
+    without_entity = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
+    shared_information = F.log(F.col("contexts") / (F.col("contexts") + without_entity)) + information
     return pairs.select("entity", "term", F.try_divide(shared_information, information).alias("disclosure"))
 
 
