@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally import schemas
 from feedtally.functions.times import BATCH_SECONDS
-from feedtally.jobs import author_reach, compaction, current_posts, upgrade
+from feedtally.jobs import author_reach, compaction, current_posts, retraction, upgrade
 from feedtally.jobs.backfill import backfill
+from feedtally.jobs.daily_files import publish_daily_files
 from feedtally.jobs.quarantine_replay import submit_repairs
 from feedtally.jobs.recovery_drill import run_recovery_drill
 from feedtally.operators.deliveries import arrived_between, countable_posts
@@ -103,6 +104,22 @@ def _backfill(args: Namespace) -> None:
     )
 
 
+def _store_archive(args: Namespace) -> None:
+    """Copy archived deliveries to an output from which posts can be retracted."""
+    spark = build_session()
+    deliveries = spark.read.schema(schemas.POST_ARCHIVE).parquet(args.archive)
+    retraction.store_archive(TableStore(spark, args.output), deliveries)
+
+
+def _retract(args: Namespace) -> None:
+    """Take listed posts out of a stored archive and a backfill, and print the folders that still hold them."""
+    spark = build_session()
+    archive, listed = TableStore(spark, args.store), spark.read.schema("tweet_id STRING").parquet(args.ids)
+    retraction.retract(listed, archive, args.output, _stop_words(spark, args), _caps(args), _database(spark, args))
+    for path in retraction.replaced_days(archive):
+        print(path)
+
+
 def _repair(args: Namespace) -> None:
     """Submit the repairable records of the quarantine to the job that set them aside."""
     print(f"submitted {submit_repairs(TableStore(build_session(), args.store))} records")
@@ -150,6 +167,11 @@ def _compact(args: Namespace) -> None:
         print(path)
 
 
+def _publish(args: Namespace) -> None:
+    """Compact the result tables into plain Parquet by day, and print the folder that dashboards should read."""
+    print(publish_daily_files(TableStore(build_session(), args.store), args.to))
+
+
 def _export(args: Namespace) -> None:
     """Show the current rows of a table in a job's output, or write them as plain Parquet."""
     store = TableStore(build_session(), args.store)
@@ -228,6 +250,9 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--archive", metavar="PATH", help=f"history for {', '.join(_VIEWS_WITH_HISTORY)}")
 
     command("backfill", _backfill, archive, _day_options, output, stop_words, _result_options)
+    command("store-archive", _store_archive, archive, output)
+    ids = _path_option("--ids", "Parquet table of the posts to retract, with the column tweet_id")
+    command("retract", _retract, ids, store, output, stop_words, _result_options)
 
     merge = command("merge-posts", _merge_posts, output)
     merge.add_argument("--archive", metavar="PATH")
@@ -238,6 +263,7 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, store)
     command("upgrade", _upgrade, _path_option("--existing", "folder of the earlier tables"), output, _repairs_option)
     command("compact", _compact, store)
+    command("publish", _publish, store, _path_option("--to", "folder for the editions of this store"))
     command("export", _export, store, _delivery_options).add_argument("table")
 
     report = command("report", _report, _path_option("--data-dir", "folder of tables"), _delivery_options)

@@ -38,13 +38,17 @@ class FileSystem:
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file under a new name. It appears with its whole content or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
+        self.reveal(draft, path)
+
+    def reveal(self, draft: str, path: str) -> None:
+        """Give a file or folder that the caller has just finished its final name, which must be new."""
+        if not self._fs.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not create {path}")
 
     def read_text(self, path: str) -> str:

@@ -1,6 +1,6 @@
 """Time arithmetic on epoch numbers, so that no result depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,21 @@ def utc_day(instant: Column | str = "arrived_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
+def batch_day() -> Column:
+    """The UTC date of a result row's ``batch_start``."""
+    return utc_day(F.timestamp_seconds("batch_start"))
+
+
+def utc_date(seconds: int) -> date:
+    """The UTC date of a time in epoch seconds."""
+    return EPOCH + timedelta(days=seconds // DAY)
+
+
+def day_start_sql(seconds: str) -> str:
+    """SQL for the start of the UTC day of a SQL expression, both in epoch seconds."""
+    return f"{seconds} - pmod({seconds}, {DAY})"
+
+
 def day_starts(first_day: date, last_day: date) -> range:
     """The start, in epoch seconds, of each UTC day from the first to the last."""
     if first_day > last_day:

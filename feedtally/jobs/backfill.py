@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import DAY, day_starts
+from feedtally.functions.times import DAY, day_start_sql, day_starts
 from feedtally.operators.deliveries import arrived_between
 from feedtally.operators.result_tables import DEFAULT_CAPS, TABLES, Caps, Summary, summaries
 from feedtally.plans.concurrent import run_together
@@ -16,7 +16,7 @@ from feedtally.sinks.database import Database
 from feedtally.sinks.periods import Periods
 from feedtally.sinks.store import Mode, Step, Table, TableStore
 
-_DAY_START = f"batch_start - pmod(batch_start, {DAY})"
+_DAY_START = day_start_sql("batch_start")
 
 
 def backfill(
@@ -34,8 +34,18 @@ def backfill(
     also where a day now has no rows. With ``database`` it then replaces the same days there.
     """
     days = Periods.starting(day_starts(first_day, last_day), DAY)
-    posts = arrived_between(posts, first_day, last_day)
+    return rebuild_days(arrived_between(posts, first_day, last_day), stop_words, output, days, caps, database)
 
+
+def rebuild_days(
+    posts: DataFrame,
+    stop_words: DataFrame,
+    output: str,
+    days: Periods,
+    caps: Caps = DEFAULT_CAPS,
+    database: Database | None = None,
+) -> TableStore:
+    """:func:`backfill` for any set of days, from exactly the posts of those days."""
     store = TableStore(posts.sparkSession, output)
     step = store.begin()
     # Each summary reads only its own few columns of the archive, which costs less than caching the posts.

@@ -1,6 +1,6 @@
 """Accounts: who writes most, who is listened to, and who pastes the same text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.amounts import total
@@ -66,10 +66,8 @@ def copied_texts(posts: DataFrame, min_length: int = 20, min_authors: int = 3) -
     Posts are grouped by the SHA-256 of their whole text, so the shuffles carry 32 bytes in its place. The
     text itself is fetched afterwards, from one delivery per campaign.
     """
-    original = ~is_retweet() & F.col("text").isNotNull()
-    fingerprint = F.when(original, F.unhex(F.sha2(slogan(), 256))).alias("fingerprint")
     uses = (
-        latest_deliveries(posts, "author_id", "rule_id", fingerprint)
+        latest_deliveries(posts, "author_id", "rule_id", _fingerprint().alias("fingerprint"))
         .where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
         .agg(
@@ -87,3 +85,17 @@ def copied_texts(posts: DataFrame, min_length: int = 20, min_authors: int = 3) -
         .where(F.length("slogan") >= min_length)
         .select("slogan", "posts", "authors", "rules", "first_arrived_at", "last_arrived_at")
     )
+
+
+def copied_posts(posts: DataFrame, min_length: int = 20, min_authors: int = 3) -> DataFrame:
+    """The ``tweet_id`` of every post that :func:`copied_texts` counts."""
+    fingerprint = F.when(F.length(slogan()) >= min_length, _fingerprint()).alias("fingerprint")
+    latest = latest_deliveries(posts, "author_id", fingerprint).where(F.col("fingerprint").isNotNull())
+    latest = materialize(latest.select("tweet_id", "author_id", "fingerprint"))
+    uses = latest.groupBy("fingerprint").agg(F.count_distinct("author_id").alias("authors"))
+    campaigns = materialize(uses.where(F.col("authors") >= min_authors).select("fingerprint"))
+    return lookup(latest, campaigns, ["fingerprint"], "left_semi").select("tweet_id")
+
+
+def _fingerprint() -> Column:
+    return F.when(~is_retweet() & F.col("text").isNotNull(), F.unhex(F.sha2(slogan(), 256)))

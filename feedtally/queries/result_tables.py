@@ -1,4 +1,4 @@
-"""The result tables of every ten-second batch: streamed singly or together, resumed, or backfilled."""
+"""The result tables of every ten-second batch: streamed singly or together, resumed, backfilled or corrected."""
 
 from collections.abc import Mapping
 from contextlib import nullcontext
@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.amounts import total
-from feedtally.functions.times import batch_start, utc_day
+from feedtally.functions.times import batch_day, batch_start
 from feedtally.jobs.backfill import backfill
 from feedtally.jobs.quarantine_replay import submit_repairs
 from feedtally.jobs.recovery_drill import run_recovery_drill
+from feedtally.jobs.retraction import ARCHIVE, retract, store_archive
 from feedtally.operators import terms
+from feedtally.operators.authors import copied_posts
 from feedtally.operators.categories import client_preview
-from feedtally.operators.deliveries import BY_BATCH, days_covered
+from feedtally.operators.deliveries import BY_BATCH, countable_posts, days_covered
 from feedtally.operators.result_tables import TABLES, control_totals
 from feedtally.plans.scratch import materialize, scratch_folder
-from feedtally.queries.common_sql import ARCHIVE_POSTS, TERMS, TOPIC_POSTS, select_counters
+from feedtally.queries.common_sql import ARCHIVE_POSTS, ARCHIVED, LATEST_POSTS, TERMS, TOPIC_POSTS, select_counters
 from feedtally.queries.replay import replay, replay_config
 from feedtally.sinks.database import Database
 from feedtally.sinks.embedded import embedded_database
@@ -240,6 +242,11 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals({**store.read_all(TABLES), "quarantine": remaining})
 
 
+def _daily_totals(rows_by_table: Mapping[str, DataFrame]) -> DataFrame:
+    by_day = control_totals(rows_by_table).groupBy("table_name", batch_day().alias("day"), "rule_id")
+    return by_day.agg(*(total(name).alias(name) for name in ("row_count", "total")))
+
+
 def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all tables from the archive, then its latest day again; returns daily control totals."""
     posts, stop_words = tables.archived_posts(spark, data_dir), tables.stop_words(spark, data_dir)
@@ -247,11 +254,7 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark)
     backfill(posts, stop_words, output, first_day, last_day)
     store = backfill(posts, stop_words, output, last_day, last_day)
-    return (
-        control_totals(store.read_all(TABLES))
-        .groupBy("table_name", utc_day(F.timestamp_seconds("batch_start")).alias("day"), "rule_id")
-        .agg(*(total(name).alias(name) for name in ("row_count", "total")))
-    )
+    return _daily_totals(store.read_all(TABLES))
 
 
 BACKFILL_ALL_TABLES_SQL = f"""WITH {ARCHIVE_POSTS}, {_amounts(_table_selects("delivery_id"))}
@@ -260,6 +263,29 @@ SELECT table_name, make_timestamp(batch_start * 1000000)::DATE AS day, rule_id,
 FROM amounts GROUP BY ALL"""
 
 
+def retract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retract the pasted posts from a copy of the archive and from its backfill; returns daily totals of both."""
+    archive, results = TableStore(spark, scratch_folder(spark)), scratch_folder(spark)
+    store_archive(archive, tables.post_archive(spark, data_dir))
+    posts, stop_words = countable_posts(archive.read(ARCHIVE.name)), tables.stop_words(spark, data_dir)
+    store = backfill(posts, stop_words, results, *days_covered(posts))
+    retract(copied_posts(posts), archive, results, stop_words)
+    return _daily_totals({**store.read_all(TABLES), ARCHIVE.name: countable_posts(archive.read(ARCHIVE.name))})
+
+
+RETRACT_POSTS_SQL = rf"""WITH pasted AS (
+    WITH {LATEST_POSTS}
+    SELECT tweet_id, trim(regexp_replace(lower(text), '[ \t\r\n]+', ' ', 'g'), ' ') AS slogan
+    FROM posts WHERE post_type <> 'retweet' AND length(slogan) >= 20
+    QUALIFY count(DISTINCT author_id) OVER (PARTITION BY slogan) >= 3),
+{ARCHIVED},
+posts AS (SELECT * FROM archived ANTI JOIN pasted USING (tweet_id) WHERE rule_id IS NOT NULL),
+{_amounts(_table_selects("delivery_id"))}
+SELECT table_name, make_timestamp(batch_start * 1000000)::DATE AS day, rule_id, count(*) AS row_count,
+    sum(amount)::BIGINT AS total
+FROM (FROM amounts UNION ALL SELECT 'post_archive', batch_start, rule_id, NULL FROM posts) GROUP BY ALL"""
+
+
 def batch_cap_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a dashboard loses by adding up each batch's top 100 terms instead of counting every post."""
     posts, stop_words = tables.topic_posts(spark, data_dir), tables.stop_words(spark, data_dir)

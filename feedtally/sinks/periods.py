@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.times import DAY, utc_date
+
 # Up to this many ranges are written into a filter; more are joined.
 _RANGES_PER_FILTER = 32
 
@@ -64,6 +67,14 @@ class Periods:
         wider = ((start - before * self.width, end + after * self.width) for start, end in self.ranges)
         return self.covering(wider, self.width)
 
+    def coarsened(self, width: int) -> Self:
+        """The periods of a greater width that hold any of these."""
+        return self.covering(((start - start % width, end + -end % width) for start, end in self.ranges), width)
+
+    def dates(self) -> list[date]:
+        """The UTC days on which these periods lie."""
+        return [utc_date(day) for start, end in self.coarsened(DAY).ranges for day in range(start, end, DAY)]
+
     def select(self, rows: DataFrame, period: str) -> DataFrame:
         """The rows for which the SQL expression ``period`` is one of these."""
         if len(self.ranges) <= _RANGES_PER_FILTER:

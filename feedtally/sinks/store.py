@@ -51,7 +51,7 @@ class Table:
     ``UPSERT`` replaces the earlier row with the same ``key``. ``REPLACE_PERIODS`` replaces every earlier
     row of the periods that the step names, even with no rows. ``period`` is the column, or SQL expression,
     that numbers a row's period. The initial load of a ``bucketed`` table can be joined on its key without a
-    shuffle, and compaction folds later steps into it.
+    shuffle, and compaction folds later steps into it. ``folders`` are the columns that divide a step's files.
     """
 
     name: str
@@ -59,6 +59,7 @@ class Table:
     key: Sequence[str] = ()
     period: str | None = None
     bucketed: bool = False
+    folders: Sequence[str] = ()
 
 
 class TableStore:
@@ -208,7 +209,7 @@ class Step:
         if table.bucketed and self._commit.first_step == INITIAL_LOAD:
             described["buckets"] = write_buckets(rows, folder, table.key)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, partitionBy=list(table.folders) or None)
         self._written[table.name] = described
 
     def written(self, table: Table) -> DataFrame:

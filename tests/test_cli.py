@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedtally import schemas
 from feedtally.cli import main
 from feedtally.queries import ingest, live, terms
 from feedtally.queries.catalog import QUERIES, sql_of
@@ -103,3 +104,15 @@ def test_report_shows_or_writes(spark, awkward_dir, run, tmp_path, capsys):
 def test_list_names_every_query(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_store_then_retract_then_publish(spark, run, tmp_path, capsys):
+    deliveries = feed.archive_rows([post("spam", tags=["pills"]), post("fine", tags=["sun"])])
+    feed.add_file(tmp_path / "loaded", deliveries, schemas.POST_ARCHIVE)
+    feed.add_file(tmp_path / "ids", [{"tweet_id": "spam"}], "tweet_id STRING")
+    run("store-archive --archive {tmp}/loaded --output {tmp}/archive")
+    run("retract --ids {tmp}/ids --store {tmp}/archive --output {tmp}/output --stop-words {stop_words}")
+    run("publish --store {tmp}/output --to {tmp}/daily")
+    replaced, edition = capsys.readouterr().out.splitlines()
+    assert replaced.endswith("/day=2024-03-04")
+    assert rows_of(spark.read.parquet(f"{edition}/tweet_hashtags"), "name") == [("sun",)]
