@@ -57,7 +57,7 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones the first; without one, the host's reputation
     does. A host is a seed if it is in ``seeds`` (``host``, ``verdict``; a list of any size), else a blocked one
-    if its name holds one of ``blocked_words``, and else as the rules decide most of its pages, ties left out.
+    if its name holds one of ``blocked_words``, and else if the rules give over half of its pages one verdict.
 
     A URL that is null or has no ``://`` has an empty host and path and no reputation, and is allowed. Null HTML has
     no links. Long pages are read whole. A repeated row counts again and gets the same result, and an empty table
@@ -69,8 +69,8 @@ def judge_urls(
     ruled = located.withColumns(_rule_columns(rules))
 
     on_a_host = ruled.where(F.col("host") != "")
-    balance = F.count_if(F.col("verdict") == ALLOW) - F.count_if(F.col("verdict") == BLOCK)
-    hosts = stored(on_a_host.groupBy("host").agg(balance.alias("balance")))
+    majorities = (F.when(2 * F.count_if(F.col("verdict") == side) > F.count("*"), side) for side in (ALLOW, BLOCK))
+    hosts = stored(on_a_host.groupBy("host").agg(F.coalesce(*majorities).alias("verdict")))
     edges = stored(host_links(on_a_host).union(_site_edges(hosts)).distinct())
     scores = stored(reputation(edges, _seeds(hosts, edges, blocked_words, seeds), propagation))
 
@@ -133,8 +133,7 @@ def _site_edges(hosts: DataFrame) -> DataFrame:
 
 def _seeds(hosts: DataFrame, edges: DataFrame, blocked_words: Sequence[str], listed: DataFrame | None) -> DataFrame:
     """One verdict per seed host: that of the strongest reason, and block where a list gives both."""
-    by_rules = F.when(F.col("balance") > 0, ALLOW).when(F.col("balance") < 0, BLOCK)
-    reasons = hosts.select("host", F.lit(0).alias("strength"), by_rules.alias("verdict"))
+    reasons = hosts.select("host", F.lit(0).alias("strength"), "verdict")
     if blocked_words:
         suspect = F.col("host").rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, blocked_words))})(?![a-z])")
         named = hosts.select("host").union(edges.select("target")).where(suspect)

@@ -66,3 +66,10 @@ def test_a_host_answers_for_its_links_and_its_site(spark):
     judged = judge_urls(pages, [Rule(ALLOW, "test")], seeds=seeds, propagation=Propagation(iterations=3))
     blocked = [host.removesuffix(".example") for (host,) in rows_of(judged.where("verdict = 'block'"), "host")]
     assert blocked == ["affiliate", "doorway", "farm", "listed", "m.farm"]
+
+
+def test_a_blocked_section_condemns_its_host_only_if_it_holds_most_pages(spark):
+    sections = {"forum.test": ["chat", "news"], "den.test": ["chat", "chat", "news"]}
+    urls = [(f"http://{host}/{section}/", None) for host, own in sections.items() for section in own]
+    judged = judge_urls(spark.createDataFrame(urls, "url string, html string"), [Rule(BLOCK, "test", "/chat/")])
+    assert rows_of(judged.where("rule IS NULL"), "host", "verdict") == [("den.test", BLOCK), ("forum.test", ALLOW)]
