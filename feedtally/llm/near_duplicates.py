@@ -139,8 +139,8 @@ def _near_links(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     placed = signed.join(blocks, "id").join(groups, "id", "left")
     placed = stored(placed.select("id", "signature", "block", F.coalesce("group", "id").alias("group")))
     # A leader has met all members of its bucket, so only they are left to meet one another.
-    crowded = members.where("crowded").select("bucket", "id").join(placed, "id")
-    seats = _across_groups(crowded, similarity.max_distance)
+    pools, pooled = _pools(members.where("crowded").select("bucket", "id"), placed)
+    seats = _across_groups(pools, pooled, similarity.max_distance)
     return groups.union(confirmed(seats, texts.join(placed.select("id", "group").distinct(), "id")))
 
 
@@ -175,30 +175,50 @@ def _dealt(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), parts)
 
 
-def _across_groups(members: DataFrame, max_distance: int) -> DataFrame:
-    """The seats that bring together all close members of a bucket that are in different groups.
+def _pools(members: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``pool`` with its ``largest`` group and its numbers of ``hosts`` and ``guests``; and its ``placed`` rows.
 
-    All members are hosts, and those outside the bucket's largest group are also guests. A tile is one part of
-    the hosts with one part of the guests, so a huge group beside a few strangers costs only its own size.
+    A pool is a bucket that holds several groups. All its members are hosts, and those outside the largest group
+    are also guests. A tight group would meet the same strangers in each of its buckets. So the buckets in which it
+    is the largest become one pool of their whole groups, wherever that takes fewer comparisons.
+    """
+    present = stored(members.join(placed, "id").groupBy("bucket", "group").count())
+    largest, hosts = F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("hosts")
+    buckets = present.groupBy("bucket").agg(largest, hosts, (F.sum("count") - F.max("count")).alias("guests"))
+    buckets = stored(buckets.where(F.col("guests") > 0))
+    met = present.join(buckets, "bucket").select("largest", "group").distinct()
+    met = stored(met.join(placed.groupBy("group").count(), "group").withColumn("pool", F.xxhash64("largest")))
+
+    guests = F.sum(F.when(F.col("group") != F.col("largest"), F.col("count"))).alias("guests")
+    comparisons = F.col("hosts").cast("double") * F.col("guests")
+    apart = buckets.groupBy("largest").agg(F.sum(comparisons).alias("apart"))
+    merged = met.groupBy("pool", "largest").agg(hosts, guests).join(apart, "largest")
+    merged = merged.where(comparisons < F.col("apart")).drop("apart")
+    single = buckets.join(merged, "largest", "left_anti").withColumnRenamed("bucket", "pool")
+    pools = stored(merged.unionByName(single))
+
+    of_buckets = members.withColumnRenamed("bucket", "pool").join(pools, "pool").join(placed, "id")
+    of_groups = met.select("pool", "group").join(pools, "pool").join(placed, "group")
+    return pools, of_buckets.unionByName(of_groups)
+
+
+def _across_groups(pools: DataFrame, members: DataFrame, max_distance: int) -> DataFrame:
+    """The seats that bring together all close members of a pool that are in different groups.
+
+    A tile is one part of the hosts with one part of the guests, so a huge group beside a few strangers costs only
+    its own size.
     """
-    sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
-    sizes = sizes.agg(
-        F.max_by("group", "count").alias("largest"),
-        F.sum("count").alias("hosts"),
-        (F.sum("count") - F.max("count")).alias("guests"),
-    )
     parts = {"rows": F.ceil(F.col("hosts") / TILE_SIDE), "columns": F.ceil(F.col("guests") / TILE_SIDE)}
-    mixed = stored(sizes.where(F.col("guests") > 0).withColumns(parts))
-    load = mixed.agg(F.sum(F.col("hosts") * F.col("columns") + F.col("guests") * F.col("rows"))).first()[0]
-    tasks = math.ceil((load or 1) / _TILE_ROWS_PER_TASK)
+    tile_rows = F.col("hosts") * F.col("columns") + F.col("guests") * F.col("rows")
+    tasks = math.ceil((pools.withColumns(parts).agg(F.sum(tile_rows)).first()[0] or 1) / _TILE_ROWS_PER_TASK)
 
     rows, columns, outsider = F.col("rows"), F.col("columns"), F.col("group") != F.col("largest")
     as_host = F.sequence(_dealt("rows") * columns, (_dealt("rows") + 1) * columns - 1)
     as_guest = F.sequence(_dealt("columns"), rows * columns - 1, columns)
     tile = F.explode(F.when(outsider, F.array_union(as_host, as_guest)).otherwise(as_host))
-    tiled = members.join(mixed, "bucket").withColumn("tile", tile)
+    tiled = members.withColumns(parts).withColumn("tile", tile)
     tiled = tiled.select(
-        F.xxhash64("bucket", "tile").alias("tile"),
+        F.xxhash64("pool", "tile").alias("tile"),
         (F.floor(F.col("tile") / columns) == _dealt("rows")).alias("is_host"),
         (outsider & (F.col("tile") % columns == _dealt("columns"))).alias("is_guest"),
         *("id", "group", "block", "signature"),

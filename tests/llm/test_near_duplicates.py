@@ -56,6 +56,17 @@ def test_members_meet_even_if_a_stranger_leads_all_their_buckets(documents):
     assert rows_of(grouped, "doc_id", "component_id") == [(doc_id, doc_id % 40) for doc_id in range(80)]
 
 
+def test_a_groups_buckets_become_one_pool_only_where_that_saves_comparisons(spark):
+    tight = {bucket: [10, 11, 12, 19] for bucket in (1, 2, 3)}
+    chain = {4: [20, 21, 28], 5: [22, 23, 29]}
+    rows = [(bucket, member) for bucket, members in {**tight, **chain, 6: [21, 22]}.items() for member in members]
+    members = spark.createDataFrame(rows, "bucket long, id long").coalesce(1)
+    placed = members.selectExpr("id", "if(id % 10 < 8, id - id % 10, id) AS group").distinct()
+    _, pooled = near_duplicates._pools(members, placed)
+    listed = pooled.groupBy("pool").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert rows_of(listed, "ids") == [(tight[1],), (chain[4],), (chain[5],)]
+
+
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(4, 7, 2), MultiIndex(5, 3, 0)])
 def test_signatures_within_the_radius_share_a_bucket(spark, index):
     rng = np.random.default_rng(4)
