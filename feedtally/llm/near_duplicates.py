@@ -122,7 +122,8 @@ def _near_links(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     Each aggregate is stored before it is joined back, so that adaptive execution can split its hot keys.
     """
     members = stored(_bucket_members(signed, similarity.index))
-    involved = stored(members.select(F.explode(F.array("id", "leader")).alias("id")).distinct())
+    pairs = stored(members.groupBy("id", "leader").agg(F.max("size").alias("size")))
+    involved = stored(pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct())
     involved = broadcast_if_small(involved)
     signed = stored(signed.join(involved, "id", "left_semi"))
     texts = stored(texts.join(involved, "id", "left_semi").distinct())
@@ -130,7 +131,7 @@ def _near_links(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def confirmed(seats: DataFrame, grouped_texts: DataFrame) -> DataFrame:
         return confirm_links(seats, grouped_texts, similarity.shingle_words, similarity.min_percent)
 
-    followers = stored(_close_to_leaders(members, signed, similarity))
+    followers = stored(_close_to_leaders(pairs, signed, similarity))
     blocks = stored(_blocks(signed, followers))
     visits = followers.join(blocks.toDF("leader", "block"), "leader")
     seats = visits.select("block", F.stack(F.lit(2), "leader", F.lit(True), "id", F.lit(False)).alias("id", "is_host"))
@@ -139,24 +140,26 @@ def _near_links(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     placed = signed.join(blocks, "id").join(groups, "id", "left")
     placed = stored(placed.select("id", "signature", "block", F.coalesce("group", "id").alias("group")))
     # A leader has met all members of its bucket, so only they are left to meet one another.
-    pools, pooled = _pools(members.where("crowded").select("bucket", "id"), placed)
+    crowded = F.col("size") > 1
+    present = stored(_groups_present(members.where(crowded), pairs.where(crowded), placed))
+    pools, pooled = _pools(members.where(crowded).select("bucket", "id"), present, placed)
     seats = _across_groups(pools, pooled, similarity.max_distance)
     return groups.union(confirmed(seats, texts.join(placed.select("id", "group").distinct(), "id")))
 
 
 def _bucket_members(signed: DataFrame, index: MultiIndex) -> DataFrame:
-    """``bucket``, ``id`` and ``leader`` for all but the leaders, and whether the bucket has more such members."""
+    """``bucket``, ``id`` and ``leader`` for all but the leaders, and ``size``, the bucket's number of them."""
     tasks = math.ceil(signed.count() * index.size / _ENTRIES_PER_TASK)
     entries = index.entries(signed.repartition(max(tasks, signed.sparkSession.sparkContext.defaultParallelism), "id"))
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    shared = stored(buckets.where(F.col("size") > 1).select("bucket", "leader", (F.col("size") > 2).alias("crowded")))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), (F.count("*") - 1).alias("size"))
+    shared = stored(buckets.where(F.col("size") > 0))
     return entries.join(shared, "bucket").where(F.col("id") != F.col("leader"))
 
 
-def _close_to_leaders(members: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+def _close_to_leaders(pairs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``id`` with each ``leader`` of its buckets whose signature is close to its own."""
     leaders = signed.select("id", "signature").toDF("leader", "leader_signature")
-    pairs = members.select("id", "leader").distinct().join(leaders, "leader").join(signed, "id")
+    pairs = pairs.join(leaders, "leader").join(signed, "id")
     distance = similarity.index.distance(F.col("signature"), F.col("leader_signature"))
     return pairs.where(distance <= similarity.max_distance).select("id", "leader")
 
@@ -175,14 +178,28 @@ def _dealt(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), parts)
 
 
-def _pools(members: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _groups_present(members: DataFrame, pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``count`` of members per ``bucket`` and ``group``, for the buckets with a stranger to their leader's group.
+
+    Only strangers are looked up and counted. The rest of a bucket is in its leader's group, so a tight group
+    costs a row per document and leader rather than per document and bucket.
+    """
+    groups = placed.select("id", "group")
+    pairs = pairs.select("id", "leader").join(groups.toDF("leader", "leading"), "leader").join(groups, "id")
+    strangers = stored(pairs.where(F.col("group") != F.col("leading")).distinct())
+    outside = members.join(broadcast_if_small(strangers), ["id", "leader"])
+    counted = stored(outside.groupBy("bucket", "size", "leading", "group").count())
+    rest = counted.groupBy("bucket", "leading").agg((F.max("size") - F.sum("count")).alias("count"))
+    return counted.select("bucket", "group", "count").union(rest.where(F.col("count") > 0))
+
+
+def _pools(members: DataFrame, present: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``pool`` with its ``largest`` group and its numbers of ``hosts`` and ``guests``; and its ``placed`` rows.
 
     A pool is a bucket that holds several groups. All its members are hosts, and those outside the largest group
     are also guests. A tight group would meet the same strangers in each of its buckets. So the buckets in which it
     is the largest become one pool of their whole groups, wherever that takes fewer comparisons.
     """
-    present = stored(members.join(placed, "id").groupBy("bucket", "group").count())
     largest, hosts = F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("hosts")
     buckets = present.groupBy("bucket").agg(largest, hosts, (F.sum("count") - F.max("count")).alias("guests"))
     buckets = stored(buckets.where(F.col("guests") > 0))

@@ -56,13 +56,24 @@ def test_members_meet_even_if_a_stranger_leads_all_their_buckets(documents):
     assert rows_of(grouped, "doc_id", "component_id") == [(doc_id, doc_id % 40) for doc_id in range(80)]
 
 
+def test_groups_are_counted_in_every_bucket_that_holds_a_stranger(spark):
+    buckets = {1: [10, 11, 12], 2: [10, 11, 12, 20], 3: [10, 20, 21, 30], 4: [11, 12, 21]}
+    rows = [(bucket, member, leader, len(rest)) for bucket, (leader, *rest) in buckets.items() for member in rest]
+    members = spark.createDataFrame(rows, "bucket long, id long, leader long, size long").coalesce(1)
+    # Document 20 has two versions.
+    placed = spark.createDataFrame([(n, n - n % 10) for n in (10, 11, 12, 20, 20, 21, 30)], "id long, group long")
+    present = near_duplicates._groups_present(members, members.select("id", "leader").distinct(), placed.coalesce(1))
+    assert rows_of(present) == [(2, 10, 2), (2, 20, 1), (3, 20, 2), (3, 30, 1), (4, 10, 1), (4, 20, 1)]
+
+
 def test_a_groups_buckets_become_one_pool_only_where_that_saves_comparisons(spark):
     tight = {bucket: [10, 11, 12, 19] for bucket in (1, 2, 3)}
     chain = {4: [20, 21, 28], 5: [22, 23, 29]}
     rows = [(bucket, member) for bucket, members in {**tight, **chain, 6: [21, 22]}.items() for member in members]
     members = spark.createDataFrame(rows, "bucket long, id long").coalesce(1)
     placed = members.selectExpr("id", "if(id % 10 < 8, id - id % 10, id) AS group").distinct()
-    _, pooled = near_duplicates._pools(members, placed)
+    present = members.join(placed, "id").groupBy("bucket", "group").count()
+    _, pooled = near_duplicates._pools(members, present, placed)
     listed = pooled.groupBy("pool").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     assert rows_of(listed, "ids") == [(tight[1],), (chain[4],), (chain[5],)]
 
