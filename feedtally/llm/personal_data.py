@@ -7,7 +7,8 @@ A Privacy Model for Document Redaction and Sanitization", 2016), the disclosure
     PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c),
 
 the share of the entity's information that the term carries, estimated from document counts over the corpus.
-It is 1 for a term that occurs only with the entity, and about 0 for one that is independent of it.
+It is 1 for a term that occurs only with the entity, and about 0 for one that is independent of it. A pair
+that few different texts hold may have met by chance, so its P(c | t) is drawn towards P(c); see :class:`Policy`.
 """
 
 from collections.abc import Callable
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm.columns import ascii_lower, let, row_key, text_or_empty, with_findings
-from feedtally.plans.joins import broadcast_if_small, lookup, narrowed
+from feedtally.plans.joins import lookup
 from feedtally.plans.scratch import stored
 
 TERM = "term"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _STEM_LENGTH = 2
+_SIEVE_SLOTS = 2**18
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -70,16 +72,18 @@ IDENTIFIERS = {
 class Policy:
     """When a term reveals too much.
 
-    A term goes with an entity if it stands within ``context_chars`` of it. That is evidence only if it happens
-    in ``min_contexts`` different surroundings, which copies of one passage do not give. From a disclosure of
-    ``generalize_at`` the term is cut to its stem, as ``ro*``. It is removed from ``remove_at``, or if the stem
-    would itself disclose too much.
+    A term goes with an entity if it stands within ``context_chars`` of it. Every such pair is scored. The n
+    different texts that hold it weigh n against ``prior_texts`` for independence, so copies add no confidence.
+    A part of the identifier itself, such as the name in an address, is not there by chance and is not damped.
+
+    From a disclosure of ``generalize_at`` the term is cut to its stem, as ``ro*``. It is removed from
+    ``remove_at``, or if the stem would itself disclose too much.
     """
 
     generalize_at: float = 0.9
     remove_at: float = 0.99
     context_chars: int = 100
-    min_contexts: int = 3
+    prior_texts: float = 0.5
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -144,7 +148,7 @@ def _mentions(texts: DataFrame, context_chars: int) -> DataFrame:
     ]
     found = _located(texts.select("row", F.inline(F.array(*kinds)).alias("kind", "matches")))
     forms = (F.when(F.col("kind") == name, kind.canonical(F.col("value"))) for name, kind in IDENTIFIERS.items())
-    return found.withColumn("entity", F.xxhash64("kind", F.coalesce(*forms))).drop("value")
+    return found.withColumn("entity", F.xxhash64("kind", F.coalesce(*forms)))
 
 
 def _terms(text: Column) -> Column:
@@ -159,33 +163,52 @@ def _terms_and_stems(text: Column) -> Column:
     return let(_terms(text), lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, _stem))))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure``, for the terms and stems that go with an entity often enough."""
+def _sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A Bloom filter of bounded size: it keeps all rows that match one of the ``keys``, and some others."""
+    code = F.xxhash64(*keys.columns)
+    slot = F.pmod(code, F.lit(_SIEVE_SLOTS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    slots = F.broadcast(stored(keys.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))))
+    return lambda rows: rows.join(slots, (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
+
+
+def _pairs(mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` and ``term`` or stem that go together, with their counts and whether it is the ``own`` part."""
     entity_counts = mentions.select("entity", "row", "copies").distinct().groupBy("entity").agg(F.sum("copies"))
-    context = F.xxhash64("context").alias("context")
-    beside = mentions.select("entity", "row", "copies", context, F.explode(_terms_and_stems(F.col("context"))))
+    beside, inside = (
+        mentions.select("entity", "row", "copies", F.lit(own).alias("own"), F.explode(_terms_and_stems(F.col(name))))
+        for name, own in (("context", False), ("value", True))
+    )
+    sightings = F.count_distinct("row.text_hash").alias("sightings")
     pairs = stored(
-        beside.groupBy("entity", F.col("col").alias("term"), "row", "copies")
-        .agg(F.min("context").alias("context"))
+        beside.union(inside)
+        .groupBy("entity", F.col("col").alias("term"), "row", "copies")
+        .agg(F.bool_or("own").alias("own"))
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("with_both"), sightings, F.bool_or("own").alias("own"))
     )
+    return lookup(pairs, stored(entity_counts.toDF("entity", "with_entity")), ["entity"])
+
+
+def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """``entity``, ``term`` and ``disclosure``, for all terms and stems that go with an entity."""
+    pairs = stored(_pairs(mentions))
     all_terms = texts.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
-    term_counts = narrowed(all_terms, stored(pairs.select("term").distinct())).groupBy("term").count()
+    term_counts = _sieve(pairs.select("term"))(all_terms).groupBy("term").count()
     pairs = lookup(pairs, stored(term_counts.toDF("term", "with_term")), ["term"])
-    pairs = lookup(pairs, stored(entity_counts.toDF("entity", "with_entity")), ["entity"])
 
-    information = F.log(texts.count() / F.col("with_entity"))
-    # Copies of a passage are one observation. Else any rare word in a much-copied text would seem to reveal.
-    without_entity = F.greatest(F.col("with_term") - F.col("with_both"), F.lit(0))
-    shared_information = F.log(F.col("contexts") / (F.col("contexts") + without_entity)) + information
-    return pairs.select("entity", "term", F.try_divide(shared_information, information).alias("disclosure"))
+    prior = F.col("with_entity") / texts.count()
+    observed = F.col("with_both") / F.greatest("with_term", "with_both")
+    weight = F.when(F.col("own"), 1.0).otherwise(F.col("sightings") / (F.col("sightings") + policy.prior_texts))
+    shared_information = F.log((weight * observed + (1 - weight) * prior) / prior)
+    return pairs.select("entity", "term", F.try_divide(shared_information, -F.log(prior)).alias("disclosure"))
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each ``term`` that discloses too much of any entity, with its ``replacement``."""
-    risky = _disclosures(texts, mentions, policy).where(F.col("disclosure") >= policy.generalize_at)
+    risky = stored(_disclosures(texts, mentions, policy).where(F.col("disclosure") >= policy.generalize_at))
     stems = risky.select("entity", F.col("term").alias("stem"), F.lit(True).alias("stem_reveals"))
     terms = risky.where(~F.col("term").endswith("*")).withColumn("stem", _stem(F.col("term")))
     unsafe = (F.col("disclosure") >= policy.remove_at) | F.col("stem_reveals") | (F.length("term") <= _STEM_LENGTH)
@@ -194,16 +217,18 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the revealing terms stand. Each text is searched once, for just the terms that it is known to hold."""
-    present = lookup(texts.select("row", F.explode(_terms(F.col("text"))).alias("term")), terms, ["term"])
-    listed = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements")
-    wanted = broadcast_if_small(stored(present.groupBy("row").agg(listed)))
-    any_of_them = F.array_join(F.map_keys("replacements"), "|")
-    pattern = F.concat(F.lit(f"(?<!{_TERM_CHARACTER})(?i:"), any_of_them, F.lit(f")(?!{_TERM_CHARACTER})"))
-    matches = _matches(F.col("text"), pattern, lambda value: F.lit(True), context_chars=0)
-    found = _located(texts.join(wanted, "row").select("row", F.lit(TERM).alias("kind"), matches.alias("matches")))
-    replacement = F.col("replacements")[ascii_lower(F.col("value"))]
-    return found.join(wanted, "row").select("row", "start", "end", "kind", replacement.alias("replacement"))
+    """Where the revealing terms stand. The time for a text does not grow with the number of them that it holds."""
+    likely = _sieve(terms.select("term"))
+    wanted = likely(texts.select("row", F.explode(_terms(F.col("text"))).alias("term"))).select("row")
+    searched = _sieve(wanted)(texts).dropDuplicates(["row"])
+    pattern = F.lit(f"{_TERM_CHARACTER}+")
+    pieces = F.arrays_zip(F.split("text", pattern), F.regexp_extract_all("text", pattern, 0))
+    each = searched.select("row", F.posexplode(pieces.cast("array<struct<gap: string, value: string>>")))
+    each = each.select("row", "pos", F.length("col.gap").alias("distance"), "col.value")
+    end = F.sum(F.col("distance") + F.length("value")).over(Window.partitionBy("row").orderBy("pos"))
+    placed = each.select("row", end.alias("end"), ascii_lower(F.col("value")).alias("term"))
+    found = lookup(stored(likely(placed)), terms, ["term"]).withColumn("start", F.col("end") - F.length("term"))
+    return found.select("row", "start", "end", F.lit(TERM).alias("kind"), "replacement")
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def test_terms_are_removed_or_generalized_by_how_much_they_reveal(documents, req
     copied = ["Only copies put Brambleworth beside bw@example.org"] * 5
     elsewhere = ["KARLOVIA and zz7 but not Karlovian"]
     ordinary = [f"Note the owner of it is at {prose(n, 30)}" for n in range(100)]
-    # Of 111 documents, 5 have the address. A term in just those discloses all of it; one in 6 discloses 94%.
+    # Of 111 documents, 5 have the address. A term in just those discloses 97% of it, and one in 6 discloses 91%.
+    # If the 5 are copies of one text, that is 88% of so common an address.
     assert sanitized(documents(*beside_address, *copied, *elsewhere, *ordinary)) == [
         *(f"Note {n}: [redacted] of ka*, [redacted], the owner, is at [email]" for n in range(5)),
         *["Only copies put Brambleworth beside [email]"] * 5,
@@ -63,6 +64,14 @@ def test_terms_are_removed_or_generalized_by_how_much_they_reveal(documents, req
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 2, 5])
+def test_a_single_passage_is_evidence_for_a_rare_identifier(documents, copies):
+    passages = ["Brambleworth, Karlovia: mail brambleworth.mail@example.org"] * copies
+    ordinary = ["Bring Kate the mail"] * 1000
+    # The name in the address goes whole, a word that may be there by chance keeps its stem, and a common one stays.
+    assert sanitized(documents(*passages, *ordinary)) == [*["[redacted], ka*: mail [email]"] * copies, *ordinary]
+
+
 def test_overlapping_and_very_many_identifiers_are_all_masked(documents):
     texts = ["😀 +1.22.33.144 é", "10.0.0.1@example.org", "1.2.3.4111 1111 1111 1111!", "a@b.cc " * 20_000, None]
     assert sanitized(documents(*texts)) == ["😀 [phone] é", "[email]", "1.2.3.[card]!", "[email] " * 20_000, ""]
