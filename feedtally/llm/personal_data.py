@@ -1,7 +1,7 @@
 """Masking personal identifiers, and the terms that would still give them away, in Spark SQL alone.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. A surname or handle that
-stands beside one of them again and again identifies the same person. Following Sanchez and Batet ("C-sanitized:
+occurs mostly in the documents of one of them identifies that person. Following Sanchez and Batet ("C-sanitized:
 A Privacy Model for Document Redaction and Sanitization", 2016), the disclosure of entity c by term t is
 
     PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c),
@@ -72,7 +72,7 @@ IDENTIFIERS = {
 class Policy:
     """When a term reveals too much.
 
-    A term goes with an entity if it stands within ``context_chars`` of it. Every such pair is scored. The n
+    A term goes with an entity if a document holds both, however far apart. Every such pair is scored. The n
     different texts that hold it weigh n against ``prior_texts`` for independence, so copies add no confidence.
     A part of the identifier itself, such as the name in an address, is not there by chance and is not damped.
 
@@ -82,7 +82,6 @@ class Policy:
 
     generalize_at: float = 0.9
     remove_at: float = 0.99
-    context_chars: int = 100
     prior_texts: float = 0.5
 
 
@@ -97,7 +96,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Other columns pass through, unless a result has their name.
     """
     texts = docs.select(row_key().alias("row"), text_or_empty().alias("text"))
-    mentions = stored(_mentions(texts, policy.context_chars))
+    mentions = stored(_mentions(texts))
     terms = stored(_revealing_terms(texts, mentions, policy))
     masks = mentions.select("row", "start", "end", "kind", F.format_string("[%s]", "kind").alias("replacement"))
     findings = stored(_per_document(masks.unionByName(_term_spans(texts, terms))))
@@ -110,18 +109,12 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return with_findings(docs, findings, result)
 
 
-def _matches(text: Column, pattern: Column, valid: Callable[[Column], Column], context_chars: int) -> Column:
-    """Each match of a pattern, with its distance from the one before and its surroundings; null if none is valid."""
+def _matches(text: Column, pattern: Column, valid: Callable[[Column], Column]) -> Column:
+    """Each match of a pattern, with its distance from the one before and whether it is valid; null if none is."""
 
     def describe(values: Column, gaps: Column) -> Column:
         def match(value: Column, at: Column) -> Column:
-            # One character more tells whether the outermost term is whole.
-            before = F.right(F.concat(F.lit(" "), gaps[at]), F.lit(context_chars + 1))
-            after = F.left(F.concat(gaps[at + 1], F.lit(" ")), F.lit(context_chars + 1))
-            cut_terms = rf"^{_TERM_CHARACTER}+|{_TERM_CHARACTER}+\z"
-            context = F.regexp_replace(F.concat_ws(" ", before, after), cut_terms, "")
-            distance = F.length(gaps[at]).alias("distance")
-            return F.struct(value.alias("value"), distance, F.when(valid(value), context).alias("context"))
+            return F.struct(value.alias("value"), F.length(gaps[at]).alias("distance"), valid(value).alias("valid"))
 
         return F.transform(values, match)
 
@@ -137,13 +130,13 @@ def _located(found: DataFrame) -> DataFrame:
     each = each.select("row", "kind", "pos", "col.*", F.col("count").alias("copies"))
     end = F.sum(F.col("distance") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("pos"))
     spans = each.withColumns({"start": end - F.length("value"), "end": end})
-    return spans.where(F.col("context").isNotNull()).drop("pos", "distance")
+    return spans.where("valid").drop("pos", "distance", "valid")
 
 
-def _mentions(texts: DataFrame, context_chars: int) -> DataFrame:
-    """Every identifier with its span and context, and a hash that stands for its ``entity``."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Every identifier with its span and ``value``, and a hash that stands for its ``entity``."""
     kinds = [
-        F.struct(F.lit(name), _matches(F.col("text"), F.lit(kind.pattern), kind.valid, context_chars).alias("matches"))
+        F.struct(F.lit(name), _matches(F.col("text"), F.lit(kind.pattern), kind.valid).alias("matches"))
         for name, kind in IDENTIFIERS.items()
     ]
     found = _located(texts.select("row", F.inline(F.array(*kinds)).alias("kind", "matches")))
@@ -174,33 +167,38 @@ def _sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(slots, (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
 
 
-def _pairs(mentions: DataFrame) -> DataFrame:
-    """Each ``entity`` and ``term`` or stem that go together, with their counts and whether it is the ``own`` part."""
-    entity_counts = mentions.select("entity", "row", "copies").distinct().groupBy("entity").agg(F.sum("copies"))
-    beside, inside = (
-        mentions.select("entity", "row", "copies", F.lit(own).alias("own"), F.explode(_terms_and_stems(F.col(name))))
-        for name, own in (("context", False), ("value", True))
-    )
-    sightings = F.count_distinct("row.text_hash").alias("sightings")
-    pairs = stored(
-        beside.union(inside)
-        .groupBy("entity", F.col("col").alias("term"), "row", "copies")
-        .agg(F.bool_or("own").alias("own"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), sightings, F.bool_or("own").alias("own"))
-    )
-    return lookup(pairs, stored(entity_counts.toDF("entity", "with_entity")), ["entity"])
+def _pairs(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` and ``term`` or stem that go together, with their counts and whether it is the ``own`` part.
+
+    Entities that stand in just the same texts have the same counts and are taken as one. Else a list of addresses
+    would pair each of them with the words of all others.
+    """
+    text_hash = F.col("row.text_hash").alias("text_hash")
+    holders = mentions.select("entity", "row", "copies").distinct()
+    holders = stored(holders.groupBy("entity", text_hash).agg(F.sum("copies").alias("copies")))
+    group = F.bit_xor(F.xxhash64("text_hash")).alias("group")
+    groups = stored(holders.groupBy("entity").agg(group, F.sum("copies").alias("with_entity")))
+    holders = stored(lookup(holders, groups, ["entity"]).drop("entity").distinct())
+
+    held = _sieve(holders.select("text_hash"))(texts.select(text_hash, "text")).dropDuplicates(["text_hash"])
+    terms = held.select("text_hash", F.explode(_terms_and_stems(F.col("text"))).alias("term"))
+    counts = F.sum("copies").alias("with_both"), F.count("*").alias("sightings")
+    pairs = terms.join(holders.hint("merge"), "text_hash").groupBy("group", "with_entity", "term").agg(*counts)
+
+    values = lookup(stored(mentions.select("entity", "value").distinct()), groups, ["entity"])
+    parts = values.select("group", F.explode(_terms_and_stems(F.col("value"))).alias("term"), F.lit(True).alias("own"))
+    return pairs.join(parts.distinct(), ["group", "term"], "left").withColumnRenamed("group", "entity")
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``entity``, ``term`` and ``disclosure``, for all terms and stems that go with an entity."""
-    pairs = stored(_pairs(mentions))
+    pairs = stored(_pairs(texts, mentions))
     all_terms = texts.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
     term_counts = _sieve(pairs.select("term"))(all_terms).groupBy("term").count()
     pairs = lookup(pairs, stored(term_counts.toDF("term", "with_term")), ["term"])
 
     prior = F.col("with_entity") / texts.count()
-    observed = F.col("with_both") / F.greatest("with_term", "with_both")
+    observed = F.col("with_both") / F.col("with_term")
     weight = F.when(F.col("own"), 1.0).otherwise(F.col("sightings") / (F.col("sightings") + policy.prior_texts))
     shared_information = F.log((weight * observed + (1 - weight) * prior) / prior)
     return pairs.select("entity", "term", F.try_divide(shared_information, -F.log(prior)).alias("disclosure"))

@@ -72,6 +72,25 @@ def test_a_single_passage_is_evidence_for_a_rare_identifier(documents, copies):
     assert sanitized(documents(*passages, *ordinary)) == [*["[redacted], ka*: mail [email]"] * copies, *ordinary]
 
 
+def test_a_term_goes_with_an_identifier_anywhere_in_its_document(documents):
+    filler = "the page goes on " * 10
+    far = [f"Quillfeather {filler * n}qf@example.org" for n in range(1, 6)]
+    near_and_far = [f"Brambleworth {'on ' * n}bw@example.org" for n in (1, 2, 3, 50, 60, 70, 80)]
+    past_a_number = [f"Karlovia, exp 12/27, 4111 1111 1111 1111{' on' * n}" for n in range(5)]
+    ordinary = [f"{filler}exp 12/27"] * 100
+    assert sanitized(documents(*far, *near_and_far, *past_a_number, *ordinary)) == [
+        *(f"[redacted] {filler * n}[email]" for n in range(1, 6)),
+        *(f"[redacted] {'on ' * n}[email]" for n in (1, 2, 3, 50, 60, 70, 80)),
+        *(f"[redacted], exp 12/27, [card]{' on' * n}" for n in range(5)),
+        *ordinary,
+    ]
+
+
+def test_every_name_in_a_long_list_of_addresses_is_removed(documents):
+    listing = "".join(f"Name{n}: name{n}@example.org\n" for n in range(5000))
+    assert sanitized(documents(listing, "No list")) == ["[redacted]: [email]\n" * 5000, "No list"]
+
+
 def test_overlapping_and_very_many_identifiers_are_all_masked(documents):
     texts = ["😀 +1.22.33.144 é", "10.0.0.1@example.org", "1.2.3.4111 1111 1111 1111!", "a@b.cc " * 20_000, None]
     assert sanitized(documents(*texts)) == ["😀 [phone] é", "[email]", "1.2.3.[card]!", "[email] " * 20_000, ""]
