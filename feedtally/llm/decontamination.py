@@ -59,12 +59,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     listed. Long texts are read whole. A repeated row gets the same result again, and an empty table gives no rows.
     Other columns pass through, unless a result has their name.
     """
-    *earlier, last = _blocks(benchmark)
-    nothing = {"leaks": F.array().cast(_LEAKS_TYPE), "item_ids": F.array().cast("array<string>")}
-    searched = docs.withColumns(nothing)
-    if earlier:
-        searched = with_findings(docs, stored(_findings(searched, earlier, limits)), lambda found: found)
-    found = with_fields(searched, _search(last, limits))
+    blocks = _blocks(benchmark)
+    searches = [_search(block, limits, close_gaps=len(blocks) == 1) for block in blocks]
+    found = _cut(docs, searches)
+    if len(blocks) > 1:
+        found = _with_gaps_closed(found, searches)
     hit = F.aggregate("leaks", F.lit(0).cast("long"), lambda words, leak: words + leak.end_word - leak.first_word)
     return found.withColumns({"n_hit": hit, "clean_text": F.coalesce("clean_text", text_or_empty())})
 
@@ -91,28 +90,58 @@ def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count)]
 
 
-def _findings(docs: DataFrame, blocks: list[DataFrame], limits: Limits) -> DataFrame:
-    """The key of each row with a leak of these blocks, and a struct of its ``leaks`` and ``item_ids``."""
-    passes = (docs.select(row_key().alias("row"), _search(block, limits).alias("found")) for block in blocks)
+def _cut(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """The documents with the joint result of one :func:`_search` in each block."""
+    *earlier, last = searches
+    nothing = {"leaks": F.array().cast(_LEAKS_TYPE), "item_ids": F.array().cast("array<string>")}
+    searched = docs.withColumns(nothing)
+    if earlier:
+        searched = with_findings(docs, stored(_findings(searched, earlier)), lambda found: found)
+    return with_fields(searched, last)
+
+
+def _with_gaps_closed(found: DataFrame, searches: list[Column]) -> DataFrame:
+    """Cut the changed texts against all blocks until none changes, which leaves what a single automaton would."""
+
+    def changed(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.where(F.col("clean_text").isNotNull()).select(key, "clean_text").toDF("doc_id", "text")
+
+    texts, latest = stored(changed(found, row_key()).distinct()), None
+    while not (texts := stored(changed(_cut(texts, searches), F.col("doc_id")))).isEmpty():
+        latest = texts if latest is None else stored(latest.join(texts, "doc_id", "left_anti").union(texts))
+    if latest is None:
+        return found
+    return with_findings(found, latest, lambda text: F.struct(F.coalesce(text, "clean_text").alias("clean_text")))
+
+
+def _findings(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """The key of each row in which these searches find a leak, and a struct of its ``leaks`` and ``item_ids``."""
+    passes = (docs.select(row_key().alias("row"), search.alias("found")) for search in searches)
     leaked = [stored(rows.select("row", "found.leaks", "found.item_ids").where(F.size("leaks") > 0)) for rows in passes]
     merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("leaks", "item_ids"))
     return reduce(DataFrame.union, leaked).groupBy("row").agg(F.struct(*merged).alias("found"))
 
 
-def _search(block: DataFrame, limits: Limits) -> Column:
-    """Search texts for a block's items, adding to the ``leaks`` and ``item_ids`` that are known already."""
+def _search(block: DataFrame, limits: Limits, close_gaps: bool) -> Column:
+    """Search texts for a block's items, adding to the ``leaks`` and ``item_ids`` that are known already.
+
+    Only a block with all items may ``close_gaps``: cutting its own new leaks could break up those of another.
+    """
     items = ((item_id, _words(bytes(text))) for item_id, text in block.collect())
     automaton = SuffixAutomaton([Item(item_id, words, limits.window(len(words))) for item_id, words in items])
     shared = block.sparkSession.sparkContext.broadcast(automaton)
 
     def search(texts: list[bytes], leaks: pa.Array, item_ids: pa.Array) -> pa.Array:
         rows = zip(texts, leaks.to_pylist(), item_ids.to_pylist(), strict=True)
-        return pa.array([_examine(shared.value, text, known or [], ids or []) for text, known, ids in rows], _RESULT)
+        results = [_examine(shared.value, text, known or [], ids or [], close_gaps) for text, known, ids in rows]
+        return pa.array(results, _RESULT)
 
     return per_text(block.sparkSession, lambda: search, _RESULT_TYPE, F.col("leaks"), F.col("item_ids"))
 
 
-def _examine(automaton: SuffixAutomaton, raw: bytes, known_leaks: list[dict], known_ids: list[str]) -> tuple:
+def _examine(
+    automaton: SuffixAutomaton, raw: bytes, known_leaks: list[dict], known_ids: list[str], close_gaps: bool
+) -> tuple:
     """One row of the result. The text of a clean document does not travel back."""
     words = _words(raw)
     found = list(automaton.occurrences(words))
@@ -126,6 +155,8 @@ def _examine(automaton: SuffixAutomaton, raw: bytes, known_leaks: list[dict], kn
     while spans:
         edges = [0, *(edge for place in _places(text, spans) for edge in place), len(text)]
         text = "".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2], strict=True))
+        if not close_gaps:
+            break
         spans = _merged((first, end) for first, end, _ in automaton.occurrences(_words(text.encode())))
     return len(words), leaks, item_ids, text
 

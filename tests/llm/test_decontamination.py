@@ -56,6 +56,18 @@ def test_cutting_leaves_no_leak_even_where_a_gap_closes(documents, benchmark):
     assert (found.clean_text, found.item_ids) == ("😀 Start: ! End.", [])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_gaps_close_in_several_blocks_as_in_one(documents, benchmark, monkeypatch, order):
+    halves = [benchmark((1, "a b c"), (2, "p q r")), benchmark((3, "x y z"), (4, "q r s"))][::order]
+    docs = documents("Start: A b, X y z; c! End.", "Deep: x a x y z b c y z!", "Both: p q x y z r s!", "Clean", None)
+    expected = [(0, "Start: ! End.", 3), (1, "Deep: !", 3), (2, "Both: !", 3), (3, "Clean", 0), (4, "", 0)]
+    items = halves[0].union(halves[1])
+    assert rows_of(find_leaks(docs, items), "doc_id", "clean_text", "n_hit") == expected
+    blocks = [block for half in halves for block in decontamination._blocks(half)]
+    monkeypatch.setattr(decontamination, "_blocks", lambda _: blocks)
+    assert rows_of(find_leaks(docs, items), "doc_id", "clean_text", "n_hit") == expected
+
+
 def test_a_match_that_covers_enough_of_an_item_is_a_leak(documents, benchmark):
     found = find_leaks(documents("b c d e", "b c d"), benchmark((1, "a b c d e f g h")), Limits(item_coverage=0.5))
     assert rows_of(found, "doc_id", "n_hit") == [(0, 4), (1, 0)]
