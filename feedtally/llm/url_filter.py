@@ -3,6 +3,9 @@
 Trust spreads along links from trusted hosts, as in TrustRank (Gyongyi, Garcia-Molina and Pedersen, 2004).
 Distrust spreads against links from blocked hosts (Krishnan and Raj, 2006), since a host answers for what it
 links to and not for who links to it. Both are personalised PageRank, and run in one loop.
+
+A seed's distrust is divided among all hosts that link to it, so a large link farm dilutes it. The loop therefore
+also finds each host's exposure: the damped mean over the hosts that it links to, whoever else links to them.
 """
 
 import re
@@ -18,6 +21,7 @@ from feedtally.plans.joins import fits_broadcast, lookup, repeated_lookup
 from feedtally.plans.scratch import materialize, stored
 
 ALLOW, BLOCK = "allow", "block"
+_EXPOSURE = "exposure"
 
 # Words in a host's name that mark gambling, adult, drug, spam and tracking sites.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
@@ -37,8 +41,8 @@ class Rule(NamedTuple):
 class Propagation:
     """How reputation spreads and when it blocks.
 
-    Every seed starts with one unit, so thresholds mean the same in a graph of any size. A host is blocked if its
-    distrust reaches ``min_distrust`` and exceeds its trust.
+    Every seed starts with one unit. A host is blocked if its distrust exceeds its trust, and its distrust or its
+    exposure reaches ``min_distrust``. Exposure is the same for one doorway to a blocked host as for each of many.
     """
 
     damping: float = 0.85
@@ -53,7 +57,8 @@ def judge_urls(
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` to pages (``url``, ``html``).
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust`` and ``exposure`` to pages
+    (``url``, ``html``).
 
     The longest rule that fits decides, and of equally long ones the first; without one, the host's reputation
     does. A host is a seed if it is in ``seeds`` (``host``, ``verdict``; a list of any size), else a blocked one
@@ -65,18 +70,19 @@ def judge_urls(
     """
     url = text_or_empty("url")
     host, path = ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
-    located = pages.drop("trust", "distrust").withColumns({"host": host, "path": path})
+    located = pages.drop("trust", "distrust", "exposure").withColumns({"host": host, "path": path})
     ruled = located.withColumns(_rule_columns(rules))
 
     on_a_host = ruled.where(F.col("host") != "")
     majorities = (F.when(2 * F.count_if(F.col("verdict") == side) > F.count("*"), side) for side in (ALLOW, BLOCK))
     hosts = stored(on_a_host.groupBy("host").agg(F.coalesce(*majorities).alias("verdict")))
     edges = stored(host_links(on_a_host).union(_site_edges(hosts)).distinct())
-    scores = stored(reputation(edges, _seeds(hosts, edges, blocked_words, seeds), propagation))
+    scores = stored(reputation(edges, _seeds(hosts, edges, blocked_words, seeds), propagation, with_exposure=True))
 
     scored = lookup(ruled, scores, ["host"], "left", deal_by=["url"])
-    scored = scored.withColumns({side: F.zeroifnull(side) for side in ("trust", "distrust")})
-    distrusted = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
+    scored = scored.withColumns({side: F.zeroifnull(side) for side in ("trust", "distrust", "exposure")})
+    implicated = F.greatest("distrust", "exposure") >= propagation.min_distrust
+    distrusted = implicated & (F.col("distrust") > F.col("trust"))
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(distrusted, BLOCK), F.lit(ALLOW)))
 
 
@@ -87,8 +93,10 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", ascii_lower(F.col("target"))).where(F.col("source") != F.col("target"))
 
 
-def reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of the hosts that ``seeds`` (``host``, ``verdict``) reach.
+def reputation(
+    edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation(), with_exposure: bool = False
+) -> DataFrame:
+    """``host``, ``trust``, ``distrust`` and, if asked, ``exposure`` where ``seeds`` (``host``, ``verdict``) reach.
 
     ``edges`` (``source``, ``target``) are stored and distinct. A host divides its score evenly among its
     neighbours; one without any passes nothing on. Hubs are split over tasks.
@@ -98,6 +106,12 @@ def reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     key = ["verdict", "host"]
     shares = stored(steps.groupBy(key).agg((propagation.damping / F.count("*")).alias("share")))
     steps = stored(lookup(steps, shares, key))
+    seeds, names = seeds.select(key), {ALLOW: "trust", BLOCK: "distrust"}
+    if with_exposure:
+        # Against the links like distrust, but weighted by the share that a link has among those of its source.
+        steps = steps.union(steps.where(F.col("verdict") == ALLOW).select(F.lit(_EXPOSURE), "to", "host", "share"))
+        seeds = seeds.union(seeds.where(F.col("verdict") == BLOCK).select(F.lit(_EXPOSURE), "host"))
+        names[_EXPOSURE] = "exposure"
     scores = restart = stored(seeds.select(*key, F.lit(1 - propagation.damping).alias("score")))
 
     if not steps.isEmpty():
@@ -110,7 +124,7 @@ def reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     def side(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
 
-    return scores.groupBy("host").agg(side(ALLOW).alias("trust"), side(BLOCK).alias("distrust"))
+    return scores.groupBy("host").agg(*(side(verdict).alias(name) for verdict, name in names.items()))
 
 
 def _rule_columns(rules: Sequence[Rule]) -> dict[str, Column]:

@@ -68,6 +68,20 @@ def test_a_host_answers_for_its_links_and_its_site(spark):
     assert blocked == ["affiliate", "doorway", "farm", "listed", "m.farm"]
 
 
+def test_a_link_farm_does_not_escape_by_its_size(spark):
+    farm = {f"door{n}.example": ["casino.example"] for n in range(300)}
+    farm |= {"feeder.example": ["door0.example"], "padded.example": ["casino.example", "a.example", "b.example"]}
+    others = {
+        "directory.example": ["casino.example", *(f"shop{n}.example" for n in range(50))],
+        "library.test": ["watchdog.example"],
+        "watchdog.example": ["casino.example"],
+    }
+    pages = [(f"http://{host}/", "".join(f"<a href=//{to}>" for to in own)) for host, own in (farm | others).items()]
+    pages = spark.createDataFrame(pages, "url string, html string").coalesce(2)
+    judged = judge_urls(pages, [Rule(ALLOW, "test")], propagation=Propagation(iterations=3))
+    assert {host for (host,) in rows_of(judged.where("verdict = 'block'"), "host")} == set(farm)
+
+
 def test_a_blocked_section_condemns_its_host_only_if_it_holds_most_pages(spark):
     sections = {"forum.test": ["chat", "news"], "den.test": ["chat", "chat", "news"]}
     urls = [(f"http://{host}/{section}/", None) for host, own in sections.items() for section in own]
